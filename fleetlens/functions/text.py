@@ -60,3 +60,8 @@ def is_logon_script_path(lowered: Column) -> Column:
 
 def bit_set(c: str | Column, mask: int) -> Column:
     return (col_(c).bitwiseAND(F.lit(mask)) != 0)
+
+
+def idiv(a: Column, b: Column) -> Column:
+    """Integer division truncating toward zero; NULL when dividing by zero."""
+    return F.when(b != 0, (a.cast("double") / b.cast("double")).cast("long"))

@@ -63,7 +63,19 @@ def lookup(ev: DataFrame, dim: DataFrame, key: str, how: str = "inner",
 
 
 def subtype_dimension(t, locale: int = 1033) -> DataFrame:
-    """(subtype, subtype_text) for one locale; at most one row per subtype."""
-    return (t.subtypes.filter(F.col("locale_id") == locale)
-            .select(F.col("event_subtype_id").alias("subtype"),
-                    F.col("loc_text").alias("subtype_text")))
+    """(subtype, subtype_text) for one locale; at most one row per subtype.
+
+    Read once per catalog; within the size bound it is served as a local
+    relation, so filtering and collecting it later runs on the driver alone.
+    """
+    dim = (t.subtypes.filter(F.col("locale_id") == locale)
+           .select(F.col("event_subtype_id").alias("subtype"),
+                   F.col("loc_text").alias("subtype_text")))
+    key = ("subtypes", locale)
+    if key not in t.memo:
+        rows = bounded_rows(dim)
+        t.memo[key] = None if rows is None else [tuple(r) for r in rows]
+    rows = t.memo[key]
+    if rows is None:
+        return dim
+    return t.spark.createDataFrame(rows, dim.schema)

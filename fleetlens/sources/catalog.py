@@ -20,6 +20,8 @@ class Catalog:
     root: str
     fmt: str = "parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    # Small lookups already read for this catalog (settings, subtype texts).
+    memo: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
@@ -35,7 +37,9 @@ class Catalog:
 
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A catalog that serves ``df`` for ``name`` (e.g. a cleaned event table)."""
-        return Catalog(self.spark, self.root, self.fmt, {**self.overrides, name: df})
+        return Catalog(self.spark, self.root, self.fmt, {**self.overrides, name: df}, self.memo
+                       if name not in ("event_subtypes", "shepherd_configs", "custom_rules")
+                       else {})
 
     # Short names for the tables most reports touch.
     @property
