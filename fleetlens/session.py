@@ -29,3 +29,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for job outputs under the shared checkpoint folder.
+
+    The cluster names that folder in ``spark.checkpoint.dir``; only when the
+    session has none (a local run) is a fresh local folder set as the
+    session's checkpoint folder.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/fleetlens/{name}"

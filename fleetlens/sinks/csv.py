@@ -1 +1,93 @@
-"""CSV writers (filled in below)."""
+"""CSV export in the report tool's value formats.
+
+Values are rendered to strings by type before writing: NULL stays NULL (an
+empty field), booleans are 1/0, timestamps ``yyyy-MM-dd HH:mm:ss.SSS``,
+binary ``0x`` + upper-case hex, numbers in plain decimal. The writer quotes a
+field only when it holds a comma, a double quote, CR or LF (quotes doubled),
+never trims, and writes UTF-8 without a byte-order mark. Outputs are written
+in overwrite mode, so a rerun after a stop replaces partial files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+DATE_FORMAT = "yyyy-MM-dd"
+
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+READ_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def printed(c: Column, dtype: T.DataType) -> Column:
+    """The report tool's text for a value of ``dtype`` (NULL stays NULL)."""
+    if isinstance(dtype, T.BooleanType):
+        return F.when(c, F.lit("1")).when(~c, F.lit("0"))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(c, TIMESTAMP_FORMAT)
+    if isinstance(dtype, T.DateType):
+        return F.date_format(c, DATE_FORMAT)
+    if isinstance(dtype, T.BinaryType):
+        return F.when(c.isNotNull(), F.concat(F.lit("0x"), F.upper(F.hex(c))))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        s = c.cast("string")
+        plain = F.regexp_replace(F.regexp_replace(F.format_string("%.20f", c), "0+$", ""), r"\.$", "")
+        return F.when(s.contains("E"), plain).otherwise(s)
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def as_text(df: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """Every column rendered to text, optionally renamed to display headers."""
+    headers = headers or {}
+    return df.select(*[printed(F.col(f"`{f.name}`"), f.dataType).alias(headers.get(f.name, f.name))
+                       for f in df.schema.fields])
+
+
+def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
+               single_file: bool = False) -> None:
+    """Writes ``df`` as CSV to the folder ``path``, replacing earlier output.
+
+    ``single_file`` writes one part file (in the frame's order), for reports
+    read by a desktop tool; otherwise every partition writes its own part.
+    """
+    out = as_text(df, headers)
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Reads a CSV output back with every column as text."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+def write_chunked(df: DataFrame, path: str, chunk_col: str = "chunk") -> None:
+    """One CSV output per distinct ``chunk_col`` value (empty chunks write nothing)."""
+    text = df.select(*[printed(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
+                       for f in df.schema.fields if f.name != chunk_col], F.col(chunk_col))
+    text.write.mode("overwrite").partitionBy(chunk_col).options(**CSV_OPTIONS).csv(path)
