@@ -1,0 +1,2 @@
+"""Placeholder, replaced below."""
+REFERENCE_SQL: dict[str, str] = {}
