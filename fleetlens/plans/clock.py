@@ -30,3 +30,12 @@ def reporting_time(spark: SparkSession, t) -> dt.datetime:
 def ts(value: dt.datetime):
     """A zone-free timestamp_ntz literal."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+# The reporting time in reference SQL: the midnight after the newest event time.
+AS_OF_SQL = "(SELECT CAST(date_trunc('day', max(time)) + INTERVAL 1 DAY AS TIMESTAMP) FROM agent_events)"
+
+
+def with_clock(sql: str) -> str:
+    """Reference SQL with its ``{as_of}`` placeholder bound to the reporting time."""
+    return sql.replace("{as_of}", AS_OF_SQL)

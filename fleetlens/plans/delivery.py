@@ -118,3 +118,32 @@ def event_delay_quantiles_approx_job(spark: SparkSession, source: str) -> DataFr
 def rule_approval_totals_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
     return rule_approval_totals(t, reporting_time(spark, t))
+
+
+# Reference SQL (DuckDB) stating what each report returns.
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+SELECT CAST(date_created AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(date_created) - epoch_us(time) > 3600000000) AS late,
+  count(*) FILTER (WHERE date_created < time) AS early,
+  max((epoch_us(date_created) - epoch_us(time)) / 1000000.0) / 3600.0 AS max_delay_hours
+FROM agent_events GROUP BY 1
+"""
+
+DUPLICATE_EVENT_AUDIT_SQL = r"""
+WITH d AS (
+  SELECT event_id, date_created, count(*) AS copies,
+         date_created > min(date_created) OVER (PARTITION BY event_id) AS resent
+  FROM agent_events GROUP BY event_id, date_created
+)
+SELECT CAST(date_created AS DATE) AS day, CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS exact_repeats, count(*) FILTER (WHERE resent) AS resent
+FROM d GROUP BY 1
+"""
+
+HOST_DAILY_EVENT_VOLUME_SQL = r"""
+WITH p AS (SELECT CAST(time AS DATE) AS day, host_id, count(*) AS events FROM agent_events GROUP BY 1, 2)
+SELECT p.day, p.host_id, h.hostname AS computer, p.events,
+       p.events / sum(p.events) OVER (PARTITION BY p.day)::DOUBLE AS share
+FROM p LEFT JOIN hostmain h ON h.host_id = p.host_id
+"""

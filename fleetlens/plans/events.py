@@ -312,3 +312,182 @@ def agent_database_errors_job(spark: SparkSession, source: str) -> DataFrame:
 def database_error_context_job(spark: SparkSession, source: str) -> DataFrame:
     t, as_of = _cat(spark, source)
     return database_error_context(t, as_of)
+
+
+# Reference SQL (DuckDB) stating what each report returns; {as_of} is the reporting time.
+
+ENFORCEMENT_SUBTYPES_SQL = r"""
+  SELECT event_subtype_id, loc_text, lower(loc_text) AS l
+  FROM event_subtypes
+  WHERE locale_id = 1033
+    AND (starts_with(lower(loc_text), 'execution block') OR starts_with(lower(loc_text), 'execution prompt')
+         OR starts_with(lower(loc_text), 'write block') OR starts_with(lower(loc_text), 'write prompt')
+         OR starts_with(lower(loc_text), 'process termination') OR contains(lower(loc_text), '(banned '))
+    AND NOT contains(lower(loc_text), 'allow')
+"""
+
+ENFORCEMENT_EVENTS_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r""")
+SELECT e.event_id, e.time, k.loc_text AS block_subtype,
+       CASE WHEN contains(k.l, 'allow') THEN 'Allowed'
+            WHEN contains(k.l, 'prompt') AND contains(k.l, 'block') THEN 'Blocked (prompt)'
+            WHEN contains(k.l, 'prompt') THEN 'Prompted' ELSE 'Blocked' END AS outcome,
+       CASE WHEN starts_with(k.l, 'write') THEN 'Write'
+            WHEN starts_with(k.l, 'process termination') THEN 'Termination' ELSE 'Execution' END AS category
+FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+"""
+
+BLOCK_CAUSE_SQL = r"""
+CASE WHEN contains(lower(fp.pathname), '\netlogon') OR contains(lower(fp.pathname), '\sysvol\') THEN 'Logon Script'
+     WHEN starts_with(lower(fp.pathname), '\\') AND starts_with(coalesce(lower(pp.pathname), ''), '\\')
+       THEN 'Remote Application'
+     WHEN starts_with(lower(fp.pathname), '\\') THEN 'Remote Execution'
+     WHEN starts_with(coalesce(lower(pp.pathname), ''), '\\') AND fp.pathname IS NOT NULL
+       THEN 'Remote Writing Local'
+     WHEN a.state_source IS NOT NULL AND a.state_source <> '' THEN 'Approved: ' || a.state_source
+     WHEN a.publisher_state = 'Approved' THEN 'Approved Publisher: ' || a.publisher_name
+     ELSE 'Unapproved' END
+"""
+
+BLOCK_CAUSES_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r""")
+SELECT e.event_id, """ + BLOCK_CAUSE_SQL + r""" AS cause
+FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+LEFT JOIN pathnames fp ON fp.pathname_id = e.pathname_id
+LEFT JOIN pathnames pp ON pp.pathname_id = e.process_pathname_id
+LEFT JOIN antibodies a ON a.antibody_id = e.antibody_id
+"""
+
+AGENT_DATABASE_ERRORS_SQL = r"""
+SELECT e.event_id, e.time, e.host_id, h.hostname AS computer, e.param1
+FROM agent_events e
+JOIN event_subtypes s ON s.event_subtype_id = e.subtype AND s.locale_id = 1033
+  AND s.loc_text = 'Agent Database Error'
+LEFT JOIN hostmain h ON h.host_id = e.host_id
+WHERE e.time > {as_of} - INTERVAL 7 DAY
+"""
+
+RULE_NAMES_SQL = r"""
+  SELECT r.rule_id, coalesce(m.name, r.name) AS rule_name, r.name AS own_name
+  FROM custom_rules r LEFT JOIN custom_rules m ON m.rule_id = r.master_rule_id
+"""
+
+RULE_APPROVALS_DAILY_SQL = r"""
+WITH n AS (""" + RULE_NAMES_SQL + r""")
+SELECT s.loc_text AS event, n.rule_name AS rule, count(*) AS count, strftime(e.time, '%m/%d/%Y') AS day
+FROM agent_events e
+JOIN event_subtypes s ON s.event_subtype_id = e.subtype AND s.locale_id = 1033
+LEFT JOIN n ON n.rule_id = e.rule_id AND e.rule_type IS NULL
+WHERE e.time > {as_of} - INTERVAL 28 DAY
+  AND lower(rtrim(s.loc_text)) IN ('file approved (custom rule)', 'file approved (local approval)',
+                                  'file approved (system update)', 'file approved (updater)')
+GROUP BY s.loc_text, n.rule_name, strftime(e.time, '%m/%d/%Y')
+"""
+
+CUSTOM_RULE_APPROVAL_EVENTS_SQL = r"""
+WITH n AS (""" + RULE_NAMES_SQL + r"""),
+ev AS (
+  SELECT e.*, s.loc_text AS subtype_text, n.rule_name, n.own_name
+  FROM agent_events e
+  JOIN event_subtypes s ON s.event_subtype_id = e.subtype AND s.locale_id = 1033
+  LEFT JOIN n ON n.rule_id = e.rule_id AND e.rule_type IS NULL
+  WHERE e.time > {as_of} - INTERVAL 14 DAY AND lower(rtrim(s.loc_text)) = 'file approved (custom rule)'
+    AND coalesce(n.own_name, '') <> 'Approve writes from trusted processes'
+)
+SELECT ev.event_id, ev.time, h.hostname AS computer, g.name AS policy, ev.username,
+       ev.subtype_text AS subtype, ev.rule_name,
+       regexp_replace(CASE WHEN fp.pathname IS NULL OR fn.filename IS NULL OR fn.filename = '' THEN ''
+                           ELSE fp.pathname || '\' || fn.filename END, '[\t\r\n]', '', 'g') AS file_path,
+       a.hash AS file_hash, a.publisher_name AS publisher, a.company, a.product_name AS product,
+       CASE WHEN i.local_flags IS NULL OR i.local_flags = 0 THEN ''
+            WHEN (i.local_flags & 16384) <> 0 THEN 'Yes' ELSE 'No' END AS executed,
+       ev.param3 AS command_line
+FROM ev
+LEFT JOIN antibody_instances i ON i.antibody_id = ev.antibody_id AND i.host_id = ev.host_id
+  AND i.filename_id = ev.filename_id AND i.pathname_id = ev.pathname_id
+LEFT JOIN hostmain h ON h.host_id = ev.host_id
+LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+LEFT JOIN pathnames fp ON fp.pathname_id = ev.pathname_id
+LEFT JOIN filenames fn ON fn.filename_id = ev.filename_id
+LEFT JOIN antibodies a ON a.antibody_id = ev.antibody_id
+ORDER BY ev.time DESC, ev.event_id
+LIMIT 300000
+"""
+
+BLOCK_SUMMARY_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r"""),
+x AS (
+  SELECT CAST(e.time AS DATE) AS day, h.hostname AS computer, g.name AS policy, e.username,
+         k.loc_text AS block_subtype,
+         CASE WHEN contains(k.l, 'allow') THEN 'Allowed'
+              WHEN contains(k.l, 'prompt') AND contains(k.l, 'block') THEN 'Blocked (prompt)'
+              WHEN contains(k.l, 'prompt') THEN 'Prompted' ELSE 'Blocked' END AS outcome,
+         CASE WHEN starts_with(k.l, 'write') THEN 'Write'
+              WHEN starts_with(k.l, 'process termination') THEN 'Termination' ELSE 'Execution' END
+           AS category,
+         """ + BLOCK_CAUSE_SQL + r""" AS cause,
+         CASE WHEN pp.pathname IS NULL OR pn.filename IS NULL OR pn.filename = '' THEN ''
+              ELSE pp.pathname || CASE WHEN h.platform_id IS NULL OR h.platform_id = 1 THEN '\' ELSE '/' END
+                   || pn.filename END AS process_path,
+         CASE WHEN fp.pathname IS NULL OR fn.filename IS NULL OR fn.filename = '' THEN ''
+              ELSE fp.pathname || CASE WHEN h.platform_id IS NULL OR h.platform_id = 1 THEN '\' ELSE '/' END
+                   || fn.filename END AS file_path,
+         a.hash AS file_hash, a.publisher_name AS publisher
+  FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+  LEFT JOIN hostmain h ON h.host_id = e.host_id
+  LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+  LEFT JOIN pathnames fp ON fp.pathname_id = e.pathname_id
+  LEFT JOIN filenames fn ON fn.filename_id = e.filename_id
+  LEFT JOIN pathnames pp ON pp.pathname_id = e.process_pathname_id
+  LEFT JOIN filenames pn ON pn.filename_id = e.process_filename_id
+  LEFT JOIN antibodies a ON a.antibody_id = e.antibody_id
+  WHERE e.time >= {as_of} - INTERVAL 14 DAY AND e.time < {as_of}
+)
+SELECT day, computer, policy, username, block_subtype, outcome, category, cause, process_path,
+       file_path, file_hash, publisher, count(*) AS event_count
+FROM x
+GROUP BY ALL
+"""
+
+POLICY_ENFORCEMENT_SUMMARY_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r"""),
+x AS (
+  SELECT g.name AS policy, e.host_id,
+         CASE WHEN contains(k.l, 'allow') THEN 'Allowed'
+              WHEN contains(k.l, 'prompt') AND contains(k.l, 'block') THEN 'Blocked (prompt)'
+              WHEN contains(k.l, 'prompt') THEN 'Prompted' ELSE 'Blocked' END AS outcome,
+         CASE WHEN starts_with(k.l, 'write') THEN 'Write'
+              WHEN starts_with(k.l, 'process termination') THEN 'Termination' ELSE 'Execution' END
+           AS category
+  FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+  LEFT JOIN hostmain h ON h.host_id = e.host_id
+  LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+  WHERE e.time >= {as_of} - INTERVAL 14 DAY AND e.time < {as_of}
+)
+SELECT policy, outcome, category, count(*) AS events, count(DISTINCT host_id) AS hosts
+FROM x GROUP BY ALL
+"""
+
+DATABASE_ERROR_CONTEXT_SQL = r"""
+WITH s AS (SELECT event_subtype_id, loc_text FROM event_subtypes WHERE locale_id = 1033),
+err AS (
+  SELECT e.host_id, e.time FROM agent_events e JOIN s ON s.event_subtype_id = e.subtype
+  WHERE s.loc_text = 'Agent Database Error' AND e.time > {as_of} - INTERVAL 7 DAY
+),
+ctx AS (
+  SELECT e.*, s.loc_text AS subtype_text FROM agent_events e JOIN s ON s.event_subtype_id = e.subtype
+  WHERE s.loc_text IN ('Agent Database Error', 'Agent restart', 'Cache check start', 'Cache check complete')
+     OR starts_with(s.loc_text, 'Execution block')
+)
+SELECT c.event_id, c.time, h.hostname AS computer, c.subtype_text AS subtype, c.param1, c.param2,
+       regexp_replace(CASE WHEN fp.pathname IS NULL OR fn.filename IS NULL THEN ''
+                           ELSE fp.pathname || '\' || fn.filename END, '[\t\r\n]', '', 'g') AS file_path
+FROM ctx c
+LEFT JOIN hostmain h ON h.host_id = c.host_id
+LEFT JOIN pathnames fp ON fp.pathname_id = c.pathname_id
+LEFT JOIN filenames fn ON fn.filename_id = c.filename_id
+WHERE EXISTS (SELECT 1 FROM err WHERE err.host_id = c.host_id
+              AND c.time > err.time - INTERVAL 1 DAY AND c.time < err.time + INTERVAL 1 DAY)
+ORDER BY computer, c.time, c.event_id
+LIMIT 300000
+"""

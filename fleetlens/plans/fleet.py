@@ -198,3 +198,64 @@ def performance_history_job(spark: SparkSession, source: str) -> DataFrame:
 
 def fleet_status_reports_job(spark: SparkSession, source: str) -> DataFrame:
     return as_rows(fleet_status_report(*_cat(spark, source)))
+
+
+# Reference SQL (DuckDB) stating what each report returns; {as_of} is the reporting time.
+
+FLEET_SYNC_SQL = r"""
+WITH h AS (
+  SELECT 100.0::DOUBLE * ab_queue_size / (1 + ab_cache_size) AS ratio, defcon_id FROM hostmain
+  WHERE deleted = 0 AND last_poll_date > {as_of} - INTERVAL 3 DAY
+)
+SELECT 'overall (all non deleted)' AS type, CAST(trunc(100 - avg(ratio) + 0.5) AS INTEGER) AS sync_percent
+FROM h
+UNION ALL
+SELECT 'non-disabled (defcon <> 80)', CAST(trunc(100 - avg(ratio) + 0.5) AS INTEGER)
+FROM h WHERE defcon_id IS NOT NULL AND defcon_id <> 80
+"""
+
+FLEET_LOAD_SQL = r"""
+SELECT count(*) FILTER (WHERE deleted = 0) AS live_hosts,
+  count(*) FILTER (WHERE last_poll_date > {as_of} - INTERVAL 1 DAY) AS polled_hosts,
+  CAST(trunc(sum(ab_queue_diff + ab_operations_diff) FILTER (WHERE last_poll_date > {as_of} - INTERVAL 1 DAY)
+       / count(ab_queue_diff + ab_operations_diff) FILTER (WHERE last_poll_date > {as_of} - INTERVAL 1 DAY))
+       AS BIGINT) AS avg_file_ops,
+  CAST(trunc(sum(events_diff) FILTER (WHERE last_poll_date > {as_of} - INTERVAL 1 DAY)
+       / count(events_diff) FILTER (WHERE last_poll_date > {as_of} - INTERVAL 1 DAY)) AS BIGINT) AS avg_events
+FROM hostmain
+"""
+
+FLEET_BACKLOG_SQL = r"""
+SELECT CAST(sum(ab_queue_size) AS BIGINT) AS file_queue, CAST(sum(event_queue_size) AS BIGINT) AS event_queue
+FROM hostmain WHERE deleted = 0 AND last_poll_date > {as_of} - INTERVAL 1 DAY
+"""
+
+DAILY_THROUGHPUT_SQL = r"""
+WITH t AS (SELECT * FROM task_executions WHERE execution_time >= {as_of} - INTERVAL 21 DAY),
+fo AS (
+  SELECT CAST(execution_time AS DATE) AS day, sum(coalesce(output_size, 0)) AS fo_processed,
+         sum(duration_ms) AS fo_ms
+  FROM t WHERE starts_with(lower(task), 'processfileinstances') GROUP BY 1
+),
+st AS (SELECT CAST(execution_time AS DATE) AS day, sum(duration_ms) AS ms FROM t GROUP BY 1),
+ev AS (
+  SELECT CAST(date_created AS DATE) AS day, count(*) AS e_total, count(DISTINCT host_id) AS e_hosts
+  FROM agent_events WHERE date_created >= {as_of} - INTERVAL 21 DAY GROUP BY 1
+),
+ab AS (SELECT CAST(creation_date AS DATE) AS day, count(*) AS n FROM antibodies
+       WHERE creation_date >= {as_of} - INTERVAL 21 DAY GROUP BY 1),
+ai AS (SELECT CAST(date_created AS DATE) AS day, count(*) AS n FROM antibody_instances
+       WHERE date_created >= {as_of} - INTERVAL 21 DAY GROUP BY 1),
+fr AS (SELECT CAST(file_rule_created AS DATE) AS day, count(*) AS n FROM antibodies
+       WHERE file_rule_created >= {as_of} - INTERVAL 21 DAY GROUP BY 1)
+SELECT fo.day, CAST(fo.fo_processed AS BIGINT) AS fo_processed, ab.n AS antibodies_created,
+  ai.n AS instances_created, fr.n AS file_rules_created,
+  CAST(round(fo.fo_ms::DECIMAL(38, 0) / 3600000, 2) AS DECIMAL(18, 2)) AS fo_hours,
+  CASE WHEN ev.e_hosts > 0 THEN CAST(fo.fo_processed // ev.e_hosts AS BIGINT) END AS fo_per_host,
+  ev.e_total, ev.e_hosts,
+  CASE WHEN ev.e_hosts > 0 THEN ev.e_total // ev.e_hosts END AS e_per_host,
+  CAST(round(st.ms::DECIMAL(38, 0) / 3600000, 2) AS DECIMAL(18, 2)) AS task_hours
+FROM fo LEFT JOIN ab ON ab.day = fo.day LEFT JOIN ai ON ai.day = fo.day LEFT JOIN fr ON fr.day = fo.day
+LEFT JOIN ev ON ev.day = fo.day LEFT JOIN st ON st.day = fo.day
+ORDER BY fo.day DESC
+"""

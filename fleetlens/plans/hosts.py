@@ -209,3 +209,108 @@ def file_prevalence_job(spark: SparkSession, source: str) -> DataFrame:
 
 def file_prevalence_approx_job(spark: SparkSession, source: str) -> DataFrame:
     return file_prevalence_approx(Catalog(spark, source))
+
+
+# Reference SQL (DuckDB) stating what each report returns; {as_of} is the reporting time.
+
+HOST_INITIALIZATION_SQL = r"""
+SELECT host_id, min(date_created) AS initialized
+FROM antibody_instance_groups
+WHERE antibody_id = 0 AND (type = 0 OR type IS NULL) AND host_id IS NOT NULL
+GROUP BY host_id
+"""
+
+HOST_INVENTORY_COUNTS_SQL = r"""
+SELECT i.host_id, count(*) AS files,
+  count(*) FILTER (WHERE a.simple_state = 'Approved') AS global_approved,
+  count(*) FILTER (WHERE a.simple_state = 'Approved' AND a.state_source = 'Trusted Directory')
+    AS global_trusted_directory,
+  count(*) FILTER (WHERE a.simple_state = 'Approved' AND a.state_source = 'Reputation') AS global_reputation,
+  count(*) FILTER (WHERE i.local_state IN (1, 4, 7, 8, 11, 12) AND a.simple_state <> 'Approved'
+                   AND g.type = 0) AS local_initialization,
+  count(*) FILTER (WHERE i.local_state IN (1, 4, 7, 8, 11, 12) AND a.simple_state <> 'Approved'
+                   AND (g.type IS NULL OR g.type <> 0)) AS local_rule,
+  count(*) FILTER (WHERE i.local_state IS NULL OR i.local_state NOT IN (1, 4, 7, 8, 11, 12)) AS unapproved
+FROM antibody_instances i
+LEFT JOIN antibody_instance_groups g ON g.antibody_instance_group_id = i.antibody_instance_group_id
+LEFT JOIN antibodies a ON a.antibody_id = i.antibody_id
+GROUP BY i.host_id
+"""
+
+HOST_UNAPPROVED_EVENTS_SQL = r"""
+SELECT e.host_id, count(DISTINCT e.event_id) AS unapproved_events
+FROM agent_events e
+JOIN pathnames p ON p.pathname_id = e.pathname_id
+LEFT JOIN antibodies a ON a.antibody_id = e.antibody_id
+WHERE e.subtype = 1003 AND e.time >= {as_of} - INTERVAL 28 DAY
+  AND substr(e.param1, 1, 25) IN ('DiscoveredBy[Kernel:Creat', 'DiscoveredBy[Kernel:MmapW',
+      'DiscoveredBy[Kernel:Renam', 'DiscoveredBy[Kernel:Write', 'DiscoveredBy[MSICallback]')
+  AND p.pathname IS NOT NULL AND NOT starts_with(p.pathname, '\\')
+  AND (a.state_source IS NULL OR a.state_source <> 'Reputation')
+  AND (a.publisher_state IS NULL OR a.publisher_state <> 'Approved')
+  AND (a.first_execution_date IS NOT NULL OR EXISTS (
+        SELECT 1 FROM antibody_instances i WHERE i.antibody_id = e.antibody_id
+        AND i.host_id = e.host_id AND (i.local_flags & 16384) <> 0))
+GROUP BY e.host_id
+"""
+
+HOST_AGENT_STATUS_SQL = r"""
+SELECT host_id,
+  CAST(version_major AS VARCHAR) || '.' || CAST(version_minor AS VARCHAR) || '.'
+    || CAST(version_point AS VARCHAR) || '.' || CAST(version_build AS VARCHAR)
+    || CASE WHEN version_debug = 1 THEN ' DEBUG' ELSE '' END AS version,
+  CASE WHEN platform_id IS NULL OR platform_id = 1 THEN 'Windows' WHEN platform_id = 2 THEN 'Mac'
+       WHEN platform_id = 3 THEN 'Linux' ELSE 'Unknown' END AS platform,
+  last_poll_date, connected,
+  CAST(CASE WHEN (synch_flags & 1) <> 0 OR (refresh_flags & 1) <> 0 THEN 0
+            WHEN ab_queue_size IS NULL OR ab_cache_size IS NULL THEN NULL
+            WHEN ab_cache_size < ab_queue_size OR ab_cache_size <= 0 THEN 0
+            WHEN ab_queue_size <= 0 THEN 100
+            ELSE 100 - (100 * ab_queue_size + ab_cache_size // 2) // ab_cache_size END AS INTEGER) AS sync
+FROM hostmain
+"""
+
+HOST_APPROVAL_METRICS_SQL = r"""
+WITH inv AS (""" + HOST_INVENTORY_COUNTS_SQL + r"""),
+ue AS (""" + HOST_UNAPPROVED_EVENTS_SQL + r""")
+SELECT h.host_id, h.hostname, g.name AS policy, inv.files, inv.global_approved,
+  inv.global_trusted_directory, inv.global_reputation,
+  inv.global_approved - inv.global_trusted_directory - inv.global_reputation AS global_other,
+  inv.local_initialization, inv.local_rule, inv.unapproved,
+  coalesce(ue.unapproved_events, 0) AS unapproved_events,
+  (inv.global_approved + inv.local_initialization + inv.local_rule) / inv.files::DOUBLE AS pct_whitelist,
+  inv.global_approved / inv.files::DOUBLE AS pct_global
+FROM hostmain h
+JOIN inv ON inv.host_id = h.host_id
+LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+LEFT JOIN ue ON ue.host_id = h.host_id
+WHERE h.deleted = 0
+ORDER BY pct_global, h.host_id
+"""
+
+FILE_PREVALENCE_SQL = r"""
+SELECT i.antibody_id, a.hash AS file_hash, count(DISTINCT i.host_id) AS hosts,
+  count(DISTINCT i.host_id) FILTER (WHERE (i.local_flags & 16384) <> 0) AS executed_hosts,
+  count(*) AS instances
+FROM antibody_instances i LEFT JOIN antibodies a ON a.antibody_id = i.antibody_id
+GROUP BY i.antibody_id, a.hash
+"""
+
+HOST_RISK_OVERVIEW_SQL = r"""
+WITH m AS (""" + HOST_APPROVAL_METRICS_SQL.replace("ORDER BY pct_global, h.host_id", "") + r"""),
+k AS (
+  SELECT event_subtype_id FROM event_subtypes
+  WHERE locale_id = 1033
+    AND (starts_with(lower(loc_text), 'execution block') OR starts_with(lower(loc_text), 'execution prompt')
+         OR starts_with(lower(loc_text), 'write block') OR starts_with(lower(loc_text), 'write prompt')
+         OR starts_with(lower(loc_text), 'process termination') OR contains(lower(loc_text), '(banned '))
+    AND NOT contains(lower(loc_text), 'allow')
+),
+b AS (
+  SELECT e.host_id, count(*) AS blocks FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+  WHERE e.time >= {as_of} - INTERVAL 14 DAY AND e.time < {as_of} GROUP BY e.host_id
+),
+s AS (""" + HOST_AGENT_STATUS_SQL + r""")
+SELECT m.host_id, m.pct_global, coalesce(b.blocks, 0) AS blocks, m.unapproved_events, s.sync
+FROM m LEFT JOIN b ON b.host_id = m.host_id LEFT JOIN s ON s.host_id = m.host_id
+"""

@@ -119,3 +119,40 @@ def orphan_space_job(spark: SparkSession, source: str) -> DataFrame:
 
 def dictionary_orphan_scope_job(spark: SparkSession, source: str) -> DataFrame:
     return as_rows(dictionary_orphan_report(Catalog(spark, source)))
+
+
+# Reference SQL (DuckDB) stating what each report returns.
+
+ORPHAN_PATHNAMES_SQL = r"""
+SELECT p.pathname_id, p.pathname FROM pathnames p
+WHERE p.pathname_id NOT IN (
+  SELECT pathname_id FROM antibodies WHERE pathname_id IS NOT NULL
+  UNION SELECT pathname_id FROM antibody_instances WHERE pathname_id IS NOT NULL
+  UNION SELECT pathname_id FROM antibody_instance_groups WHERE pathname_id IS NOT NULL
+  UNION SELECT pathname_id FROM agent_events WHERE pathname_id IS NOT NULL
+  UNION SELECT process_pathname_id FROM agent_events WHERE process_pathname_id IS NOT NULL)
+"""
+
+ORPHAN_FILENAMES_SQL = r"""
+SELECT f.filename_id, f.filename FROM filenames f
+WHERE f.filename_id NOT IN (
+  SELECT filename_id FROM antibodies WHERE filename_id IS NOT NULL
+  UNION SELECT filename_id FROM antibody_instances WHERE filename_id IS NOT NULL
+  UNION SELECT filename_id FROM antibody_instance_groups WHERE filename_id IS NOT NULL
+  UNION SELECT filename_id FROM agent_events WHERE filename_id IS NOT NULL
+  UNION SELECT process_filename_id FROM agent_events WHERE process_filename_id IS NOT NULL)
+"""
+
+ORPHAN_COUNTS_SQL = r"""
+WITH c AS (
+  SELECT 'pathnames' AS dictionary, (SELECT count(*) FROM pathnames) AS rows,
+         (SELECT count(*) FROM (""" + ORPHAN_PATHNAMES_SQL + r""")) AS orphans
+  UNION ALL
+  SELECT 'filenames', (SELECT count(*) FROM filenames),
+         (SELECT count(*) FROM (""" + ORPHAN_FILENAMES_SQL + r"""))
+)
+SELECT dictionary, rows, orphans,
+       CASE WHEN rows > 0 THEN CAST((orphans * 1000000 // rows) / 1000000.0 AS DECIMAL(9, 6)) END
+         AS orphan_fraction
+FROM c
+"""

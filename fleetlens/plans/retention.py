@@ -337,3 +337,106 @@ def stale_tracked_hosts_job(spark: SparkSession, source: str) -> DataFrame:
 
 def retention_dry_run_job(spark: SparkSession, source: str) -> DataFrame:
     return as_rows(retention_report(*_cat(spark, source)))
+
+
+# Reference SQL (DuckDB) stating what each report returns; {as_of} is the reporting time.
+
+SETTINGS_SQL = r"""
+  SELECT
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeFileInstancePeriod' THEN value END)) AS BIGINT)
+      AS purge_file_instance_period,
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeEventLogPeriod' THEN value END)) AS BIGINT)
+      AS purge_event_log_period,
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeFileInstanceGroupPeriod' THEN value END)) AS BIGINT)
+      AS purge_file_instance_group_period,
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeAntibodiesPeriodDays' THEN value END)) AS BIGINT)
+      AS purge_antibodies_period_days,
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeEventThreshold' THEN value END)) AS BIGINT)
+      AS purge_event_threshold,
+    TRY_CAST(trim(max(CASE WHEN name = 'PurgeEventTarget' THEN value END)) AS BIGINT)
+      AS purge_event_target,
+    TRY_CAST(trim(max(CASE WHEN name = 'ConfigurationTrackingDeleteRetentionHours' THEN value END)) AS BIGINT)
+      AS tracking_delete_retention_hours,
+    TRY_CAST(trim(max(CASE WHEN name = 'ConfigurationTrackingDisabledDeleteRetentionHours' THEN value END))
+      AS BIGINT) AS tracking_disabled_delete_retention_hours,
+    max(CASE WHEN name = 'DBSchemaVersion' THEN value END) AS db_schema_version
+  FROM shepherd_configs
+"""
+
+SERVER_SETTINGS_SQL = SETTINGS_SQL
+
+SOURCE_VERSIONS_SQL = r"""
+SELECT name, value FROM shepherd_configs WHERE name IN ('DBSchemaVersion', 'ServerVersion')
+"""
+
+DATE_BOUNDS_SQL = r"""
+SELECT 'antibody_instance_groups' AS "table", 'min' AS bound, min(date_created) AS value FROM antibody_instance_groups
+UNION ALL SELECT 'antibody_instance_groups', 'max', max(date_created) FROM antibody_instance_groups
+UNION ALL SELECT 'agent_events', 'min', min(date_created) FROM agent_events
+UNION ALL SELECT 'agent_events', 'max', max(date_created) FROM agent_events
+"""
+
+DAILY_HISTOGRAM_SQL = r"""
+SELECT 'antibody_instance_groups' AS "table", strftime(date_created, '%Y/%m/%d') AS day, count(*) AS rows
+FROM antibody_instance_groups GROUP BY 2
+UNION ALL
+SELECT 'agent_events', strftime(date_created, '%Y/%m/%d'), count(*) FROM agent_events GROUP BY 2
+"""
+
+INSTANCE_GROUP_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r""")
+SELECT CASE WHEN g.antibody_instance_group_id <> 0 AND g.date_zero_file_count IS NOT NULL
+              AND (g.type <= 1 OR g.date_zero_file_count
+                   < {as_of} - to_seconds(coalesce(cfg.purge_file_instance_group_period, -1)))
+            THEN 'DELETE' ELSE 'KEEP' END AS action, count(*) AS rows
+FROM antibody_instance_groups g, cfg GROUP BY 1
+"""
+
+EVENT_AGE_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r""")
+SELECT CASE WHEN e.date_created < {as_of} - to_seconds(cfg.purge_event_log_period) THEN 'DELETE' ELSE 'KEEP' END
+         AS action, count(*) AS rows
+FROM agent_events e, cfg GROUP BY 1
+"""
+
+EVENT_SIZE_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+st AS (SELECT count(*) AS n, min(event_id) AS lo, max(event_id) AS hi FROM agent_events),
+p AS (
+  SELECT st.*, CASE WHEN coalesce(cfg.purge_event_threshold, 0) <> 0 AND cfg.purge_event_target > 0
+                     AND cfg.purge_event_target <= 100 AND st.n > cfg.purge_event_threshold
+                    THEN trunc(cfg.purge_event_threshold * (100 - cfg.purge_event_target) / 100) END AS new_size
+  FROM st, cfg
+)
+SELECT CASE WHEN p.new_size IS NOT NULL AND e.event_id < p.hi - p.new_size THEN 'DELETE' ELSE 'KEEP' END AS action,
+       count(*) AS rows, any_value(p.n) AS total_rows, any_value(p.lo) AS min_event_id,
+       any_value(p.hi) AS max_event_id
+FROM agent_events e, p GROUP BY 1
+"""
+
+STALE_TRACKED_HOSTS_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r""")
+SELECT count(*) AS hosts
+FROM hostmain h LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id, cfg
+WHERE EXISTS (SELECT 1 FROM antibody_instances i WHERE i.host_id = h.host_id)
+  AND ((cfg.tracking_disabled_delete_retention_hours >= 0
+        AND g.date_tracking_disabled < {as_of} - to_hours(cfg.tracking_disabled_delete_retention_hours))
+    OR (cfg.tracking_delete_retention_hours >= 0 AND h.deleted = 1
+        AND (h.delete_date IS NULL OR h.delete_date < {as_of} - to_hours(cfg.tracking_delete_retention_hours)))
+    OR (cfg.tracking_delete_retention_hours >= 0 AND (h.upgrade_state & 8) <> 0
+        AND (h.uninstall_date IS NULL
+             OR h.uninstall_date < {as_of} - to_hours(cfg.tracking_delete_retention_hours))))
+"""
+
+FILE_PURGE_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r""")
+SELECT 'all_files' AS measure, count(*) AS files FROM antibodies
+UNION ALL
+SELECT 'zero_prevalence', count(*) FROM antibodies WHERE date_zero_file_count IS NOT NULL
+UNION ALL
+SELECT 'purgeable', count(*) FROM antibodies a, cfg
+WHERE a.date_zero_file_count IS NOT NULL
+  AND a.date_zero_file_count < {as_of} - to_days(coalesce(cfg.purge_antibodies_period_days, 0))
+  AND a.file_rule_created IS NULL
+  AND NOT EXISTS (SELECT 1 FROM antibody_instance_groups g WHERE g.antibody_id = a.antibody_id)
+"""

@@ -76,3 +76,36 @@ def rule_path_macros_job(spark: SparkSession, source: str) -> DataFrame:
 
 def compiled_custom_rules_job(spark: SparkSession, source: str) -> DataFrame:
     return compiled_custom_rules(Catalog(spark, source))
+
+
+# Reference SQL (DuckDB) stating what each report returns.
+
+ACTIVE_CUSTOM_RULES_SQL = r"""
+SELECT DISTINCT m.rule_id, c.rule_id AS child_rule_id, m.name, coalesce(c.pattern, m.pattern) AS pattern,
+       coalesce(c.procname, m.procname) AS procname, c.user_names,
+       coalesce(m.state_group_name, 'All Policies') AS policy, c.exec_action, c.write_action
+FROM custom_rules m JOIN custom_rules c ON c.master_rule_id = m.rule_id
+WHERE m.enabled = 1 AND m.hidden = 0 AND m.deleted = 0 AND m.rule_type = 17 AND m.platform_id = 1
+  AND (c.exec_action IN ('Allow', 'Allow and Promote')
+       OR c.write_action IN ('Approve', 'Approve as Installer', 'Ignore'))
+"""
+
+CUSTOM_RULE_RANK_SQL = r"""
+SELECT DISTINCT m.rule_id, c.rule_id AS child_rule_id,
+  -(CAST(coalesce(m.priority_bucket, c.priority_bucket) AS BIGINT) * 100000000
+    + CASE WHEN m.master_rule_id IN (0, -1) THEN coalesce(c.group_priority, 0)
+           ELSE coalesce(m.group_priority, 0) END * 100000
+    + CASE WHEN m.master_rule_id IN (0, -1) THEN 0 ELSE coalesce(m.priority, 0) END
+    + coalesce(c.priority, 0)) AS rank
+FROM custom_rules m JOIN custom_rules c ON c.master_rule_id = m.rule_id
+WHERE m.enabled = 1 AND m.hidden = 0 AND m.deleted = 0 AND m.rule_type = 17 AND m.platform_id = 1
+  AND (c.exec_action IN ('Allow', 'Allow and Promote')
+       OR c.write_action IN ('Approve', 'Approve as Installer', 'Ignore'))
+"""
+
+RULE_WILDCARD_PATTERNS_SQL = r"""
+SELECT rule_id, translate(pattern, '*?', '%_') AS match_pattern, translate(procname, '*?', '%_') AS match_process,
+       translate(user_names, '*?', '%_') AS match_users,
+       translate(translate(pattern, '*?', '%_'), '%_', '*?') AS display_pattern
+FROM custom_rules
+"""

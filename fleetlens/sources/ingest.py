@@ -71,3 +71,20 @@ def event_log_merge(spark: SparkSession, batches: list[DataFrame], root: str,
     for i, b in enumerate(batches):
         table.merge(b, first_batch_id + i)
     return table.view().select(*EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB): the merged table keeps each event's earliest delivery.
+EARLIEST_DELIVERY_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY date_created) AS rn FROM agent_events)
+WHERE rn = 1
+"""
+
+# Valid rows only: ids, times and host present, subtype known.
+INGESTED_EVENTS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY date_created) AS rn FROM agent_events e
+  WHERE event_id IS NOT NULL AND time IS NOT NULL AND date_created IS NOT NULL AND host_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM event_subtypes s WHERE s.event_subtype_id = e.subtype))
+WHERE rn = 1
+"""
