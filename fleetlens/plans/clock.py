@@ -2,7 +2,7 @@
 
 Reports are computed "as of" an explicit instant, never the wall clock, so a
 rerun gives the same answer. Jobs take it from the session setting
-``fleetlens.asOf`` (``yyyy-MM-dd HH:mm:ss``); when that is unset they use the
+``spark.fleetlens.asOf`` (``yyyy-MM-dd HH:mm:ss``); when that is unset they use the
 midnight that ends the day of the newest event, i.e. the end of the last day
 the server has data for.
 """
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-AS_OF_KEY = "fleetlens.asOf"
+AS_OF_KEY = "spark.fleetlens.asOf"
 
 
 def reporting_time(spark: SparkSession, t) -> dt.datetime:

@@ -8,7 +8,7 @@ hosts, GK summaries for delay quantiles) so they can be rolled up further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.chunks import ntz_micros
@@ -41,27 +41,32 @@ def duplicate_event_audit(t: Catalog) -> DataFrame:
     """Per received day: rows, exact repeats, and re-sent deliveries.
 
     Deliveries are (event_id, date_created) pairs; a delivery is re-sent when
-    the same event_id was also delivered earlier. Both counts come from one
-    aggregation per delivery and one window per event_id.
+    the same event_id was delivered earlier. Every event_id has exactly one
+    first delivery, so re-sent deliveries of a day are its deliveries minus
+    the first deliveries that fall on it. Both are plain aggregates (no
+    window over an event_id), so a heavily repeated event cannot overload
+    one task.
     """
     ev = t.events.select("event_id", "date_created")
     deliveries = ev.groupBy("event_id", "date_created").agg(F.count(F.lit(1)).alias("_copies"))
-    first = F.min("date_created").over(Window.partitionBy("event_id"))
-    deliveries = deliveries.withColumn("_resent", F.col("date_created") > first)
-    return (deliveries.groupBy(F.to_date("date_created").alias("day"))
-            .agg(F.sum("_copies").alias("rows"),
-                 (F.sum("_copies") - F.count(F.lit(1))).alias("exact_repeats"),
-                 F.count_if("_resent").alias("resent")))
+    per_day = deliveries.groupBy(F.to_date("date_created").alias("day")).agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_deliveries"))
+    firsts = (ev.groupBy("event_id").agg(F.min("date_created").alias("_first"))
+              .groupBy(F.to_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("_firsts")))
+    return per_day.join(firsts, "day", "left").select(
+        "day", "rows", (F.col("rows") - F.col("_deliveries")).alias("exact_repeats"),
+        (F.col("_deliveries") - F.coalesce("_firsts", F.lit(0))).alias("resent"))
 
 
 def host_daily_event_volume(t: Catalog) -> DataFrame:
     ev = t.events.select("host_id", "time")
     per_host = ev.groupBy(F.to_date("time").alias("day"), "host_id").agg(
         F.count(F.lit(1)).alias("events"))
-    share = F.col("events") / F.sum("events").over(Window.partitionBy("day"))
+    per_day = ev.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("_day_events"))
     hosts = t.hosts.select("host_id", F.col("hostname").alias("computer"))
-    return (per_host.withColumn("share", share).join(hosts, "host_id", "left")
-            .select("day", "host_id", "computer", "events", "share"))
+    return (per_host.join(per_day, "day").join(hosts, "host_id", "left")
+            .select("day", "host_id", "computer", "events",
+                    (F.col("events") / F.col("_day_events")).alias("share")))
 
 
 def daily_distinct_hosts_approx(t: Catalog) -> DataFrame:

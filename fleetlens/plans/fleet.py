@@ -158,13 +158,17 @@ def fleet_status_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:
 
 
 def as_rows(parts: dict[str, DataFrame]) -> DataFrame:
-    """A multi-result report as one frame: (report, row_no, row as JSON), in order."""
+    """A multi-result report as one frame: (report, row_no, row as JSON), in order.
+
+    Rows are numbered without a single-partition window, so a large part
+    (e.g. a list of orphaned rows) stays distributed.
+    """
+    from fleetlens.sinks.fixed_width import numbered
+
     out = None
     for name, df in parts.items():
-        w = Window.orderBy(F.monotonically_increasing_id())
-        one = (df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
-               .withColumn("row_no", F.row_number().over(w).cast("long"))
-               .select(F.lit(name).alias("report"), "row_no", "row"))
+        one = (numbered(df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")), [])
+               .select(F.lit(name).alias("report"), F.col("line_no").alias("row_no"), "row"))
         out = one if out is None else out.unionByName(one)
     return out
 

@@ -26,7 +26,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": work,
-        "fleetlens.asOf": "2024-01-31 00:00:00",
+        "spark.fleetlens.asOf": "2024-01-31 00:00:00",
     })
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(work)
