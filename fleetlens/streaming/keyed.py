@@ -52,6 +52,12 @@ class KeyedTable:
             df = df.filter(F.col(BATCH_COL) != exclude_batch)
         return df.drop(BATCH_COL)
 
+    def replaced(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The stored copies that rows of ``fresh`` (not new) now replace."""
+        keys = fresh.filter(~F.col("is_new")).select(self.key)
+        old = self.stored(exclude_batch=batch_id).join(keys, self.key, "left_semi")
+        return earliest(old, self.key, self.order)
+
     def view(self) -> DataFrame:
         """The table: the earliest stored copy of each key."""
         return earliest(self.stored(), self.key, self.order)
@@ -63,8 +69,9 @@ class KeyedTable:
         table from an earlier copy of a key it held.
         """
         b = earliest(batch.select(*self.schema.fieldNames()), self.key, self.order)
-        held = (self.stored(exclude_batch=batch_id).groupBy(self.key)
-                .agg(F.min(self.order).alias("_held")))
+        # Only keys of this batch are looked up, so the stored table is filtered, not aggregated whole.
+        held = (self.stored(exclude_batch=batch_id).join(b.select(self.key), self.key, "left_semi")
+                .groupBy(self.key).agg(F.min(self.order).alias("_held")))
         fresh = (b.join(held, self.key, "left")
                  .filter(F.col("_held").isNull() | (F.col(self.order) < F.col("_held")))
                  .withColumn("is_new", F.col("_held").isNull()).drop("_held"))
@@ -84,3 +91,49 @@ def latest_version(spark: SparkSession, root: str, prefix: str = "version=") ->
     found = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
              if st.getPath().getName().startswith(prefix)]
     return max(found) if found else None
+
+
+def previous_version(spark: SparkSession, root: str, before: int, prefix: str = "version=") -> int | None:
+    """Highest N < ``before`` among ``root/<prefix>N`` folders, or None."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    found = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+             if st.getPath().getName().startswith(prefix)]
+    found = [v for v in found if v < before]
+    return max(found) if found else None
+
+
+class IncrementalCounts:
+    """Counts per group over a keyed table, maintained from each batch's changes.
+
+    Per batch: keys new to the table add one to their group; an earlier copy
+    of a held key adds one to its group and removes one from the group of
+    the copy it replaces. Version ``batch_id`` is the previous version plus
+    these deltas, so a re-run batch rewrites its own version identically.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, groups, count_col: str = "events"):
+        self.spark, self.root, self.groups, self.count_col = spark, root.rstrip("/"), groups, count_col
+
+    def update(self, table: KeyedTable, fresh: DataFrame, batch_id: int) -> None:
+        plus = self.groups(fresh.drop("is_new")).withColumn("_d", F.lit(1))
+        minus = self.groups(table.replaced(fresh, batch_id)).withColumn("_d", F.lit(-1))
+        delta = plus.unionByName(minus)
+        keys = [c for c in delta.columns if c != "_d"]
+        prev = previous_version(self.spark, self.root, batch_id)
+        if prev is not None:
+            old = (self.spark.read.parquet(f"{self.root}/version={prev}")
+                   .withColumnRenamed(self.count_col, "_d"))
+            delta = old.select(*keys, "_d").unionByName(delta)
+        out = (delta.groupBy(*keys).agg(F.sum("_d").cast("long").alias(self.count_col))
+               .filter(F.col(self.count_col) != 0))
+        out.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+
+    def current(self, schema: str) -> DataFrame:
+        v = latest_version(self.spark, self.root)
+        if v is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/version={v}")

@@ -3,7 +3,7 @@
 Each stream reads event files with the declared schema and processes every
 micro-batch with ``foreachBatch``: the batch is merged into a keyed table
 (earliest delivery per event_id, idempotent per batch id) and the report is
-refreshed from that table. With the stream's checkpoint, a restart re-runs
+updated from the batch's changes (counts) or read from that table (rows). With the stream's checkpoint, a restart re-runs
 the interrupted batch under the same id, which overwrites only that batch's
 own partition: nothing is lost or counted twice, whatever the arrival order,
 and late events are never dropped (no watermark discards state).
@@ -23,7 +23,7 @@ from fleetlens.plans import events as E
 from fleetlens.plans import unapproved as U
 from fleetlens.sources.catalog import Catalog
 from fleetlens.sources.schemas import AGENT_EVENTS
-from fleetlens.streaming.keyed import KeyedTable, latest_version
+from fleetlens.streaming.keyed import IncrementalCounts, KeyedTable, latest_version
 
 HOST_ACTIVITY_SCHEMA = ("host_id bigint, last_event_time timestamp_ntz, last_received timestamp_ntz, "
                         "events bigint")
@@ -63,20 +63,32 @@ def enforcement_counts(t: Catalog, events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+ENFORCEMENT_COUNTS_SCHEMA = "day date, host_id bigint, outcome string, category string, events bigint"
+
+
 def enforcement_counts_stream(t: Catalog, source: str, state: str,
                               files_per_trigger: int | None = None) -> DataFrame:
-    """Counts of enforcement events per day, host, outcome and category."""
+    """Counts of enforcement events per day, host, outcome and category.
+
+    Maintained incrementally: each batch changes only the groups of the
+    events it adds or replaces.
+    """
     cols = ["event_id", "time", "date_created", "host_id", "subtype"]
     table = _keyed(t.spark, f"{state}/events", cols)
-    counts_path = f"{state}/counts"
+    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: enforcement_counts_groups(t, ev))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         relevant = E.classify_enforcement(batch.select(*cols), t).select(*cols)
-        table.merge(relevant, batch_id)
-        enforcement_counts(t, table.view()).write.mode("overwrite").parquet(counts_path)
+        fresh = table.merge(relevant, batch_id)
+        counts.update(table, fresh, batch_id)
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    return enforcement_counts(t, table.view())
+    return counts.current(ENFORCEMENT_COUNTS_SCHEMA)
+
+
+def enforcement_counts_groups(t: Catalog, events: DataFrame) -> DataFrame:
+    ev = E.classify_enforcement(events.select("event_id", "time", "host_id", "subtype"), t)
+    return ev.select(F.to_date("time").alias("day"), "host_id", "outcome", "category")
 
 
 def new_unapproved_files_stream(t: Catalog, source: str, state: str,
@@ -162,18 +174,29 @@ def agent_error_counts(t: Catalog, events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+AGENT_ERROR_SCHEMA = "host_id bigint, hour timestamp_ntz, subtype string, events bigint"
+
+
+def agent_error_groups(t: Catalog, events: DataFrame) -> DataFrame:
+    ev = enrich.events_with_subtypes(
+        events.select("event_id", "time", "host_id", "subtype"), t,
+        F.col("subtype_text").isin(E.DATABASE_ERROR, "Agent restart"))
+    return ev.select("host_id", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"),
+                     F.col("subtype_text").alias("subtype"))
+
+
 def agent_error_watch_stream(t: Catalog, source: str, state: str,
                              files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of agent database errors and restarts per host."""
+    """Hourly counts of agent database errors and restarts per host, maintained incrementally."""
     cols = ["event_id", "time", "date_created", "host_id", "subtype"]
     table = _keyed(t.spark, f"{state}/errors", cols)
+    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: agent_error_groups(t, ev))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ev = enrich.events_with_subtypes(
             batch.select(*cols), t, F.col("subtype_text").isin(E.DATABASE_ERROR, "Agent restart"))
-        table.merge(ev.select(*cols), batch_id)
-        agent_error_counts(t, table.view()).write.mode("overwrite").parquet(f"{state}/counts")
+        fresh = table.merge(ev.select(*cols), batch_id)
+        counts.update(table, fresh, batch_id)
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    return agent_error_counts(t, table.view())
-
+    return counts.current(AGENT_ERROR_SCHEMA)

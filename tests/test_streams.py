@@ -103,3 +103,12 @@ def test_new_unapproved_stream_once_per_event(spark, sf001):
 
 
 
+
+
+def test_agent_error_stream_matches_batch(spark, sf001):
+    t = Catalog(spark, sf001)
+    got = S.agent_error_watch_stream(t, _arrival_files(spark, sf001, pieces=3), _scratch(),
+                                     files_per_trigger=1)
+    ev = earliest(t.events.select("event_id", "time", "date_created", "host_id", "subtype"))
+    expected = S.agent_error_counts(t, ev).collect()
+    assert_same([tuple(r) for r in got.collect()], [tuple(r) for r in expected], "errors")
