@@ -181,3 +181,53 @@ def with_rule_name(ev: DataFrame, t) -> DataFrame:
 
 def clean_path(c: str) -> Column:
     return strip_controls(c)
+
+
+EVENT_BLOCK = ["process_short", "process_full", "file_path", "file_name_short", "file_name_full",
+               "file_prevalence", "file_state", "file_state_reason", "file_first_execution", "executed",
+               "local_state", "file_trust", "file_flags", "publisher", "publisher_state", "publisher_trust",
+               "company", "product", "program_name", "file_hash", "root_hash", "root_publisher",
+               "root_publisher_state", "root_publisher_trust", "root_company", "root_product", "root_trust",
+               "root_file_flags"]
+
+
+def with_event_block(ev: DataFrame, t, clean: bool = True, text_to_spaces: bool = False) -> DataFrame:
+    """Adds the shared 28-column file/process/lineage block of the detailed event reports.
+
+    Paths use a backslash; ``clean`` removes tab, CR and LF from them, and
+    ``text_to_spaces`` turns those characters into spaces in publisher,
+    company and product. The event must carry host_id (instances are looked
+    up per host); repeated instances repeat the event.
+    """
+    x = with_instance(ev, t)
+    x = with_paths(x, t, separator=F.lit("\\"))
+    x = with_file(x, t)
+    x = with_lineage(x, t)
+    root_trusted = t.files.select(F.col("antibody_id").alias("_lineage_id"),
+                                  F.coalesce("trusted_publisher_state", F.lit("")).alias("_root_pt"))
+    has_proc_hash = F.col("_proc_hash").isNotNull() & (F.col("_proc_hash") != "")
+    proc_hash = t.files.select(F.col("antibody_id").alias("process_antibody_id"),
+                               F.col("hash").alias("_proc_hash"))
+    x = x.join(proc_hash, "process_antibody_id", "left")
+    x = x.withColumn("_lineage_id", F.when(has_proc_hash, F.col("process_antibody_id"))
+                     .otherwise(F.col("root_antibody_id")))
+    x = x.join(root_trusted, "_lineage_id", "left")
+    tidy = strip_controls if clean else (lambda c: F.col(c) if isinstance(c, str) else c)
+    text = (lambda c: F.translate(F.col(c), "\t\r\n", "   ")) if text_to_spaces else F.col
+    return x.select(
+        "*",
+        F.col("process_name").alias("process_short"),
+        tidy("process_full").alias("process_full_"),
+        tidy("file_folder").alias("file_path"),
+        F.col("file_name").alias("file_name_short"),
+        tidy("file_full").alias("file_name_full"),
+        F.col("prevalence").alias("file_prevalence"),
+        F.col("state_reason").alias("file_state_reason"),
+        F.col("first_execution").alias("file_first_execution"),
+        F.col("root_flags").alias("root_file_flags"),
+        F.coalesce("_root_pt", F.lit("")).alias("root_publisher_trust"),
+        text("publisher").alias("publisher_"), text("company").alias("company_"),
+        text("product").alias("product_"),
+    ).drop("process_full", "publisher", "company", "product", "_proc_hash", "_lineage_id", "_root_pt") \
+        .withColumnRenamed("process_full_", "process_full").withColumnRenamed("publisher_", "publisher") \
+        .withColumnRenamed("company_", "company").withColumnRenamed("product_", "product")

@@ -84,6 +84,28 @@ def custom_rule_approval_events(t: Catalog, as_of: dt.datetime, weeks: int = 2,
                     count_on=base)
 
 
+def custom_rule_approval_details(t: Catalog, as_of: dt.datetime, weeks: int = 2,
+                                 limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+    """The approval-event report with the full shared event block (36 columns)."""
+    ev = t.events.select("event_id", "time", "host_id", "username", "subtype", "rule_id", "rule_type",
+                         "antibody_id", "root_antibody_id", "process_antibody_id", "filename_id",
+                         "pathname_id", "process_filename_id", "process_pathname_id", "param3")
+    ev = ev.filter(F.col("time") > days_before(as_of, 7 * weeks))
+    ev = enrich.events_with_subtypes(ev, t, fold("subtype_text") == CUSTOM_RULE_APPROVAL)
+    ev = enrich.with_rule_name(ev, t)
+    ev = ev.filter(F.coalesce("own_rule_name", F.lit("")) != EXCLUDED_APPROVAL_RULE)
+    base = ev
+    hosts = t.hosts.select("host_id", F.col("hostname").alias("computer"), "host_group_id")
+    policies = t.host_groups.select("host_group_id", F.col("name").alias("policy"))
+    x = enrich.with_event_block(ev, t).join(hosts, "host_id", "left").join(policies, "host_group_id", "left")
+    out = x.select("event_id", "time", F.to_date("time").alias("date"), "computer", "policy", "username",
+                   F.col("subtype_text").alias("subtype"), "rule_name", *enrich.EVENT_BLOCK,
+                   F.col("param3").alias("command_line"))
+    order = [F.col("time").desc(), F.col("event_id").asc()] + [
+        F.col(c).asc() for c in out.columns if c not in ("time", "event_id")]
+    return top_rows(out, order, limit, bucket=F.to_date("time"), descending=True, count_on=base)
+
+
 # ------------------------------------------------------------- enforcement
 
 def enforcement_predicate(include_allowed: bool = False) -> Column:
@@ -286,6 +308,11 @@ def custom_rule_approval_events_job(spark: SparkSession, source: str) -> DataFra
     return custom_rule_approval_events(t, as_of)
 
 
+def custom_rule_approval_details_job(spark: SparkSession, source: str) -> DataFrame:
+    t, as_of = _cat(spark, source)
+    return custom_rule_approval_details(t, as_of)
+
+
 def enforcement_events_job(spark: SparkSession, source: str) -> DataFrame:
     return enforcement_events(Catalog(spark, source))
 

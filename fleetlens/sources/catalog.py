@@ -3,6 +3,10 @@
 A catalog is rooted at a folder holding one Parquet dataset per table
 (``<root>/<table>.parquet``, a file or a partitioned folder). Reads are lazy, so
 column pruning and filter pushdown reach the scan of whatever a report uses.
+
+A catalog can also read the server's database directly over JDBC
+(:meth:`Catalog.jdbc`): each table is read in parallel ranges of a numeric
+column and conformed to its declared schema.
 """
 
 from __future__ import annotations
@@ -10,10 +14,21 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import SCHEMAS
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Selects the declared columns (matched case-insensitively) cast to their types."""
+    by_lower = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in schema.fields:
+        src = by_lower.get(f.name.lower())
+        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 @dataclass
 class Catalog:
     spark: SparkSession
@@ -22,6 +37,16 @@ class Catalog:
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     # Small lookups already read for this catalog (settings, subtype texts).
     memo: dict = field(default_factory=dict)
+    # JDBC connection options and per-table read options (partitionColumn, bounds, partitions).
+    jdbc_options: dict | None = None
+    jdbc_tables: dict[str, dict] = field(default_factory=dict)
+
+    @classmethod
+    def jdbc(cls, spark: SparkSession, url: str, options: dict | None = None,
+             tables: dict[str, dict] | None = None) -> "Catalog":
+        """A catalog over a database; ``tables`` gives per-table partitioned-read options."""
+        return cls(spark, url, fmt="jdbc", jdbc_options={"url": url, **(options or {})},
+                   jdbc_tables=tables or {})
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
@@ -30,6 +55,10 @@ class Catalog:
         """Reads ``name`` with its declared schema, or returns an override."""
         if name in self.overrides:
             return self.overrides[name]
+        if self.fmt == "jdbc":
+            raw = (self.spark.read.format("jdbc").options(**(self.jdbc_options or {}))
+                   .option("dbtable", name).options(**self.jdbc_tables.get(name, {})).load())
+            return conform(raw, SCHEMAS[name]) if name in SCHEMAS else raw
         reader = self.spark.read.format(self.fmt)
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
@@ -37,9 +66,9 @@ class Catalog:
 
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A catalog that serves ``df`` for ``name`` (e.g. a cleaned event table)."""
-        return Catalog(self.spark, self.root, self.fmt, {**self.overrides, name: df}, self.memo
-                       if name not in ("event_subtypes", "shepherd_configs", "custom_rules")
-                       else {})
+        memo = self.memo if name not in ("event_subtypes", "shepherd_configs", "custom_rules") else {}
+        return Catalog(self.spark, self.root, self.fmt, {**self.overrides, name: df}, memo,
+                       self.jdbc_options, self.jdbc_tables)
 
     # Short names for the tables most reports touch.
     @property

@@ -82,3 +82,12 @@ def test_time_filter_reaches_the_scan(spark, sf001):
     plan = E.block_summary(t, dt.datetime(2024, 1, 31))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_conform_casts_and_fills(spark):
+    from fleetlens.sources.catalog import conform
+    from fleetlens.sources.schemas import HOST_GROUPS
+    raw = spark.createDataFrame([("3", "P1")], "HOST_GROUP_ID string, Name string")
+    out = conform(raw, HOST_GROUPS)
+    assert out.columns == ["host_group_id", "name", "date_tracking_disabled"]
+    assert out.first().host_group_id == 3 and out.first().date_tracking_disabled is None
