@@ -122,11 +122,16 @@ def test_join_fallback_equals_literal(spark, sf001):
     cand = U.unapproved_candidates(t, AS_OF - dt.timedelta(days=7), AS_OF)
     literal = {(r.event_id, r.rule_id, r.child_rule_id) for r in
                U.with_rule_match(cand, t).select("event_id", "rule_id", "child_rule_id").collect()}
-    saved = R.MAX_LITERAL_ALTERNATIVES
+    saved, cache = R.MAX_LITERAL_ALTERNATIVES, dict(R._COMPILED)
     R.MAX_LITERAL_ALTERNATIVES = 1
+    R._COMPILED.clear()
     try:
+        t2 = Catalog(spark, sf001)
         joined = {(r.event_id, r.rule_id, r.child_rule_id) for r in
-                  U.with_rule_match(cand, t).select("event_id", "rule_id", "child_rule_id").collect()}
+                  U.with_rule_match(U.unapproved_candidates(t2, AS_OF - dt.timedelta(days=7), AS_OF), t2)
+                  .select("event_id", "rule_id", "child_rule_id").collect()}
     finally:
         R.MAX_LITERAL_ALTERNATIVES = saved
+        R._COMPILED.clear()
+        R._COMPILED.update(cache)
     assert literal == joined
