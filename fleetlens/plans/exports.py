@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,16 @@ HEADERS = {
 
 def csv_report(df: DataFrame, path: str, headers: dict[str, str] | None = None,
                single_file: bool = True) -> int:
-    """Writes a report as CSV and returns the number of records read back."""
-    export_csv(df, path, headers, single_file=single_file)
-    cols = [(headers or {}).get(c, c) for c in df.columns]
-    return read_csv_text(df.sparkSession, path, cols).count()
+    """Writes a report as CSV and returns the number of rows written.
+
+    The report is computed once: it is persisted for the write and the count.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        export_csv(kept, path, headers, single_file=single_file)
+        return kept.count()
+    finally:
+        kept.unpersist()
 
 
 def csv_export(df: DataFrame, path: str) -> DataFrame:
@@ -84,15 +91,18 @@ def _reports(t: Catalog, as_of: dt.datetime, out: str) -> list[tuple[str, object
 
     def unapproved():
         rows = U.unapproved_file_analysis(t, start, end, out_path=f"{out}/unapproved_file_analysis")
-        return read_csv_text(t.spark, f"{out}/unapproved_file_analysis",
-                             [c for c in rows.columns if c not in ("chunk_start", "chunk_end")]).count()
+        return rows.count()
 
     def retention():
         parts = RT.retention_report(t, as_of)
         total = 0
         for name, df in parts.items():
-            lines = export_fixed_width(df, f"{out}/retention_dry_run/{name}")
-            total += lines.count() - 2
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                export_fixed_width(kept, f"{out}/retention_dry_run/{name}")
+                total += kept.count()
+            finally:
+                kept.unpersist()
         return total
 
     return [
