@@ -135,3 +135,88 @@ def test_join_fallback_equals_literal(spark, sf001):
         R._COMPILED.clear()
         R._COMPILED.update(cache)
     assert literal == joined
+
+
+def _rules(folder):
+    pdf = duck(folder).execute("SELECT * FROM custom_rules").fetchdf()
+    rows = [{k: (None if (v != v) else v) for k, v in r.items()} for r in pdf.to_dict("records")]
+    return [{k: (int(v) if isinstance(v, float) else v) for k, v in r.items()} for r in rows]
+
+
+def test_rule_path_macros_whole_table(spark, sf001):
+    t = Catalog(spark, sf001)
+    got = {(r.rule_id, r.field): (r.current, r.legacy) for r in RP.rule_path_macros(t).collect()}
+    for r in _rules(sf001):
+        for field in ("pattern", "procname"):
+            assert got[(r["rule_id"], field)] == M.expand(M.wild(r[field])), (r["rule_id"], field)
+
+
+def test_custom_rule_users_whole_table(spark, sf001):
+    t = Catalog(spark, sf001)
+    got = sorted((r.rule_id, r.child_rule_id, r.user, r.process) for r in RP.custom_rule_users(t).collect())
+    rules = _rules(sf001)
+    expected = []
+    for m in rules:
+        if not (m["enabled"] == 1 and m["hidden"] == 0 and m["deleted"] == 0 and m["rule_type"] == 17
+                and m["platform_id"] == 1):
+            continue
+        for c in rules:
+            if c["master_rule_id"] != m["rule_id"] or not (
+                    c["exec_action"] in ("Allow", "Allow and Promote")
+                    or c["write_action"] in ("Approve", "Approve as Installer", "Ignore")):
+                continue
+            proc = c["procname"] if c["procname"] is not None else m["procname"]
+            users = [None] if c["user_names"] is None else [u for u in c["user_names"].split("|") if u]
+            for i, u in enumerate(users):
+                if proc == "=":
+                    expected.append((m["rule_id"], c["rule_id"], "NT AUTHORITY\\SYSTEM" if i == 0 else u, "%"))
+                else:
+                    expected.append((m["rule_id"], c["rule_id"], u, proc))
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unapproved_labels_match_model(spark, scale):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    con = duck(folder)
+    alts = M.compile_rules(_rules(folder))
+    rows = con.execute("""
+      SELECT e.event_id, coalesce(fp.pathname, '') || '\\' || coalesce(fn.filename, '') AS f,
+             coalesce(pp.pathname, '') || CASE WHEN h.platform_id IS NULL OR h.platform_id = 1 THEN '\\'
+                                              ELSE '/' END || coalesce(pn.filename, '') AS p,
+             coalesce(e.username, '') AS u, g.name AS policy, fp.pathname AS folder, pn.filename AS pname,
+             e.param1
+      FROM (""" + U.CANDIDATES_SQL + """) e
+      LEFT JOIN hostmain h ON h.host_id = e.host_id
+      LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+      LEFT JOIN pathnames fp ON fp.pathname_id = e.pathname_id
+      LEFT JOIN filenames fn ON fn.filename_id = e.filename_id
+      LEFT JOIN pathnames pp ON pp.pathname_id = e.process_pathname_id
+      LEFT JOIN filenames pn ON pn.filename_id = e.process_filename_id
+      WHERE e.time >= TIMESTAMP '2024-01-24 00:00:00' AND e.time < TIMESTAMP '2024-01-31 00:00:00'
+    """).fetchall()
+    expected = []
+    for event_id, f, p, u, policy, folder_, pname, param1 in rows:
+        rule = M.first_match(alts, f, p, u, policy)[2]
+        low = (folder_ or "").lower()
+        unc_f = folder_ is not None and folder_.startswith("\\\\")
+        unc_p = pname is not None and pname.startswith("\\\\")
+        if rule is not None:
+            label = "Rule: " + rule
+        elif folder_ is not None and ("\\netlogon" in low or "\\sysvol\\" in low):
+            label = "Logon Script"
+        elif unc_f and unc_p:
+            label = "Remote Application"
+        elif unc_f:
+            label = "Remote Execution"
+        elif unc_p:
+            label = "Remote Writing Local"
+        else:
+            label = "Unapproved"
+        found = param1.find("FileCreated")
+        disc = param1[13:found - 2] if param1.startswith("DiscoveredBy") and found >= 0 else ""
+        expected.append((event_id, label, disc))
+    got = [(r.event_id, r.label, r.discovered_by) for r in
+           U.unapproved_labels(Catalog(spark, folder), AS_OF - dt.timedelta(days=7), AS_OF).collect()]
+    assert sorted(got) == sorted(expected)
