@@ -62,6 +62,43 @@ def lookup(ev: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     return out
 
 
+_SESSION_CACHE: dict = {}
+
+
+def table_stamp(t, name: str):
+    """(path, newest modification time, application) of a file-backed table, else None."""
+    if name in t.overrides or t.fmt == "jdbc":
+        return None
+    sc = t.spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(t.path(name))
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    st = fs.getFileStatus(path)
+    times = [st.getModificationTime()]
+    if st.isDirectory():
+        times += [f.getModificationTime() for f in fs.listStatus(path)]
+    return t.path(name), max(times), sc.applicationId
+
+
+def cached(t, table: str, key, compute):
+    """A small value derived from ``table``, computed once per catalog and reused
+    within the session while the table's files are unchanged."""
+    memo_key = (table, key)
+    if memo_key in t.memo:
+        return t.memo[memo_key]
+    stamp = table_stamp(t, table)
+    full = None if stamp is None else (stamp, key)
+    if full is not None and full in _SESSION_CACHE:
+        value = _SESSION_CACHE[full]
+    else:
+        value = compute()
+        if full is not None:
+            _SESSION_CACHE[full] = value
+    t.memo[memo_key] = value
+    return value
+
+
 def subtype_dimension(t, locale: int = 1033) -> DataFrame:
     """(subtype, subtype_text) for one locale; at most one row per subtype.
 
@@ -71,11 +108,11 @@ def subtype_dimension(t, locale: int = 1033) -> DataFrame:
     dim = (t.subtypes.filter(F.col("locale_id") == locale)
            .select(F.col("event_subtype_id").alias("subtype"),
                    F.col("loc_text").alias("subtype_text")))
-    key = ("subtypes", locale)
-    if key not in t.memo:
+    def read():
         rows = bounded_rows(dim)
-        t.memo[key] = None if rows is None else [tuple(r) for r in rows]
-    rows = t.memo[key]
+        return None if rows is None else [tuple(r) for r in rows]
+
+    rows = cached(t, "event_subtypes", ("locale", locale), read)
     if rows is None:
         return dim
     return t.spark.createDataFrame(rows, dim.schema)

@@ -42,9 +42,9 @@ def settings_frame(t) -> DataFrame:
 
 def read_settings(t) -> dict:
     """The settings row as a dict (a one-row action on a fixed-size table, once per catalog)."""
-    if "settings" not in t.memo:
-        t.memo["settings"] = settings_frame(t).first().asDict()
-    return dict(t.memo["settings"])
+    from fleetlens.operators.dimensions import cached
+
+    return dict(cached(t, "shepherd_configs", "settings", lambda: settings_frame(t).first().asDict()))
 
 
 def source_versions(t) -> DataFrame:
