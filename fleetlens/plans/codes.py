@@ -11,45 +11,19 @@ debug flags) and spell any other flag bits out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import bit_set
+from fleetlens.functions.labels import flag_bits_label, local_state_label, policy_status_label
 from fleetlens.operators.dimensions import lookup
-from fleetlens.operators.enrich import LOCALLY_APPROVED_STATES, PROGRAM_NAME_BIT
 from fleetlens.sources.catalog import Catalog
 
-MAX_FLAG_BIT = 63
-
 
 def decode_codes(df: DataFrame, labels: DataFrame, key: str, out: str = "label") -> DataFrame:
     """Adds ``out`` from a small label table ``labels`` (key, label); NULL when unknown."""
     return lookup(df, labels.select(key, F.col("label").alias(out)), key, "left")
 
 
-def local_state_label(state: Column) -> Column:
-    return (F.when(state.isNull() | (state == 0), F.lit("Deleted"))
-            .when(state.isin(*LOCALLY_APPROVED_STATES), F.concat(F.lit("Locally approved ("),
-                                                                  state.cast("string"), F.lit(")")))
-            .otherwise(F.concat(F.lit("Not locally approved ("), state.cast("string"), F.lit(")"))))
-
-
-def flag_bits_label(flags: Column) -> Column:
-    """Names of the set bits of a flag mask, e.g. 'bit 2|bit 12|program name'."""
-    names = F.array(*[F.when(bit_set(flags, 1 << b),
-                             F.lit("program name" if (1 << b) == PROGRAM_NAME_BIT else f"bit {b}"))
-                      for b in range(MAX_FLAG_BIT)])
-    return F.when(flags.isNull(), F.lit(None).cast("string")) \
-        .when(flags == 0, F.lit("none")) \
-        .otherwise(F.array_join(F.filter(names, lambda x: x.isNotNull()), "|"))
-
-
-def policy_status_label(synch_flags: Column, debug_flags: Column) -> Column:
-    sync = F.when(bit_set(synch_flags, 1), F.lit("Out of sync")).otherwise(F.lit("In sync"))
-    debug = F.when(F.coalesce(debug_flags, F.lit(0)) != 0, F.lit(", debug")).otherwise(F.lit(""))
-    return F.concat(sync, debug)
-
-
 def default_labels(t: Catalog) -> dict[str, DataFrame]:
     """Label tables for the codes present in the data."""
     files = t.files.select(F.coalesce(F.col("flags"), F.lit(0)).bitwiseOR(
