@@ -52,6 +52,23 @@ class KeyedTable:
             df = df.filter(F.col(BATCH_COL) != exclude_batch)
         return df.drop(BATCH_COL)
 
+    def _held(self, b: DataFrame, batch_id: int) -> DataFrame:
+        """Earliest stored copy time of the batch's keys.
+
+        Only the batch's keys are looked up: the stored table is first
+        filtered to the batch's key range (a literal range that reaches the
+        Parquet scan, so files of other ranges are skipped; event ids grow
+        with time, so batches cluster by range), then semi-joined to the keys.
+        """
+        bounds = b.agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
+        stored = self.stored(exclude_batch=batch_id)
+        if bounds.lo is None:
+            stored = stored.filter(F.lit(False))
+        else:
+            stored = stored.filter(F.col(self.key).between(F.lit(bounds.lo), F.lit(bounds.hi)))
+        return (stored.join(b.select(self.key), self.key, "left_semi")
+                .groupBy(self.key).agg(F.min(self.order).alias("_held")))
+
     def replaced(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """The stored copies that rows of ``fresh`` (not new) now replace."""
         keys = fresh.filter(~F.col("is_new")).select(self.key)
@@ -69,9 +86,7 @@ class KeyedTable:
         table from an earlier copy of a key it held.
         """
         b = earliest(batch.select(*self.schema.fieldNames()), self.key, self.order)
-        # Only keys of this batch are looked up, so the stored table is filtered, not aggregated whole.
-        held = (self.stored(exclude_batch=batch_id).join(b.select(self.key), self.key, "left_semi")
-                .groupBy(self.key).agg(F.min(self.order).alias("_held")))
+        held = self._held(b, batch_id)
         fresh = (b.join(held, self.key, "left")
                  .filter(F.col("_held").isNull() | (F.col(self.order) < F.col("_held")))
                  .withColumn("is_new", F.col("_held").isNull()).drop("_held"))
