@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import (LOCALLY_APPROVED_STATES, PROGRAM_NAME_BIT, flag_bits_label,
-                                       local_state_label)
+from fleetlens.functions.labels import PROGRAM_NAME_BIT, flag_bits_label, local_state_label
 from fleetlens.functions.text import bit_set, full_path, host_separator, strip_controls
 from fleetlens.operators.dimensions import checked_broadcast, lookup, subtype_dimension
 

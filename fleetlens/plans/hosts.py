@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import bit_set, idiv
-from fleetlens.operators.enrich import EXECUTED_BIT, LOCALLY_APPROVED_STATES
+from fleetlens.functions.labels import LOCALLY_APPROVED_STATES
+from fleetlens.operators.enrich import EXECUTED_BIT
 from fleetlens.plans import events as E
 from fleetlens.plans.clock import reporting_time, ts
 from fleetlens.sources.catalog import Catalog
