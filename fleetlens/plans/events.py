@@ -245,14 +245,15 @@ def _day_number(c: Column) -> Column:
     return F.unix_date(F.to_date(c))
 
 
-def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
-                           limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Errors, restarts, cache checks and execution blocks near an agent database error.
-
-    An event is kept when an error on the same host lies strictly within
-    ``radius_days`` of it. The interval test runs as a semi-join on
-    (host, day bucket): each error is expanded to the buckets its interval
-    touches, so a busy host is split by day instead of compared pairwise.
+def events_near_errors(t: Catalog, as_of: dt.datetime, columns: list[str], days: int = 7,
+                       radius_days: int = 1) -> DataFrame:
+    """Error, restart, cache-check and execution-block events strictly within
+    ``radius_days`` of an agent database error on the same host.
+
+    The interval test runs as a semi-join on (host, day bucket): each error is
+    expanded to the day buckets its interval touches, so a busy host is split
+    by day instead of compared pairwise, and an event near several errors is
+    kept once.
     """
     errors = (t.events.select("host_id", "time", "subtype")
               .filter(F.col("time") > days_before(as_of, days)))
@@ -262,9 +263,7 @@ def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius
     span = list(range(-radius_days, radius_days + 1))
     errors = errors.withColumn("e_day", F.explode(F.array(*[
         _day_number("e_time") + F.lit(d) for d in span]))).distinct()
-
-    ev = t.events.select("event_id", "time", "host_id", "subtype", "param1", "param2",
-                         "pathname_id", "filename_id")
+    ev = t.events.select(*columns)
     text = F.col("subtype_text")
     ev = enrich.events_with_subtypes(
         ev, t, text.isin(*ERROR_CONTEXT_SUBTYPES) | text.startswith(ERROR_CONTEXT_PREFIX))
@@ -272,7 +271,15 @@ def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius
     radius = F.expr(f"INTERVAL {int(radius_days)} DAYS")
     cond = ((ev["host_id"] == errors["e_host"]) & (ev["_day"] == errors["e_day"])
             & (ev["time"] > errors["e_time"] - radius) & (ev["time"] < errors["e_time"] + radius))
-    near = ev.join(errors, cond, "left_semi")
+    return ev.join(errors, cond, "left_semi").drop("_day")
+
+
+def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
+                           limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+    """Errors, restarts, cache checks and execution blocks near an agent database error,
+    first by computer, then time."""
+    near = events_near_errors(t, as_of, ["event_id", "time", "host_id", "subtype", "param1", "param2",
+                                         "pathname_id", "filename_id"], days, radius_days)
     near = enrich.with_paths(near, t, separator=F.lit("\\"), process=False)
     hosts = t.hosts.select("host_id", F.col("hostname").alias("computer"))
     out = near.join(hosts, "host_id", "left").select(
@@ -285,6 +292,30 @@ def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius
     return top_rows(out, order, limit, bucket=F.col("computer"))
 
 
+def database_error_details(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
+                           limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+    """The error-context report with the full shared event block (35 columns).
+
+    As in the detailed export, missing text values print as ''.
+    """
+    near = events_near_errors(t, as_of, [
+        "event_id", "time", "host_id", "username", "subtype", "antibody_id", "root_antibody_id",
+        "process_antibody_id", "filename_id", "pathname_id", "process_filename_id",
+        "process_pathname_id", "param1", "param2", "param3"], days, radius_days)
+    hosts = t.hosts.select("host_id", F.col("hostname").alias("computer"))
+    x = enrich.with_event_block(near, t).join(hosts, "host_id", "left")
+    cols = ["event_id", "time", "date", "computer", "subtype", "param1", "param2", *enrich.EVENT_BLOCK,
+            "command_line"]
+    x = x.select("event_id", "time", F.to_date("time").alias("date"), "computer",
+                 F.col("subtype_text").alias("subtype"), "param1", "param2", *enrich.EVENT_BLOCK,
+                 F.col("param3").alias("command_line"))
+    strings = {f.name for f in x.schema.fields if f.dataType.simpleString() == "string"}
+    x = x.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in cols])
+    order = [F.col("computer").asc(), F.col("time").asc(), F.col("event_id").asc()] + [
+        F.col(c).asc() for c in cols if c not in ("computer", "time", "event_id")]
+    return top_rows(x, order, limit, bucket=F.col("computer"))
+
+
 def database_error_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:
     """The error list and the events around the errors, as one two-part report."""
     return {"errors": agent_database_errors(t, as_of),
@@ -313,6 +344,11 @@ def custom_rule_approval_details_job(spark: SparkSession, source: str) -> DataFr
     return custom_rule_approval_details(t, as_of)
 
 
+def database_error_details_job(spark: SparkSession, source: str) -> DataFrame:
+    t, as_of = _cat(spark, source)
+    return database_error_details(t, as_of)
+
+
 def enforcement_events_job(spark: SparkSession, source: str) -> DataFrame:
     return enforcement_events(Catalog(spark, source))
 
