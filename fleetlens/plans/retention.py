@@ -175,8 +175,10 @@ def file_purge_daily(t: Catalog, as_of: dt.datetime) -> DataFrame:
         "antibody_id", day("date_zero_file_count").alias("date"))
     rules = (zero.join(a.filter(F.col("file_rule_created").isNotNull()).select("antibody_id"), "antibody_id")
              .groupBy("date").agg(F.count(F.lit(1)).alias("file_rules")))
-    groups = (zero.join(t.groups.select("antibody_id"), "antibody_id")
-              .groupBy("date").agg(F.count(F.lit(1)).alias("instance_groups")))
+    # Install groups are counted per file first: host-initialisation groups all carry file id 0.
+    per_file = t.groups.groupBy("antibody_id").agg(F.count(F.lit(1)).alias("_n"))
+    groups = (zero.join(per_file, "antibody_id")
+              .groupBy("date").agg(F.sum("_n").alias("instance_groups")))
     out = (created.join(aged, "date", "left").join(purge, "date", "left")
            .join(rules, "date", "left").join(groups, "date", "left"))
     z = F.lit(0).cast("long")
@@ -440,3 +442,28 @@ WHERE a.date_zero_file_count IS NOT NULL
   AND a.file_rule_created IS NULL
   AND NOT EXISTS (SELECT 1 FROM antibody_instance_groups g WHERE g.antibody_id = a.antibody_id)
 """
+
+FILE_PURGE_DAILY_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+c AS (SELECT {as_of} - to_days(coalesce(purge_antibodies_period_days, 0)) AS cutoff FROM cfg),
+created AS (SELECT strftime(creation_date, '%Y/%m/%d') AS date, count(*) AS files_created
+            FROM antibodies GROUP BY 1),
+aged AS (SELECT strftime(a.date_zero_file_count, '%Y/%m/%d') AS date, count(*) AS n
+         FROM antibodies a, c WHERE a.date_zero_file_count < c.cutoff GROUP BY 1),
+purge AS (SELECT strftime(a.date_zero_file_count, '%Y/%m/%d') AS date, count(*) AS n
+          FROM antibodies a, c
+          WHERE a.date_zero_file_count < c.cutoff AND a.file_rule_created IS NULL
+            AND NOT EXISTS (SELECT 1 FROM antibody_instance_groups g WHERE g.antibody_id = a.antibody_id)
+          GROUP BY 1),
+rules AS (SELECT strftime(date_zero_file_count, '%Y/%m/%d') AS date, count(*) AS n FROM antibodies
+          WHERE date_zero_file_count IS NOT NULL AND file_rule_created IS NOT NULL GROUP BY 1),
+grp AS (SELECT strftime(a.date_zero_file_count, '%Y/%m/%d') AS date, count(*) AS n
+        FROM antibodies a JOIN antibody_instance_groups g ON g.antibody_id = a.antibody_id
+        WHERE a.date_zero_file_count IS NOT NULL GROUP BY 1)
+SELECT created.date, created.files_created, coalesce(aged.n, 0) AS zero_prevalence_aged,
+       coalesce(purge.n, 0) AS purgeable, coalesce(rules.n, 0) AS file_rules, 0::BIGINT AS file_groups,
+       coalesce(grp.n, 0) AS instance_groups, 0::BIGINT AS instance_snapshots, 0::BIGINT AS totals
+FROM created LEFT JOIN aged ON aged.date = created.date LEFT JOIN purge ON purge.date = created.date
+LEFT JOIN rules ON rules.date = created.date LEFT JOIN grp ON grp.date = created.date
+ORDER BY created.date NULLS FIRST
+"""
