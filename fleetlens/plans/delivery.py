@@ -152,3 +152,12 @@ SELECT p.day, p.host_id, h.hostname AS computer, p.events,
        p.events / sum(p.events) OVER (PARTITION BY p.day)::DOUBLE AS share
 FROM p LEFT JOIN hostmain h ON h.host_id = p.host_id
 """
+
+RULE_APPROVAL_TOTALS_SQL = r"""
+WITH a AS (""" + RP.ACTIVE_CUSTOM_RULES_SQL + r"""),
+d AS (""" + E.RULE_APPROVALS_DAILY_SQL + r""")
+SELECT n.name AS rule_name, coalesce(sum(d.count), 0)::BIGINT AS approvals,
+       count(DISTINCT d.day) AS days_active
+FROM (SELECT DISTINCT name FROM a) n LEFT JOIN d ON d.rule = n.name
+GROUP BY n.name
+"""

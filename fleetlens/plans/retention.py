@@ -467,3 +467,55 @@ FROM created LEFT JOIN aged ON aged.date = created.date LEFT JOIN purge ON purge
 LEFT JOIN rules ON rules.date = created.date LEFT JOIN grp ON grp.date = created.date
 ORDER BY created.date NULLS FIRST
 """
+
+RETENTION_CUTOFFS_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+r AS (
+  SELECT 'file_instance' AS setting,
+         CASE WHEN purge_file_instance_period >= 0 THEN purge_file_instance_period
+              WHEN purge_event_log_period >= 0 THEN purge_event_log_period ELSE -1 END AS period_seconds,
+         coalesce(purge_file_instance_period >= 0 OR purge_event_log_period >= 0, false) AS configured
+  FROM cfg
+  UNION ALL SELECT 'file_instance_group', coalesce(purge_file_instance_group_period, -1),
+         coalesce(purge_file_instance_group_period >= 0, false) FROM cfg
+  UNION ALL SELECT 'event_log', purge_event_log_period, coalesce(purge_event_log_period >= 0, false) FROM cfg
+  UNION ALL SELECT 'antibodies', purge_antibodies_period_days * 86400,
+         coalesce(purge_antibodies_period_days >= 0, false) FROM cfg
+  UNION ALL SELECT 'tracking_deleted', tracking_delete_retention_hours * 3600,
+         coalesce(tracking_delete_retention_hours >= 0, false) FROM cfg
+  UNION ALL SELECT 'tracking_disabled', tracking_disabled_delete_retention_hours * 3600,
+         coalesce(tracking_disabled_delete_retention_hours >= 0, false) FROM cfg
+)
+SELECT setting, period_seconds, {as_of} - to_seconds(period_seconds) AS cutoff, configured FROM r
+"""
+
+DELETED_INSTANCE_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+p AS (SELECT CASE WHEN purge_file_instance_period >= 0 THEN purge_file_instance_period
+                  WHEN purge_event_log_period >= 0 THEN purge_event_log_period ELSE -1 END AS s FROM cfg)
+SELECT CASE WHEN i.date_created < {as_of} - to_seconds(p.s) THEN 'DELETE' ELSE 'KEEP' END AS action,
+       count(*) AS rows
+FROM antibody_instances i, p WHERE i.local_state IS NULL OR i.local_state = 0 GROUP BY 1
+"""
+
+EVENT_DEPENDENT_SCOPE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+k AS (
+  SELECT event_subtype_id FROM event_subtypes
+  WHERE locale_id = 1033
+    AND (starts_with(lower(loc_text), 'execution block') OR starts_with(lower(loc_text), 'execution prompt')
+         OR starts_with(lower(loc_text), 'write block') OR starts_with(lower(loc_text), 'write prompt')
+         OR starts_with(lower(loc_text), 'process termination') OR contains(lower(loc_text), '(banned '))
+    AND NOT contains(lower(loc_text), 'allow')
+),
+f AS (SELECT min(e.event_id) AS first_kept FROM agent_events e, cfg
+      WHERE e.date_created > {as_of} - to_seconds(cfg.purge_event_log_period)),
+rows AS (
+  SELECT 'event_rule_events' AS "table", event_id FROM agent_events WHERE rule_id IS NOT NULL
+  UNION ALL
+  SELECT 'alert_event_data', e.event_id FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+)
+SELECT rows."table", CASE WHEN rows.event_id < f.first_kept THEN 'DELETE' ELSE 'KEEP' END AS action,
+       count(*) AS rows
+FROM rows, f GROUP BY 1, 2
+"""
