@@ -61,9 +61,14 @@ def truncated_fraction(part: str, whole: str) -> F.Column:
 def _dictionary_counts(t: Catalog, name: str, dictionary: DataFrame, orphans: DataFrame,
                        text: str) -> DataFrame:
     size = F.lit(ID_BYTES) + F.coalesce(F.octet_length(text), F.lit(0))
-    whole = dictionary.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("used_bytes"))
-    orph = orphans.agg(F.count(F.lit(1)).alias("orphans"), F.sum(size).alias("orphan_bytes"))
-    return whole.crossJoin(orph).withColumn("dictionary", F.lit(name))
+    none = F.lit(None).cast("long")
+    whole = dictionary.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("used_bytes")) \
+        .select("rows", "used_bytes", none.alias("orphans"), none.alias("orphan_bytes"))
+    orph = orphans.agg(F.count(F.lit(1)).alias("orphans"), F.sum(size).alias("orphan_bytes")) \
+        .select(none.alias("rows"), none.alias("used_bytes"), "orphans", "orphan_bytes")
+    both = whole.unionByName(orph).withColumn("dictionary", F.lit(name))
+    return both.groupBy("dictionary").agg(*[F.max(c).alias(c) for c in
+                                            ("rows", "used_bytes", "orphans", "orphan_bytes")])
 
 
 def orphan_counts(t: Catalog) -> DataFrame:

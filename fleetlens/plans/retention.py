@@ -151,10 +151,12 @@ def file_purge_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
     a = t.files
     counts = a.agg(F.count(F.lit(1)).alias("all_files"),
                    F.count("date_zero_file_count").alias("zero_prevalence"))
-    purge = purgeable_files(t, as_of).agg(F.count(F.lit(1)).alias("purgeable"))
-    return counts.crossJoin(purge).select(F.inline(F.array(
+    counts = counts.select(F.inline(F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("files"))
-          for m in ("all_files", "zero_prevalence", "purgeable")])))
+          for m in ("all_files", "zero_prevalence")])))
+    purge = purgeable_files(t, as_of).agg(F.count(F.lit(1)).alias("files")).select(
+        F.lit("purgeable").alias("measure"), "files")
+    return counts.unionByName(purge)
 
 
 def file_purge_daily(t: Catalog, as_of: dt.datetime) -> DataFrame:

@@ -91,3 +91,23 @@ def test_conform_casts_and_fills(spark):
     out = conform(raw, HOST_GROUPS)
     assert out.columns == ["host_group_id", "name", "date_tracking_disabled"]
     assert out.first().host_group_id == 3 and out.first().date_tracking_disabled is None
+
+
+WRITERS = {"report_export", "csv_export", "fixed_width_export", "chunked_export", "event_log_ingest",
+           "event_log_merge", "enforcement_counts_stream", "new_unapproved_files_stream",
+           "rule_approvals_stream", "host_activity_upsert", "agent_error_watch_stream",
+           "unapproved_file_analysis"}
+
+
+def test_no_cartesian_products_or_python_in_any_report(spark, sf001):
+    from fleetlens.__main__ import _jobs
+    bad = {}
+    for name, job in sorted(_jobs().items()):
+        if name in WRITERS:
+            continue
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        found = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                             "ArrowEvalPython") if k in plan]
+        if found:
+            bad[name] = found
+    assert bad == {}
