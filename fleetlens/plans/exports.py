@@ -183,3 +183,32 @@ def report_export_job(spark: SparkSession, source: str) -> DataFrame:
     as_of = reporting_time(spark, t)
     out = report_export(t, as_of, _out(spark, "report_export"))
     return out.filter(F.col("report") != "retention_dry_run")
+
+
+# Reference SQL (DuckDB) for the export checks; {as_of} is the reporting time.
+
+CSV_EXPORT_SQL = r"""
+SELECT CAST(event_id AS VARCHAR) AS event_id, strftime(time, '%Y-%m-%d %H:%M:%S.%g') AS time,
+       CAST(host_id AS VARCHAR) AS host_id, nullif(computer, '') AS computer, nullif(param1, '') AS param1
+FROM (""" + E.AGENT_DATABASE_ERRORS_SQL + r""")
+"""
+
+FIXED_WIDTH_EXPORT_SQL = r"""
+WITH h AS (""" + RT.DAILY_HISTOGRAM_SQL + r"""),
+c AS (
+  SELECT coalesce(regexp_replace("table", '[\t\r\n]', ' ', 'g'), 'NULL') AS a,
+         coalesce(regexp_replace(day, '[\t\r\n]', ' ', 'g'), 'NULL') AS b,
+         CAST(rows AS VARCHAR) AS c,
+         row_number() OVER (ORDER BY "table", day NULLS FIRST) AS n
+  FROM h
+),
+w AS (SELECT CAST(greatest(5, max(length(a))) AS INTEGER) AS wa,
+             CAST(greatest(3, max(length(b))) AS INTEGER) AS wb,
+             CAST(greatest(4, max(length(c))) AS INTEGER) AS wc FROM c)
+SELECT 1::BIGINT AS line_no, rpad('table', wa, ' ') || ' ' || rpad('day', wb, ' ') || ' ' || rpad('rows', wc, ' ')
+  AS text FROM w
+UNION ALL
+SELECT 2, repeat('-', wa) || ' ' || repeat('-', wb) || ' ' || repeat('-', wc) FROM w
+UNION ALL
+SELECT n + 2, rpad(a, wa, ' ') || ' ' || rpad(b, wb, ' ') || ' ' || rpad(c, wc, ' ') FROM c, w
+"""
