@@ -119,7 +119,8 @@ def rule_approvals_stream(t: Catalog, source: str, state: str,
         table.merge(ev, batch_id)
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    return E.rule_approvals_daily(t.with_table("agent_events", table.view()), None)
+    daily = E.rule_approvals_daily(t.with_table("agent_events", table.view()), None)
+    return daily.select("event", "rule", "day", "count")
 
 
 def host_activity_upsert(t: Catalog, source: str, state: str,
@@ -200,3 +201,61 @@ def agent_error_watch_stream(t: Catalog, source: str, state: str,
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
     return counts.current(AGENT_ERROR_SCHEMA)
+
+
+# Reference SQL (DuckDB): what each stream holds once every event has arrived.
+
+EARLIEST_SQL = r"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY date_created) AS rn FROM ({rows}))
+  WHERE rn = 1
+"""
+
+ENFORCEMENT_COUNTS_STREAM_SQL = r"""
+WITH k AS (""" + E.ENFORCEMENT_SUBTYPES_SQL + r"""),
+ev AS (""" + EARLIEST_SQL.replace("{rows}", "SELECT e.* FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype") + r""")
+SELECT CAST(ev.time AS DATE) AS day, ev.host_id,
+       CASE WHEN contains(k.l, 'allow') THEN 'Allowed'
+            WHEN contains(k.l, 'prompt') AND contains(k.l, 'block') THEN 'Blocked (prompt)'
+            WHEN contains(k.l, 'prompt') THEN 'Prompted' ELSE 'Blocked' END AS outcome,
+       CASE WHEN starts_with(k.l, 'write') THEN 'Write'
+            WHEN starts_with(k.l, 'process termination') THEN 'Termination' ELSE 'Execution' END AS category,
+       count(*) AS events
+FROM ev JOIN k ON k.event_subtype_id = ev.subtype
+GROUP BY ALL
+"""
+
+NEW_UNAPPROVED_FILES_STREAM_SQL = r"""
+WITH c AS (""" + EARLIEST_SQL.replace("{rows}", U.CANDIDATES_SQL) + r""")
+SELECT event_id, time, host_id,
+       CASE WHEN starts_with(param1, 'DiscoveredBy') AND instr(param1, 'FileCreated') - 16 > 0
+            THEN substr(param1, 14, instr(param1, 'FileCreated') - 16) ELSE '' END AS discovered_by
+FROM c
+"""
+
+RULE_APPROVALS_STREAM_SQL = r"""
+WITH n AS (""" + E.RULE_NAMES_SQL + r"""),
+s AS (SELECT event_subtype_id, loc_text FROM event_subtypes WHERE locale_id = 1033
+      AND lower(rtrim(loc_text)) IN ('file approved (custom rule)', 'file approved (local approval)',
+                                     'file approved (system update)', 'file approved (updater)')),
+ev AS (""" + EARLIEST_SQL.replace("{rows}", "SELECT e.* FROM agent_events e JOIN s ON s.event_subtype_id = e.subtype") + r""")
+SELECT s.loc_text AS event, n.rule_name AS rule, strftime(ev.time, '%m/%d/%Y') AS day, count(*) AS count
+FROM ev JOIN s ON s.event_subtype_id = ev.subtype
+LEFT JOIN n ON n.rule_id = ev.rule_id AND ev.rule_type IS NULL
+GROUP BY ALL
+"""
+
+HOST_ACTIVITY_UPSERT_SQL = r"""
+SELECT host_id, max(time) AS last_event_time, max(date_created) AS last_received,
+       count(DISTINCT event_id) AS events
+FROM agent_events WHERE host_id IS NOT NULL GROUP BY host_id
+"""
+
+AGENT_ERROR_WATCH_STREAM_SQL = r"""
+WITH s AS (SELECT event_subtype_id, loc_text FROM event_subtypes WHERE locale_id = 1033
+           AND loc_text IN ('Agent Database Error', 'Agent restart')),
+ev AS (""" + EARLIEST_SQL.replace("{rows}", "SELECT e.* FROM agent_events e JOIN s ON s.event_subtype_id = e.subtype") + r""")
+SELECT ev.host_id, date_trunc('hour', ev.time) AS hour, s.loc_text AS subtype, count(*) AS events
+FROM ev JOIN s ON s.event_subtype_id = ev.subtype
+GROUP BY ALL
+"""
