@@ -133,3 +133,33 @@ def test_chunked_export_writes_one_output_per_window(spark, sf001):
     assert all(r.rows <= 150 for r in res)
     dirs = [d for d in os.listdir(out) if d.startswith("chunk=")]
     assert len(dirs) == sum(1 for r in res if r.rows > 0)
+
+
+def test_report_export_counts_match_reports(spark, sf001):
+    from fleetlens.plans import events as E
+    from fleetlens.plans import fleet as FL
+    from fleetlens.plans import hosts as H
+    from fleetlens.plans import orphans as O
+    from fleetlens.plans import retention as RT
+    t = Catalog(spark, sf001)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
+    status = {r.report: (r.status, r.row_count) for r in exports.report_export(t, AS_OF, out).collect()}
+    expected = {
+        "host_approval_metrics": H.host_approval_metrics(t, AS_OF).count(),
+        "rule_approvals_daily": E.rule_approvals_daily(t, AS_OF).count(),
+        "custom_rule_approval_events": E.custom_rule_approval_events(t, AS_OF).count(),
+        "block_summary": E.block_summary(t, AS_OF).count(),
+        "database_error_context": E.database_error_context(t, AS_OF).count(),
+        "unapproved_file_analysis": U.unapproved_files(t, AS_OF - dt.timedelta(days=7), AS_OF).count(),
+        "fleet_sync": FL.fleet_sync(t, AS_OF).count(),
+        "daily_throughput": FL.daily_throughput(t, AS_OF).count(),
+        "file_purge_scope": RT.file_purge_scope(t, AS_OF).count(),
+        "orphan_pathnames": O.orphan_pathnames(t).count(),
+        "orphan_filenames": O.orphan_filenames(t).count(),
+    }
+    for name, n in expected.items():
+        assert status[name] == ("ok", n), name
+    assert all(s == "ok" for s, _ in status.values())
+    assert os.path.isdir(out + "/retention_dry_run/file_purge_daily")
+    header = open(glob.glob(out + "/host_approval_metrics/part-*")[0], encoding="utf-8").readline()
+    assert header.startswith("Computer ID,Computer Name,Policy,#Files")
