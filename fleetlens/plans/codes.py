@@ -63,3 +63,31 @@ def decode_code_labels(t: Catalog) -> DataFrame:
 
 def decode_code_labels_job(spark: SparkSession, source: str) -> DataFrame:
     return decode_code_labels(Catalog(spark, source))
+
+
+# Reference SQL (DuckDB) for the code dictionary report.
+DECODE_CODE_LABELS_SQL = r"""
+WITH f AS (SELECT coalesce(flags, 0) | coalesce(gen_flags, 0) AS code, count(*) AS rows FROM antibodies GROUP BY 1),
+s AS (SELECT local_state AS code, count(*) AS rows FROM antibody_instances GROUP BY 1),
+h AS (SELECT synch_flags, debug_flags, host_group_id, count(*) AS rows FROM hostmain GROUP BY ALL)
+SELECT 'file_flags' AS kind, CAST(code AS VARCHAR) AS code,
+       CASE WHEN code = 0 THEN 'none'
+            ELSE array_to_string(list_filter(
+                   [CASE WHEN (code & (CAST(1 AS BIGINT) << b)) <> 0
+                         THEN CASE WHEN b = 19 THEN 'program name' ELSE 'bit ' || CAST(b AS VARCHAR) END END
+                    FOR b IN range(63)], lambda x: x IS NOT NULL), '|') END AS label, rows
+FROM f
+UNION ALL
+SELECT 'local_state', CAST(code AS VARCHAR),
+       CASE WHEN code IS NULL OR code = 0 THEN 'Deleted'
+            WHEN code IN (1, 4, 7, 8, 11, 12) THEN 'Locally approved (' || CAST(code AS VARCHAR) || ')'
+            ELSE 'Not locally approved (' || CAST(code AS VARCHAR) || ')' END, rows
+FROM s
+UNION ALL
+SELECT 'policy_status',
+       coalesce(CAST(synch_flags AS VARCHAR), 'NULL') || '/' || coalesce(CAST(debug_flags AS VARCHAR), 'NULL')
+         || '/' || coalesce(CAST(host_group_id AS VARCHAR), 'NULL'),
+       CASE WHEN (synch_flags & 1) <> 0 THEN 'Out of sync' ELSE 'In sync' END
+         || CASE WHEN coalesce(debug_flags, 0) <> 0 THEN ', debug' ELSE '' END, rows
+FROM h
+"""
