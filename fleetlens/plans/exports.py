@@ -212,3 +212,7 @@ SELECT 2, repeat('-', wa) || ' ' || repeat('-', wb) || ' ' || repeat('-', wc) FR
 UNION ALL
 SELECT n + 2, rpad(a, wa, ' ') || ' ' || rpad(b, wb, ' ') || ' ' || rpad(c, wc, ' ') FROM c, w
 """
+
+CHUNKED_EXPORT_SQL = r"""
+SELECT chunk_start, chunk_end, row_count AS rows FROM (""" + U.UNAPPROVED_TIME_CHUNKS_SQL + r""")
+"""
