@@ -161,3 +161,28 @@ SELECT dictionary, rows, orphans,
          AS orphan_fraction
 FROM c
 """
+
+ORPHAN_SPACE_SQL = r"""
+WITH d AS (
+  SELECT 'pathnames' AS dictionary, count(*) AS rows, sum(8 + coalesce(strlen(pathname), 0)) AS used_bytes
+  FROM pathnames
+  UNION ALL
+  SELECT 'filenames', count(*), sum(8 + coalesce(strlen(filename), 0)) FROM filenames
+),
+o AS (
+  SELECT 'pathnames' AS dictionary, count(*) AS orphans, sum(8 + coalesce(strlen(pathname), 0)) AS ob
+  FROM (""" + ORPHAN_PATHNAMES_SQL + r""")
+  UNION ALL
+  SELECT 'filenames', count(*), sum(8 + coalesce(strlen(filename), 0)) FROM (""" + ORPHAN_FILENAMES_SQL + r""")
+),
+x AS (
+  SELECT d.dictionary, d.rows, d.used_bytes, o.orphans, o.ob,
+         CASE WHEN d.rows > 0 THEN CAST((o.orphans * 1000000 // d.rows) / 1000000.0 AS DECIMAL(9, 6)) END AS f
+  FROM d JOIN o USING (dictionary)
+)
+SELECT dictionary, rows, CAST(round(used_bytes / 1024.0, 2) AS DECIMAL(20, 2)) AS used_kb, orphans,
+       f AS orphan_fraction, CAST(floor(used_bytes * f / 1024) AS BIGINT) AS orphan_kb,
+       CAST(used_bytes // 1024 - floor(used_bytes * f / 1024) AS BIGINT) AS remaining_kb,
+       CAST(round(coalesce(ob, 0) / 1024.0, 2) AS DECIMAL(20, 2)) AS orphan_kb_measured
+FROM x
+"""
