@@ -109,3 +109,55 @@ SELECT rule_id, translate(pattern, '*?', '%_') AS match_pattern, translate(procn
        translate(translate(pattern, '*?', '%_'), '%_', '*?') AS display_pattern
 FROM custom_rules
 """
+
+
+def _macro_case(which: int) -> str:
+    """SQL CASE mapping a lower-cased folder macro to its current (1) or legacy (2) form."""
+    from fleetlens.functions.patterns import FOLDER_MACROS
+    arms = " ".join(f"WHEN '{m.lower()}' THEN '{forms[which - 1]}'"
+                    for m, *forms in FOLDER_MACROS if forms[which - 1] is not None)
+    return f"CASE m {arms} END"
+
+
+RULE_PATH_MACROS_SQL = r"""
+WITH f AS (
+  SELECT rule_id, 'pattern' AS field, translate(pattern, '*?', '%_') AS x FROM custom_rules
+  UNION ALL
+  SELECT rule_id, 'procname', translate(procname, '*?', '%_') FROM custom_rules
+),
+a AS (SELECT rule_id, field, CASE WHEN ends_with(x, '\') THEN x || '%' ELSE x END AS a FROM f),
+b AS (SELECT *, starts_with(a, '\\') AS unc, CASE WHEN starts_with(a, '\') THEN '%' || a ELSE a END AS b FROM a),
+m AS (SELECT *, regexp_extract(lower(b), '^(<windows>|<system>|<systemx86>|<programfiles>|<programfilesx86>|'
+                                        || '<profile>|<internetcache>|<commonappdata>|<localappdata>|<appdata>)', 1)
+               AS m FROM b),
+c AS (
+  SELECT *,
+    CASE WHEN unc THEN a WHEN m = '' THEN replace(b, '\\', '\')
+         ELSE replace((""" + _macro_case(1) + r""") || substr(b, length(m) + 1), '\\', '\') END AS c0,
+    CASE WHEN unc OR m = '' THEN NULL
+         ELSE replace((""" + _macro_case(2) + r""") || substr(b, length(m) + 1), '\\', '\') END AS l0
+  FROM m
+)
+SELECT rule_id, field,
+       replace(CASE WHEN NOT contains(c0, '\') THEN '%' || c0 ELSE c0 END, '%%', '%') AS current,
+       coalesce(l0, replace(CASE WHEN NOT contains(c0, '\') THEN '%' || c0 ELSE c0 END, '%%', '%')) AS legacy
+FROM c
+"""
+
+CUSTOM_RULE_USERS_SQL = r"""
+WITH a AS (""" + ACTIVE_CUSTOM_RULES_SQL + r"""),
+l AS (
+  SELECT rule_id, child_rule_id, procname,
+         CASE WHEN user_names IS NULL THEN [NULL::VARCHAR]
+              ELSE list_filter(string_split(user_names, '|'), lambda u: u <> '') END AS users
+  FROM a
+),
+u AS (
+  SELECT rule_id, child_rule_id, procname, unnest(users) AS u, unnest(generate_series(1, len(users))) AS p
+  FROM l WHERE len(users) > 0
+)
+SELECT rule_id, child_rule_id, CAST(p AS INTEGER) AS position,
+       CASE WHEN procname = '=' AND p = 1 THEN 'NT AUTHORITY\SYSTEM' ELSE u END AS "user",
+       CASE WHEN procname = '=' THEN '%' ELSE procname END AS process
+FROM u
+"""
