@@ -34,12 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job outputs under the shared checkpoint folder.
 
-    The cluster names that folder in ``spark.checkpoint.dir``; only when the
-    session has none (a local run) is a fresh local folder set as the
-    session's checkpoint folder.
+    The cluster names that folder in ``spark.checkpoint.dir``. Only a local
+    session without one gets a fresh local folder as its checkpoint folder; a
+    cluster session without one is an error, since executors cannot share a
+    machine-local folder.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
