@@ -111,3 +111,18 @@ def test_no_cartesian_products_or_python_in_any_report(spark, sf001):
         if found:
             bad[name] = found
     assert bad == {}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_time_arithmetic_ignores_session_zone(spark, zone):
+    from fleetlens.operators.chunks import _micros, ntz_micros
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        values = ["2024-07-01 00:00:00.123456", "2024-03-10 02:30:00", "2023-11-05 01:30:00.5"]
+        df = spark.createDataFrame([(v,) for v in values], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t"))
+        got = [r[0] for r in df.select(ntz_micros(F.col("t"))).collect()]
+        assert got == [_micros(dt.datetime.fromisoformat(v)) for v in values]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
