@@ -17,8 +17,10 @@ SLICE_BYTES = 1 << 20
 _RNG = np.random.default_rng(20240131)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -46,12 +48,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache["up"], _cache["down"]
 
 
-def _slice_hashes(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _slice_hashes(data: list[bytes], between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, and the position after each text's last word."""
     sizes = np.fromiter((len(d) + 1 for d in data), dtype=np.int64, count=len(data))
     raw = np.frombuffer(b" ".join(data) + b" ", dtype=np.uint8)
     up, down = _power_tables(len(raw) + 1)
-    space = _SPACE[raw]
+    space = between[raw]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
@@ -60,22 +62,25 @@ def _slice_hashes(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(starts, np.cumsum(sizes))
 
 
-def words_of(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """Each text's word hashes in order; a null text has none."""
+def words_of(texts: Iterable[str | None], between: np.ndarray = SPACES) -> Iterator[np.ndarray]:
+    """Each text's word hashes in order; a null text has none.
+
+    ``between`` says of every byte whether it separates words; it must include the spaces.
+    """
     part: list[bytes] = []
     size = 0
     for text in texts:
         part.append(b"" if text is None else text.encode("utf-8", "surrogatepass"))
         size += len(part[-1])
         if size >= SLICE_BYTES:
-            yield from _split(part)
+            yield from _split(part, between)
             part, size = [], 0
     if part:
-        yield from _split(part)
+        yield from _split(part, between)
 
 
-def _split(part: list[bytes]) -> Iterator[np.ndarray]:
-    words, ends = _slice_hashes(part)
+def _split(part: list[bytes], between: np.ndarray) -> Iterator[np.ndarray]:
+    words, ends = _slice_hashes(part, between)
     start = 0
     for end in ends.tolist():
         yield words[start:end]
