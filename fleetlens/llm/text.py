@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
@@ -100,3 +103,22 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(span):
         out = out * np.uint64(_BASE) + words[k: n - span + 1 + k]
     return np.unique(mixed(out))
+
+
+def _counted(texts: pa.Array) -> pa.Array:
+    texts = texts.fill_null("").cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    if not len(texts) or edges[0] == edges[-1]:
+        return pa.array(np.zeros(len(texts), dtype=np.int64))
+    edges, raw = edges - edges[0], np.frombuffer(texts.buffers()[2], dtype=np.uint8)[edges[0]: edges[-1]]
+    space = SPACES[raw]
+    starts = ~space
+    starts[1:] &= space[:-1]
+    first = edges[:-1][edges[:-1] < edges[1:]]
+    starts[first] = ~space[first]
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(starts), edges)))
+
+
+def word_count(text: str) -> Column:
+    """The number of words in the column ``text``, read off its bytes; 0 for null."""
+    return F.arrow_udf(_counted, "bigint")(text)
