@@ -39,10 +39,10 @@ WINDOW w AS (PARTITION BY body ORDER BY points DESC, doc_id)
 """
 
 
-def _prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _prepared(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     body = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit("")), WHITESPACE, text)
-    return (docs.select(F.col(id_col).alias("id"), F.length(text).alias("points"), body.alias("body"))
+    return (docs.select(F.col(id_col).alias("id"), F.length(text).alias("points"), body.alias("body"), *more)
             .withColumn("key", F.xxhash64("body")))
 
 
@@ -115,6 +115,19 @@ def exact_duplicates(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "d
     return look_up(docs, build_index(docs, capacity, id_col, text_col), id_col, text_col)
 
 
+def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row for each text: the one that :func:`exact_duplicates` keeps.
+
+    Where several rows share that id and text, or no row of a text has an id, any one of them stays.
+    """
+    index = build_index(docs, CAPACITY, id_col, text_col).select(
+        F.col("key").alias("own_key"), F.col("text_sha256").alias("own_text"), "keep_id")
+    rows = _prepared(docs.withColumn("_row", F.struct("*")), id_col, text_col, "_row").select(
+        "_row", "id", "key", F.sha2("body", 256).alias("text_sha256"))
+    return (rows.join(index, (F.col("key") == F.col("own_key")) & (F.col("text_sha256") == F.col("own_text")))
+            .where(F.col("id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["key", "text_sha256"]).select("_row.*"))
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Names, for every document, the copy of its text that stays."""
     return exact_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
