@@ -159,6 +159,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose group of near-duplicates has a smaller id."""
+    dropped = near_duplicates(docs, width, percent, id_col, text_col).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups the documents whose sets of word pairs have a similarity of 0.8 or more."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=2)
