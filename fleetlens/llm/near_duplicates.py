@@ -10,8 +10,10 @@ reaches a threshold; a group is what links connect.
 3. In each bucket all nodes are first held against its smallest node only. The minima
    estimate the similarity; pairs that are not far below the threshold are confirmed on
    their full sets. This joins large groups at a cost that grows with their size, not its square.
-4. What is left are pairs in a shared bucket whose nodes are not yet connected. They are
-   estimated and confirmed in the same way, so no link between groups is lost.
+4. What is left are pairs in a shared bucket whose nodes are not yet connected. Shingles that
+   only one of these nodes has can't be shared, which bounds the similarity of every pair and rules
+   out most copies with many changes of their own. The rest are estimated and confirmed in
+   the same way, so no link between groups is lost.
 5. Components of the confirmed links by alternating large-star and small-star.
 """
 
@@ -76,6 +78,16 @@ def _sketches(width: int):
     return run
 
 
+def _listed(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(words, width).view(np.int64) for words in words_of(batch.column(1).to_pylist())]
+            if sets:
+                ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets))], names=["id", "shingle"])
+    return run
+
+
 def _share_equal(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal minima; only their low bytes are kept, which agree by chance once in 256."""
     if not len(a):
@@ -144,9 +156,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     mixed_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low < high").select("bucket"))
     open_members = stored(placed.join(mixed_buckets, "bucket"), "open")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    apart = (left.join(right, F.expr("l.bucket = r.bucket AND l.component < r.component"))
-             .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+    listed = (candidate_texts.join(open_members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+              .mapInArrow(_listed(width), "id bigint, shingle bigint"))
+    common = (listed.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("id").alias("id"))
+              .groupBy("id").agg(F.count_if(F.col("owners") == 1).alias("private")))
+    known = (sketches.select(F.col("id").alias("node"), "n_shingles").distinct()
+             .join(common.withColumnRenamed("id", "node"), "node", "left")
+             .withColumn("common", F.col("n_shingles") - F.coalesce("private", F.lit(0))).drop("private"))
+    sized = stored(open_members.join(known, "node").where(F.col("common") * 100 >= F.col("n_shingles") * percent), "sized")
+    left, right = sized.alias("l"), sized.alias("r")
+    possible = F.expr(f"l.bucket = r.bucket AND l.component < r.component AND "
+                      f"least(l.common, r.common) * {100 + percent} >= (l.n_shingles + r.n_shingles) * {percent}")
+    apart = left.join(right, possible).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
     more = confirmed(estimated(apart))
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").union(more))
