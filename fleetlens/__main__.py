@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         from fleetlens.plans.exports import report_export
 
         t = Catalog(spark, args.source)
-        status = report_export(t, reporting_time(spark, t), args.out)
+        status = report_export(t, reporting_time(spark), args.out)
         status.show(100, truncate=False)
         return 0 if status.filter("status = 'failed'").count() == 0 else 1
     jobs = _jobs()

@@ -2,9 +2,8 @@
 
 Reports are computed "as of" an explicit instant, never the wall clock, so a
 rerun gives the same answer. Jobs take it from the session setting
-``spark.fleetlens.asOf`` (``yyyy-MM-dd HH:mm:ss``); when that is unset they use the
-midnight that ends the day of the newest event, i.e. the end of the last day
-the server has data for.
+``spark.fleetlens.asOf`` (``yyyy-MM-dd HH:mm:ss``), or use the fixed default. Event times
+never set it, since one agent with a clock in the future would shift every report.
 """
 
 from __future__ import annotations
@@ -15,16 +14,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 AS_OF_KEY = "spark.fleetlens.asOf"
+DEFAULT_AS_OF = dt.datetime(2024, 1, 31)
 
 
-def reporting_time(spark: SparkSession, t) -> dt.datetime:
+def reporting_time(spark: SparkSession) -> dt.datetime:
     value = spark.conf.get(AS_OF_KEY, None)
-    if value:
-        return dt.datetime.fromisoformat(value)
-    newest = t.events.agg(F.max("time").alias("m")).first().m
-    if newest is None:
-        raise ValueError("no events to derive the reporting time from; set " + AS_OF_KEY)
-    return dt.datetime.combine(newest.date(), dt.time()) + dt.timedelta(days=1)
+    return dt.datetime.fromisoformat(value) if value else DEFAULT_AS_OF
 
 
 def ts(value: dt.datetime):
@@ -32,10 +27,9 @@ def ts(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-# The reporting time in reference SQL: the midnight after the newest event time.
-AS_OF_SQL = "(SELECT CAST(date_trunc('day', max(time)) + INTERVAL 1 DAY AS TIMESTAMP) FROM agent_events)"
+AS_OF_SQL = f"TIMESTAMP '{DEFAULT_AS_OF}'"
 
 
 def with_clock(sql: str) -> str:
-    """Reference SQL with its ``{as_of}`` placeholder bound to the reporting time."""
+    """Reference SQL with its ``{as_of}`` placeholder bound to the default reporting time."""
     return sql.replace("{as_of}", AS_OF_SQL)

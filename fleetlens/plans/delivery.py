@@ -122,7 +122,7 @@ def event_delay_quantiles_approx_job(spark: SparkSession, source: str) -> DataFr
 
 def rule_approval_totals_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    return rule_approval_totals(t, reporting_time(spark, t))
+    return rule_approval_totals(t, reporting_time(spark))
 
 
 # Reference SQL (DuckDB) stating what each report returns.

@@ -85,7 +85,7 @@ def custom_rule_approval_events(t: Catalog, as_of: dt.datetime, weeks: int = 2,
 
 
 def custom_rule_approval_details(t: Catalog, as_of: dt.datetime, weeks: int = 2,
-                                 limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+                                 limit: int | None = None) -> DataFrame:
     """The approval-event report with the full shared event block (36 columns)."""
     ev = t.events.select("event_id", "time", "host_id", "username", "subtype", "rule_id", "rule_type",
                          "antibody_id", "root_antibody_id", "process_antibody_id", "filename_id",
@@ -293,7 +293,7 @@ def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius
 
 
 def database_error_details(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
-                           limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+                           limit: int | None = None) -> DataFrame:
     """The error-context report with the full shared event block (35 columns).
 
     As in the detailed export, missing text values print as ''.
@@ -326,7 +326,7 @@ def database_error_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame
 
 def _cat(spark: SparkSession, source: str) -> tuple[Catalog, dt.datetime]:
     t = Catalog(spark, source)
-    return t, reporting_time(spark, t)
+    return t, reporting_time(spark)
 
 
 def rule_approvals_daily_job(spark: SparkSession, source: str) -> DataFrame:
@@ -334,11 +334,6 @@ def rule_approvals_daily_job(spark: SparkSession, source: str) -> DataFrame:
     return rule_approvals_daily(t, as_of)
 
 
-def custom_rule_approval_events_job(spark: SparkSession, source: str) -> DataFrame:
-    t, as_of = _cat(spark, source)
-    return custom_rule_approval_events(t, as_of)
-
-
 def custom_rule_approval_details_job(spark: SparkSession, source: str) -> DataFrame:
     t, as_of = _cat(spark, source)
     return custom_rule_approval_details(t, as_of)
@@ -372,11 +367,6 @@ def agent_database_errors_job(spark: SparkSession, source: str) -> DataFrame:
     return agent_database_errors(t, as_of)
 
 
-def database_error_context_job(spark: SparkSession, source: str) -> DataFrame:
-    t, as_of = _cat(spark, source)
-    return database_error_context(t, as_of)
-
-
 # Reference SQL (DuckDB) stating what each report returns; {as_of} is the reporting time.
 
 ENFORCEMENT_SUBTYPES_SQL = r"""

@@ -34,7 +34,7 @@ HEADERS = {
         "host_id": "Computer ID", "hostname": "Computer Name", "policy": "Policy",
         "files": "#Files", "global_approved": "#Global Approval", "global_trusted_directory": "#Global TD",
         "global_reputation": "#Global Rep", "global_other": "#Global Oth",
-        "local_initialization": "#Local Approval:Initialization", "local_rule": "#Local Approval:Rule",
+        "local_initialization": "#Local Approval: Initialization", "local_rule": "#Local Approval: Rule",
         "unapproved": "#Unapproved", "unapproved_events": "#Unapprove Events",
         "pct_whitelist": "%Whitelist", "pct_global": "%Global"},
     "rule_approvals_daily": {"event": "Event", "rule": "Rule", "count": "Count", "day": "Day"},
@@ -148,9 +148,36 @@ def _out(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written_reports(reports: dict[str, DataFrame], path: str, single_file: bool = False) -> None:
+    """Writes each report as CSV, with its display headers, to its own folder under ``path``."""
+    for name, df in reports.items():
+        export_csv(df, f"{path}/{name}", HEADERS.get(name), single_file=single_file)
+
+
+def host_approval_metrics_job(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the report as one CSV file and returns its rows."""
+    df = H.host_approval_metrics(Catalog(spark, source), reporting_time(spark))
+    written_reports({"host_approval_metrics": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
+    return df
+
+
+def custom_rule_approval_events_job(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the report as CSV and returns its rows."""
+    df = E.custom_rule_approval_events(Catalog(spark, source), reporting_time(spark))
+    written_reports({"custom_rule_approval_events": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"))
+    return df
+
+
+def database_error_context_job(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the error list and the events around the errors as CSV, and returns the latter."""
+    parts = E.database_error_report(Catalog(spark, source), reporting_time(spark))
+    written_reports(parts, work_dir(spark, f"export-{uuid.uuid4().hex}"))
+    return parts["context"]
+
+
 def csv_export_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    report = E.agent_database_errors(t, reporting_time(spark, t))
+    report = E.agent_database_errors(t, reporting_time(spark))
     return csv_export(report, _out(spark, "csv_export"))
 
 
@@ -164,14 +191,14 @@ def fixed_width_export_job(spark: SparkSession, source: str) -> DataFrame:
 
 def row_cap_guard_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    end = reporting_time(spark, t)
+    end = reporting_time(spark)
     cand = U.unapproved_candidates(t, end - U.DEFAULT_PERIOD, end)
     return chunks.row_cap_guard(cand, U.DEFAULT_CAP).select("event_id", "time", "host_id", "param1")
 
 
 def chunked_export_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    end = reporting_time(spark, t)
+    end = reporting_time(spark)
     start = end - U.DEFAULT_PERIOD
     cand = U.unapproved_candidates(t, start, end).select("event_id", "time", "host_id", "param1")
     windows = chunks.plan_windows(cand, "time", start, end, U.DEFAULT_CAP)
@@ -180,7 +207,7 @@ def chunked_export_job(spark: SparkSession, source: str) -> DataFrame:
 
 def report_export_job(spark: SparkSession, source: str) -> DataFrame:
     t = Catalog(spark, source)
-    as_of = reporting_time(spark, t)
+    as_of = reporting_time(spark)
     out = report_export(t, as_of, _out(spark, "report_export"))
     return out.filter(F.col("report") != "retention_dry_run")
 

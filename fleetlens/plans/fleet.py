@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.numbering import numbered
 from fleetlens.plans.clock import reporting_time, ts
 from fleetlens.sources.catalog import Catalog
 from fleetlens.sources.settings import read_settings
@@ -163,12 +164,10 @@ def as_rows(parts: dict[str, DataFrame]) -> DataFrame:
     Rows are numbered without a single-partition window, so a large part
     (e.g. a list of orphaned rows) stays distributed.
     """
-    from fleetlens.sinks.fixed_width import numbered
-
     out = None
     for name, df in parts.items():
-        one = (numbered(df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")), [])
-               .select(F.lit(name).alias("report"), F.col("line_no").alias("row_no"), "row"))
+        one = (numbered(df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")), [],
+                        "row_no", first=1).select(F.lit(name).alias("report"), "row_no", "row"))
         out = one if out is None else out.unionByName(one)
     return out
 
@@ -177,7 +176,7 @@ def as_rows(parts: dict[str, DataFrame]) -> DataFrame:
 
 def _cat(spark: SparkSession, source: str) -> tuple[Catalog, dt.datetime]:
     t = Catalog(spark, source)
-    return t, reporting_time(spark, t)
+    return t, reporting_time(spark)
 
 
 def fleet_sync_job(spark: SparkSession, source: str) -> DataFrame:

@@ -174,7 +174,7 @@ def file_prevalence_approx(t: Catalog) -> DataFrame:
 
 def _cat(spark: SparkSession, source: str) -> tuple[Catalog, dt.datetime]:
     t = Catalog(spark, source)
-    return t, reporting_time(spark, t)
+    return t, reporting_time(spark)
 
 
 def host_initialization_job(spark: SparkSession, source: str) -> DataFrame:
@@ -194,11 +194,6 @@ def host_agent_status_job(spark: SparkSession, source: str) -> DataFrame:
     return host_agent_status(Catalog(spark, source))
 
 
-def host_approval_metrics_job(spark: SparkSession, source: str) -> DataFrame:
-    t, as_of = _cat(spark, source)
-    return host_approval_metrics(t, as_of)
-
-
 def host_risk_overview_job(spark: SparkSession, source: str) -> DataFrame:
     t, as_of = _cat(spark, source)
     return host_risk_overview(t, as_of)

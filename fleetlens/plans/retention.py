@@ -284,7 +284,7 @@ def retention_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:
 
 def _cat(spark: SparkSession, source: str) -> tuple[Catalog, dt.datetime]:
     t = Catalog(spark, source)
-    return t, reporting_time(spark, t)
+    return t, reporting_time(spark)
 
 
 def server_settings_job(spark: SparkSession, source: str) -> DataFrame:

@@ -5,10 +5,7 @@ character. The output is the header line, a line of dashes, then one line per
 row in the given order, cells padded and joined by one space. NULL prints
 ``NULL``; tab, CR and LF inside values become spaces.
 
-Widths come from one aggregate (one row, one value per column). Line numbers
-are assigned without a single-partition window: rows are sorted, each
-partition's row count is collected (one number per partition), and each row
-gets its partition's offset plus its position inside the partition.
+Widths come from one aggregate (one row, one value per column).
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import controls_to_spaces
+from fleetlens.operators.numbering import numbered
 from fleetlens.sinks.csv import printed
 
 
@@ -26,27 +24,6 @@ def cell_text(df: DataFrame) -> DataFrame:
         .alias(f.name) for f in df.schema.fields])
 
 
-def numbered(df: DataFrame, order: list[Column], first: int = 1) -> DataFrame:
-    """Adds ``line_no`` (first, first+1, ...) in ``order`` without a global window."""
-    ordered = df.orderBy(*order) if order else df
-    tagged = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = sorted((r["_part"], r["count"]) for r in
-                    tagged.groupBy("_part").count().collect())
-    offsets, running = [], first
-    for part, n in counts:
-        offsets.append((part, running))
-        running += n
-    if not offsets:
-        return tagged.withColumn("line_no", F.lit(None).cast("long")).drop("_part", "_mono")
-    off = df.sparkSession.createDataFrame(offsets, "_part int, _off long")
-    # Position inside a partition: the monotonic id's low 33 bits count rows in order.
-    pos = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
-    return (tagged.join(F.broadcast(off), "_part")
-            .withColumn("line_no", F.col("_off") + pos)
-            .drop("_part", "_mono", "_off"))
-
-
 def fixed_width_lines(df: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """(line_no, text) of the table: header, dashes, then rows in ``order``.
 
@@ -63,7 +40,7 @@ def fixed_width_lines(df: DataFrame, order: list[Column] | None = None) -> DataF
                                F.lit("NULL")) for f in df.schema.fields}
     line = F.concat_ws(" ", *[F.rpad(cell[c], w, " ") for c, w in zip(cols, widths)])
     body = df.withColumn("_text", line)
-    lines = numbered(body, order or [], first=3).select("line_no", F.col("_text").alias("text"))
+    lines = numbered(body, order or [], "line_no", first=3).select("line_no", F.col("_text").alias("text"))
     head = df.sparkSession.createDataFrame([(1, header), (2, dashes)], "line_no long, text string")
     return head.unionByName(lines)
 

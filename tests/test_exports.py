@@ -105,7 +105,7 @@ def test_csv_round_trip_of_odd_values(spark):
     assert back["1"].t == "2024-01-02 03:04:05.678" and back["1"].x == "0x01AB"
     assert back["2"].s == "  padded\t" and back["2"].b == "0" and back["2"].t is None
     assert back["2"].d == "0.00000000000000000001" and back["2"].u == "Jürgen – ü"
-    assert back["3"].d == "1.23456785E7" or back["3"].d == "12345678.5"
+    assert back["3"].d == "12345678.5"
     assert back["3"].u == "a\nb"
 
 
