@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import PROGRAM_NAME_BIT, flag_bits_label, local_state_label
+from fleetlens.functions.labels import PROGRAM_NAME_BIT, file_flags_code, local_state_code
 from fleetlens.functions.text import bit_set, full_path, host_separator, strip_controls
 from fleetlens.operators.dimensions import checked_broadcast, lookup, subtype_dimension
 
@@ -109,7 +109,7 @@ def with_file(ev: DataFrame, t) -> DataFrame:
             .withColumn("publisher_trust", F.coalesce("publisher_trust_raw", F.lit("")))
             .withColumn("program_name", F.when(bit_set("file_gen_flags", PROGRAM_NAME_BIT),
                                                F.col("product")))
-            .drop("publisher_state_raw", "publisher_trust_raw"))
+            .drop("publisher_trust_raw"))
 
 
 def executed_label(local_flags: Column) -> Column:
@@ -190,16 +190,19 @@ EVENT_BLOCK = ["process_short", "process_full", "file_path", "file_name_short",
                "root_file_flags"]
 
 
-def with_event_block(ev: DataFrame, t, clean: bool = True, text_to_spaces: bool = False,
-                     labels: dict[str, DataFrame] | None = None) -> DataFrame:
+def with_code_label(df: DataFrame, t, kind: str, code: Column, out: str) -> DataFrame:
+    """Adds ``out``: the label of ``code`` among the server's codes of ``kind``, NULL if it has none."""
+    labels = t.table("code_labels").filter(F.col("kind") == kind).select(F.col("code").alias("_code"), F.col("label").alias(out))
+    return df.withColumn("_code", code).join(labels, "_code", "left").drop("_code")
+
+
+def with_event_block(ev: DataFrame, t, clean: bool = True, text_to_spaces: bool = False) -> DataFrame:
     """Adds the shared 28-column file/process/lineage block of the detailed event reports.
 
     Paths use a backslash; ``clean`` removes tab, CR and LF from them, and
     ``text_to_spaces`` turns those characters into spaces in publisher,
-    company and product. ``local_state`` and ``file_flags`` are shown as
-    labels: from the caller's label tables (``labels['local_state']`` keyed by
-    local_state, ``labels['file_flags']`` keyed by flags | gen_flags as
-    ``code``), else the default labels. The event must carry host_id
+    company and product. ``local_state`` and ``file_flags`` are shown by their
+    labels. The event must carry host_id
     (instances are looked up per host); repeated instances repeat the event.
     """
     x = with_instance(ev, t)
@@ -217,21 +220,9 @@ def with_event_block(ev: DataFrame, t, clean: bool = True, text_to_spaces: bool
     x = x.join(root_trusted, "_lineage_id", "left")
     tidy = strip_controls if clean else (lambda c: F.col(c) if isinstance(c, str) else c)
     text = (lambda c: F.translate(F.col(c), "\t\r\n", "   ")) if text_to_spaces else F.col
-    x = x.withColumn("_flag_code", F.coalesce("file_flags", F.lit(0)).bitwiseOR(
-        F.coalesce("file_gen_flags", F.lit(0))))
-    if labels and "local_state" in labels:
-        x = lookup(x, labels["local_state"].select("local_state", F.col("label").alias("_state_label")),
-                   "local_state", "left")
-    else:
-        x = x.withColumn("_state_label", local_state_label(F.col("local_state")))
-    if labels and "file_flags" in labels:
-        x = lookup(x, labels["file_flags"].select(F.col("code").alias("_flag_code"),
-                                                  F.col("label").alias("_flag_label")), "_flag_code", "left")
-    else:
-        x = x.withColumn("_flag_label", F.when(F.col("file_flags").isNotNull(),
-                                               flag_bits_label(F.col("_flag_code"))))
-    x = x.drop("local_state", "file_flags", "_flag_code").withColumnsRenamed(
-        {"_state_label": "local_state", "_flag_label": "file_flags"})
+    x = with_code_label(x, t, "local_state", local_state_code(), "_state_label")
+    x = with_code_label(x, t, "file_flags", file_flags_code("file_flags", "file_gen_flags"), "_flag_label")
+    x = x.drop("local_state", "file_flags").withColumnsRenamed({"_state_label": "local_state", "_flag_label": "file_flags"})
     return x.select(
         "*",
         F.col("process_name").alias("process_short"),

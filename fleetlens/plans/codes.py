@@ -1,12 +1,8 @@
 """Display labels for the server's numeric codes.
 
-The server renders three codes through its own label functions: file flags
-(``flags | gen_flags``), an instance's local state, and a host's policy status
-(sync flags, debug flags, policy). Their label tables belong to the product,
-so :func:`decode_codes` takes a label table from the caller and joins it;
-the defaults below name what is known about the codes (locally approved
-states, the deleted state, the executed and program-name bits, sync and
-debug flags) and spell any other flag bits out.
+The server shows three codes as text: file flags, an instance's local state, and
+a host's policy status (sync flags, debug flags, policy). The wording comes from
+the ``code_labels`` table; a code without a label there has none.
 """
 
 from __future__ import annotations
@@ -14,51 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.labels import flag_bits_label, local_state_label, policy_status_label
-from fleetlens.operators.dimensions import lookup
+from fleetlens.functions.labels import file_flags_code, local_state_code, policy_status_code
 from fleetlens.sources.catalog import Catalog
 
 
-def decode_codes(df: DataFrame, labels: DataFrame, key: str, out: str = "label") -> DataFrame:
-    """Adds ``out`` from a small label table ``labels`` (key, label); NULL when unknown."""
-    return lookup(df, labels.select(key, F.col("label").alias(out)), key, "left")
-
-
-def default_labels(t: Catalog) -> dict[str, DataFrame]:
-    """Label tables for the codes present in the data."""
-    files = t.files.select(F.coalesce(F.col("flags"), F.lit(0)).bitwiseOR(
-        F.coalesce(F.col("gen_flags"), F.lit(0))).alias("code")).distinct()
-    states = t.instances.select(F.col("local_state").alias("code")).distinct()
-    hosts = t.hosts.select("synch_flags", "debug_flags", "host_group_id").distinct()
-    return {
-        "file_flags": files.withColumn("label", flag_bits_label(F.col("code"))),
-        "local_state": states.withColumn("label", local_state_label(F.col("code"))),
-        "policy_status": hosts.withColumn(
-            "label", policy_status_label(F.col("synch_flags"), F.col("debug_flags"))),
-    }
-
-
 def decode_code_labels(t: Catalog) -> DataFrame:
     """Every code in use with its label and the number of rows carrying it."""
-    files = t.files.select(F.coalesce(F.col("flags"), F.lit(0)).bitwiseOR(
-        F.coalesce(F.col("gen_flags"), F.lit(0))).alias("code"))
-    states = t.instances.select(F.col("local_state").alias("code"))
-    hosts = t.hosts.select("synch_flags", "debug_flags", "host_group_id")
-    f = (files.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-         .select(F.lit("file_flags").alias("kind"), F.col("code").cast("string").alias("code"),
-                 flag_bits_label(F.col("code")).alias("label"), "rows"))
-    s = (states.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-         .select(F.lit("local_state").alias("kind"), F.col("code").cast("string").alias("code"),
-                 local_state_label(F.col("code")).alias("label"), "rows"))
-    h = (hosts.groupBy("synch_flags", "debug_flags", "host_group_id").agg(F.count(F.lit(1)).alias("rows"))
-         .select(F.lit("policy_status").alias("kind"),
-                 F.concat_ws("/", F.coalesce(F.col("synch_flags").cast("string"), F.lit("NULL")),
-                             F.coalesce(F.col("debug_flags").cast("string"), F.lit("NULL")),
-                             F.coalesce(F.col("host_group_id").cast("string"), F.lit("NULL")))
-                 .alias("code"),
-                 policy_status_label(F.col("synch_flags"), F.col("debug_flags")).alias("label"),
-                 "rows"))
-    return f.unionByName(s).unionByName(h)
+    counts = None
+    for kind, table, code in (("file_flags", t.files, file_flags_code()), ("local_state", t.instances, local_state_code()),
+                              ("policy_status", t.hosts, policy_status_code())):
+        one = table.groupBy(F.lit(kind).alias("kind"), code.alias("code")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts.join(t.table("code_labels"), ["kind", "code"], "left").select("kind", "code", "label", "rows")
 
 
 def decode_code_labels_job(spark: SparkSession, source: str) -> DataFrame:
@@ -67,27 +30,12 @@ def decode_code_labels_job(spark: SparkSession, source: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the code dictionary report.
 DECODE_CODE_LABELS_SQL = r"""
-WITH f AS (SELECT coalesce(flags, 0) | coalesce(gen_flags, 0) AS code, count(*) AS rows FROM antibodies GROUP BY 1),
-s AS (SELECT local_state AS code, count(*) AS rows FROM antibody_instances GROUP BY 1),
-h AS (SELECT synch_flags, debug_flags, host_group_id, count(*) AS rows FROM hostmain GROUP BY ALL)
-SELECT 'file_flags' AS kind, CAST(code AS VARCHAR) AS code,
-       CASE WHEN code = 0 THEN 'none'
-            ELSE array_to_string(list_filter(
-                   [CASE WHEN (code & (CAST(1 AS BIGINT) << b)) <> 0
-                         THEN CASE WHEN b = 19 THEN 'program name' ELSE 'bit ' || CAST(b AS VARCHAR) END END
-                    FOR b IN range(63)], lambda x: x IS NOT NULL), '|') END AS label, rows
-FROM f
-UNION ALL
-SELECT 'local_state', CAST(code AS VARCHAR),
-       CASE WHEN code IS NULL OR code = 0 THEN 'Deleted'
-            WHEN code IN (1, 4, 7, 8, 11, 12) THEN 'Locally approved (' || CAST(code AS VARCHAR) || ')'
-            ELSE 'Not locally approved (' || CAST(code AS VARCHAR) || ')' END, rows
-FROM s
-UNION ALL
-SELECT 'policy_status',
-       coalesce(CAST(synch_flags AS VARCHAR), 'NULL') || '/' || coalesce(CAST(debug_flags AS VARCHAR), 'NULL')
-         || '/' || coalesce(CAST(host_group_id AS VARCHAR), 'NULL'),
-       CASE WHEN (synch_flags & 1) <> 0 THEN 'Out of sync' ELSE 'In sync' END
-         || CASE WHEN coalesce(debug_flags, 0) <> 0 THEN ', debug' ELSE '' END, rows
-FROM h
+WITH c AS (
+  SELECT 'file_flags' AS kind, CAST(flags | gen_flags AS VARCHAR) AS code FROM antibodies
+  UNION ALL SELECT 'local_state', CAST(local_state AS VARCHAR) FROM antibody_instances
+  UNION ALL SELECT 'policy_status', CAST(synch_flags AS VARCHAR) || ':' || CAST(debug_flags AS VARCHAR) || ':'
+                                    || CAST(host_group_id AS VARCHAR) FROM hostmain
+)
+SELECT c.kind, c.code, l.label, count(*) AS rows
+FROM c LEFT JOIN code_labels l ON l.kind = c.kind AND l.code = c.code GROUP BY ALL
 """

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.labels import LOCALLY_APPROVED_STATES, file_flags_code
 from fleetlens.functions.text import fold, full_path, host_separator, is_logon_script_path, strip_controls
 from fleetlens.operators import enrich
 from fleetlens.operators.topk import top_rows
@@ -153,7 +154,7 @@ def enforcement_events(t: Catalog, include_allowed: bool = False) -> DataFrame:
 
 
 def block_cause(file_folder: Column, process_folder: Column, state_source: Column,
-                publisher_state_raw: Column, publisher_name: Column) -> Column:
+                publisher_state_raw: Column, publisher_name: Column, otherwise: Column | str = "Unapproved") -> Column:
     """Likely reason for an enforcement event, first match wins."""
     f = F.lower(file_folder)
     p = F.coalesce(F.lower(process_folder), F.lit(""))
@@ -167,13 +168,13 @@ def block_cause(file_folder: Column, process_folder: Column, state_source: Colum
                   F.concat(F.lit("Approved: "), state_source))
             .when(publisher_state_raw == "Approved",
                   F.concat(F.lit("Approved Publisher: "), publisher_name))
-            .otherwise("Unapproved"))
+            .otherwise(otherwise))
 
 
 def _with_cause(ev: DataFrame, t) -> DataFrame:
     files = t.files.select("antibody_id", F.col("state_source").alias("_state_source"),
                            F.col("publisher_state").alias("_publisher_state"),
-                           F.col("publisher_name").alias("_publisher_name"))
+                           F.col("publisher_name").alias("_publisher_name"), F.col("hash").alias("_hash"))
     ev = ev.join(files, "antibody_id", "left")
     return ev.withColumn("cause", block_cause(F.col("file_folder"), F.col("process_folder"),
                                               F.col("_state_source"), F.col("_publisher_state"),
@@ -213,13 +214,70 @@ def block_summary(t: Catalog, as_of: dt.datetime, weeks: int = 2,
         F.to_date("time").alias("day"), "computer", "policy", "username",
         F.col("subtype_text").alias("block_subtype"), "outcome", "category", "cause",
         F.col("process_full").alias("process_path"), F.col("file_full").alias("file_path"),
-        "antibody_id")
-    files = t.files.select("antibody_id", F.col("hash").alias("file_hash"),
-                           F.col("publisher_name").alias("publisher"))
-    ev = ev.join(files, "antibody_id", "left")
+        F.col("_hash").alias("file_hash"), F.col("_publisher_name").alias("publisher"))
     return ev.groupBy(*BLOCK_KEYS).agg(F.count(F.lit(1)).alias("event_count"))
 
 
+BLOCK_DETAIL_KEYS = ["day", "computer", "policy", "username", "block_subtype", "outcome", "category", "process_path",
+                     "cause", "file_folder", "file_name", "file_hash", "file_state", "file_trust", "file_flags",
+                     "publisher", "publisher_state", "publisher_trust"]
+
+
+def approved_installers(t: Catalog) -> DataFrame:
+    """(antibody_id, publisher_name) of installers whose publisher is approved."""
+    files = t.files.filter(F.col("publisher_state") == "Approved")
+    return (enrich.with_code_label(files, t, "file_flags", file_flags_code(), "_kind")
+            .filter(F.col("_kind").startswith("Installer")).select("antibody_id", "publisher_name"))
+
+
+def block_summary_details(t: Catalog, as_of: dt.datetime, weeks: int = 2, include_allowed: bool = False) -> DataFrame:
+    """Daily enforcement counts over ``[as_of - weeks, as_of)`` with the file's state, trust, flags and publisher.
+
+    A block of an unapproved file also names the publisher of its root file or else of the process, if that is an
+    approved publisher's installer.
+    """
+    ev = t.events.select("time", "host_id", "username", "subtype", "antibody_id", "root_antibody_id",
+                         "process_antibody_id", "pathname_id", "filename_id", "process_pathname_id", "process_filename_id")
+    ev = ev.filter((F.col("time") >= days_before(as_of, 7 * weeks)) & (F.col("time") < ts(as_of)))
+    ev = enrich.with_paths(enrich.with_host(classify_enforcement(ev, t, include_allowed), t), t)
+    ev = enrich.with_file(ev, t)
+    ev = enrich.with_code_label(ev, t, "file_flags", file_flags_code("file_flags", "file_gen_flags"), "flags_label")
+    for role in ("root", "process"):
+        named = F.struct(F.concat(F.lit("Approved Publisher: "), F.col("publisher_name")).alias("cause"))
+        ev = ev.join(approved_installers(t).select(F.col("antibody_id").alias(f"{role}_antibody_id"), named.alias(f"_{role}")),
+                     f"{role}_antibody_id", "left")
+    by_installer = (F.when(F.col("_root").isNotNull(), F.col("_root.cause"))
+                    .when(F.col("_process").isNotNull(), F.col("_process.cause")).otherwise("Unapproved"))
+    # Where the file has no publisher (id 0) the shown state is '', so the stored one decides on the cause.
+    ev = ev.withColumn("cause", block_cause(F.col("file_folder"), F.col("process_folder"), F.col("state_reason"),
+                                            F.col("publisher_state_raw"), F.col("publisher"), by_installer))
+    shown = {c: F.coalesce(c, F.lit("")) for c in ("file_folder", "file_name", "file_hash", "file_state", "publisher")}
+    ev = ev.withColumns({"day": F.to_date("time"), "block_subtype": F.col("subtype_text"),
+                         "process_path": F.col("process_full"), "file_flags": F.coalesce("flags_label", F.lit("")), **shown})
+    return ev.groupBy(*BLOCK_DETAIL_KEYS).agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def publisher_approval_gains(t: Catalog, as_of: dt.datetime, weeks: int = 2) -> DataFrame:
+    """Per publisher that is not decided on: open files, hosts that hold them unapproved, and their recent blocks."""
+    def undecided(c: str) -> Column:
+        return F.coalesce(~F.col(c).isin("Approved", "Banned"), F.lit(True))
+
+    files = t.files.filter((F.col("publisher_id") != 0) & undecided("publisher_state") & undecided("simple_state"))
+    owner = files.select("antibody_id", "publisher_id")
+    held = t.instances.filter((F.col("local_state") != 0) & ~F.col("local_state").isin(*LOCALLY_APPROVED_STATES))
+    hosts = (held.join(owner, "antibody_id").select("publisher_id", "host_id").distinct()
+             .groupBy("publisher_id").agg(F.count("host_id").alias("hosts")))
+    ev = t.events.select("event_id", "time", "subtype", "antibody_id").filter(
+        (F.col("time") >= days_before(as_of, 7 * weeks)) & (F.col("time") < ts(as_of)))
+    blocks = (classify_enforcement(ev, t).join(owner, "antibody_id").select("publisher_id", "event_id").distinct()
+              .groupBy("publisher_id").agg(F.count("event_id").alias("blocks")))
+    return (files.groupBy("publisher_id").agg(F.min("publisher_name").alias("publisher_name"), F.count(F.lit(1)).alias("files"))
+            .join(hosts, "publisher_id", "left").join(blocks, "publisher_id", "left")
+            .select("publisher_id", "publisher_name", "files", F.coalesce("hosts", F.lit(0)).alias("hosts"),
+                    F.coalesce("blocks", F.lit(0)).alias("blocks"))
+            .orderBy(F.col("blocks").desc(), "publisher_id"))
+
+
 def policy_enforcement_summary(t: Catalog, as_of: dt.datetime, weeks: int = 2) -> DataFrame:
     """Two-week enforcement counts per policy, outcome and category, with hosts affected."""
     ev = t.events.select("event_id", "time", "host_id", "subtype")
@@ -357,6 +415,10 @@ def block_summary_job(spark: SparkSession, source: str) -> DataFrame:
     return block_summary(t, as_of)
 
 
+def publisher_approval_gains_job(spark: SparkSession, source: str) -> DataFrame:
+    return publisher_approval_gains(Catalog(spark, source), reporting_time(spark))
+
+
 def policy_enforcement_summary_job(spark: SparkSession, source: str) -> DataFrame:
     t, as_of = _cat(spark, source)
     return policy_enforcement_summary(t, as_of)
@@ -544,3 +606,51 @@ WHERE EXISTS (SELECT 1 FROM err WHERE err.host_id = c.host_id
 ORDER BY computer, c.time, c.event_id
 LIMIT 300000
 """
+
+BLOCK_SUMMARY_DETAILS_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r"""),
+f AS (SELECT a.*, l.label FROM antibodies a
+      LEFT JOIN code_labels l ON l.kind = 'file_flags' AND l.code = CAST(a.flags | a.gen_flags AS VARCHAR)),
+x AS (
+  SELECT CAST(e.time AS DATE) AS day, h.hostname AS computer, g.name AS policy, e.username, k.loc_text AS block_subtype,
+    CASE WHEN contains(k.l, 'allow') THEN 'Allowed' WHEN contains(k.l, 'prompt') AND contains(k.l, 'block')
+         THEN 'Blocked (prompt)' WHEN contains(k.l, 'prompt') THEN 'Prompted' ELSE 'Blocked' END AS outcome,
+    CASE WHEN starts_with(k.l, 'write') THEN 'Write' WHEN starts_with(k.l, 'process termination') THEN 'Termination'
+         ELSE 'Execution' END AS category,
+    CASE WHEN pp.pathname IS NULL OR pn.filename IS NULL OR pn.filename = '' THEN ''
+         ELSE pp.pathname || CASE WHEN h.platform_id IS NULL OR h.platform_id = 1 THEN '\' ELSE '/' END || pn.filename
+         END AS process_path,
+    """ + BLOCK_CAUSE_SQL.replace("ELSE 'Unapproved' END", """
+      WHEN r.publisher_state = 'Approved' AND starts_with(r.label, 'Installer') THEN 'Approved Publisher: ' || r.publisher_name
+      WHEN p.publisher_state = 'Approved' AND starts_with(p.label, 'Installer') THEN 'Approved Publisher: ' || p.publisher_name
+      ELSE 'Unapproved' END""") + r""" AS cause,
+    coalesce(fp.pathname, '') AS file_folder, coalesce(fn.filename, '') AS file_name, coalesce(a.hash, '') AS file_hash,
+    coalesce(a.simple_state, '') AS file_state, coalesce(a.trust_value, -1) AS file_trust,
+    coalesce(a.label, '') AS file_flags, coalesce(a.publisher_name, '') AS publisher,
+    CASE WHEN a.publisher_id = 0 THEN '' ELSE coalesce(a.publisher_state, 'Unapproved') END AS publisher_state,
+    coalesce(a.trusted_publisher_state, '') AS publisher_trust
+  FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+  LEFT JOIN hostmain h ON h.host_id = e.host_id LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id
+  LEFT JOIN pathnames fp ON fp.pathname_id = e.pathname_id LEFT JOIN filenames fn ON fn.filename_id = e.filename_id
+  LEFT JOIN pathnames pp ON pp.pathname_id = e.process_pathname_id
+  LEFT JOIN filenames pn ON pn.filename_id = e.process_filename_id
+  LEFT JOIN f a ON a.antibody_id = e.antibody_id LEFT JOIN f r ON r.antibody_id = e.root_antibody_id
+  LEFT JOIN f p ON p.antibody_id = e.process_antibody_id
+  WHERE e.time >= {as_of} - INTERVAL 14 DAY AND e.time < {as_of}
+)
+SELECT *, count(*) AS event_count FROM x GROUP BY ALL
+"""
+
+PUBLISHER_APPROVAL_GAINS_SQL = r"""
+WITH k AS (""" + ENFORCEMENT_SUBTYPES_SQL + r"""),
+f AS (SELECT * FROM antibodies WHERE publisher_id IS NOT NULL AND publisher_id <> 0
+        AND coalesce(publisher_state, '') NOT IN ('Approved', 'Banned')
+        AND coalesce(simple_state, '') NOT IN ('Approved', 'Banned'))
+SELECT f.publisher_id, min(f.publisher_name) AS publisher_name, count(DISTINCT f.antibody_id) AS files,
+       count(DISTINCT i.host_id) AS hosts, any_value(coalesce(b.n, 0)) AS blocks
+FROM f LEFT JOIN antibody_instances i ON i.antibody_id = f.antibody_id AND i.local_state NOT IN (0, 1, 4, 7, 8, 11, 12)
+LEFT JOIN (SELECT f.publisher_id, count(DISTINCT e.event_id) AS n FROM agent_events e
+           JOIN k ON k.event_subtype_id = e.subtype JOIN f ON f.antibody_id = e.antibody_id
+           WHERE e.time >= {as_of} - INTERVAL 14 DAY AND e.time < {as_of} GROUP BY 1) b ON b.publisher_id = f.publisher_id
+GROUP BY f.publisher_id
+"""

@@ -37,6 +37,15 @@ HEADERS = {
         "local_initialization": "#Local Approval: Initialization", "local_rule": "#Local Approval: Rule",
         "unapproved": "#Unapproved", "unapproved_events": "#Unapprove Events",
         "pct_whitelist": "%Whitelist", "pct_global": "%Global"},
+    "host_approval_details": {
+        "host_id": "Computer ID", "hostname": "Computer Name", "connected": "Connected", "version": "Agent Version",
+        "last_polled": "Last Polled", "initialized": "Initialized", "platform": "Platform", "policy": "Policy",
+        "sync": "%Sync", "config_status": "ConfigStatus", "global_approved": "#Global Approval",
+        "global_trusted_directory": "#Global TD", "global_reputation": "#Global Rep", "global_other": "#Global Oth",
+        "local_initialization": "#Local Approval: Initialization",
+        "local_unvalidated": "#Local Approval: UnValidated", "local_policy": "#Local Approval: Policy",
+        "local_rule": "#Local Approval: Rule", "unapproved": "#Unapproved", "files": "#Files",
+        "unapproved_events": "#Unapprove Events", "pct_whitelist": "%Whitelist", "pct_global": "%Global"},
     "rule_approvals_daily": {"event": "Event", "rule": "Rule", "count": "Count", "day": "Day"},
     "custom_rule_approval_events": {
         "event_id": "EventId", "time": "TimeStamp", "computer": "ComputerName", "policy": "Policy",
@@ -161,6 +170,20 @@ def host_approval_metrics_job(spark: SparkSession, source: str) -> DataFrame:
     return df
 
 
+def host_approval_details_job(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the report as one CSV file and returns its rows."""
+    df = H.host_approval_details(Catalog(spark, source), reporting_time(spark))
+    written_reports({"host_approval_details": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
+    return df
+
+
+def block_summary_details_job(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the report as one CSV file and returns its rows."""
+    df = E.block_summary_details(Catalog(spark, source), reporting_time(spark))
+    written_reports({"block_summary_details": df.repartition(1)}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
+    return df
+
+
 def custom_rule_approval_events_job(spark: SparkSession, source: str) -> DataFrame:
     """Writes the report as CSV and returns its rows."""
     df = E.custom_rule_approval_events(Catalog(spark, source), reporting_time(spark))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.numbering import numbered
@@ -20,7 +20,6 @@ from fleetlens.sources.settings import read_settings
 FILE_PROCESSING_TASK = "processfileinstances"
 AGENT_DISABLED = 80
 MS_PER_HOUR = 3_600_000
-MINUTES_PER_DAY = 1440
 LATENCY_SCHEMA_PREFIX = "7.2."
 
 
@@ -108,44 +107,13 @@ def daily_throughput(t: Catalog, as_of: dt.datetime, days: int = 21) -> DataFram
     ).orderBy(F.col("day").desc())
 
 
-def performance_series(t: Catalog) -> DataFrame:
-    """Daily server performance derived from task runs and inventory growth.
-
-    Per day: files processed per minute, new instances minus processed files
-    per minute (backlog rate), 7-day trailing averages of both (projected),
-    the running backlog and instance row count, and the mean task duration as
-    the database latency figure.
-    """
-    tasks = t.tasks
-    by_day = (tasks.groupBy(F.to_date("execution_time").alias("day"))
-              .agg(F.sum(F.when(F.lower("task").startswith(FILE_PROCESSING_TASK),
-                                F.coalesce("output_size", F.lit(0)))).alias("_processed"),
-                   F.avg("duration_ms").alias("sql_latency_ms")))
-    created = (t.instances.groupBy(F.to_date("date_created").alias("day"))
-               .agg(F.count(F.lit(1)).alias("_created")))
-    x = by_day.join(created, "day", "full")
-    processed = F.coalesce("_processed", F.lit(0))
-    new = F.coalesce("_created", F.lit(0))
-    x = x.withColumn("file_rate", processed / MINUTES_PER_DAY) \
-         .withColumn("backlog_rate", (new - processed) / MINUTES_PER_DAY)
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    trailing = Window.orderBy("day").rowsBetween(-6, 0)
-    return x.select(
-        F.col("day").cast("timestamp_ntz").alias("date_created"),
-        "file_rate", F.avg("file_rate").over(trailing).alias("projected_file_rate"),
-        "backlog_rate", F.avg("backlog_rate").over(trailing).alias("projected_backlog_rate"),
-        F.sum(new - processed).over(running).alias("backlog"),
-        F.sum(new).over(running).alias("instance_rows"),
-        "sql_latency_ms")
-
-
 def performance_history(t: Catalog, n: int = 21) -> DataFrame:
-    """Latest ``n`` days of the performance series; latency only on schema 7.2."""
-    schema = read_settings(t).get("db_schema_version")
-    series = performance_series(t)
-    if not (schema or "").startswith(LATENCY_SCHEMA_PREFIX):
-        series = series.drop("sql_latency_ms")
-    return series.orderBy(F.col("date_created").desc()).limit(n)
+    """Latest ``n`` rows of the server's performance series; latency is NULL unless on schema 7.2."""
+    schema = read_settings(t).get("db_schema_version") or ""
+    latency = F.col("sql_latency_ms") if schema.startswith(LATENCY_SCHEMA_PREFIX) else F.lit(None).cast("double")
+    return (t.table("performance_series").orderBy(F.col("date_created").desc()).limit(n)
+            .select("date_created", "file_rate_m", "projected_file_rate_m", "backlog_rate_m",
+                    "projected_backlog_rate_m", "ab_backlog_m", "ab_rows_m", latency.alias("sql_latency_ms")))
 
 
 def fleet_status_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:
@@ -262,3 +230,10 @@ FROM fo LEFT JOIN ab ON ab.day = fo.day LEFT JOIN ai ON ai.day = fo.day LEFT JOI
 LEFT JOIN ev ON ev.day = fo.day LEFT JOIN st ON st.day = fo.day
 ORDER BY fo.day DESC
 """
+
+PERFORMANCE_HISTORY_SQL = r"""
+SELECT date_created, file_rate_m, projected_file_rate_m, backlog_rate_m, projected_backlog_rate_m, ab_backlog_m,
+       ab_rows_m, CASE WHEN (SELECT max(value) FROM shepherd_configs WHERE name = 'DBSchemaVersion') LIKE '7.2.%'
+                       THEN sql_latency_ms END AS sql_latency_ms
+FROM performance_series ORDER BY date_created DESC LIMIT 21
+"""

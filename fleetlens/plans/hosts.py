@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import bit_set, idiv
-from fleetlens.functions.labels import LOCALLY_APPROVED_STATES
-from fleetlens.operators.enrich import EXECUTED_BIT
+from fleetlens.functions.labels import LOCALLY_APPROVED_STATES, policy_status_code
+from fleetlens.operators.enrich import EXECUTED_BIT, with_code_label
 from fleetlens.plans import events as E
 from fleetlens.plans.clock import reporting_time, ts
 from fleetlens.sources.catalog import Catalog
@@ -41,11 +41,15 @@ INVENTORY_COUNTERS = ["files", "global_approved", "global_trusted_directory", "g
                       "local_initialization", "local_rule", "unapproved"]
 
 
-def host_inventory_counts(t: Catalog) -> DataFrame:
+def inventory(t: Catalog) -> DataFrame:
+    """All counters of file instances per host."""
     inst = t.instances.select("host_id", "antibody_id", "antibody_instance_group_id", "local_state")
     groups = t.groups.select("antibody_instance_group_id", F.col("type").alias("_g"))
     files = t.files.select("antibody_id", F.col("simple_state").alias("_s"),
-                           F.col("state_source").alias("_src"))
+                           F.col("state_source").alias("_src"),
+                           (F.coalesce(F.col("trusted_publisher_state") == "Approved", F.lit(False))
+                            | F.coalesce(F.col("threat") == 0, F.lit(False))
+                            | F.coalesce((F.col("pc_trust") > 0.5) & ~F.isnan("pc_trust"), F.lit(False))).alias("_covered"))
     x = inst.join(groups, "antibody_instance_group_id", "left").join(files, "antibody_id", "left")
     s, src, g = F.col("_s"), F.col("_src"), F.col("_g")
     local = F.col("local_state").isin(*LOCALLY_APPROVED_STATES)
@@ -57,10 +61,15 @@ def host_inventory_counts(t: Catalog) -> DataFrame:
         F.count_if(approved & (src == "Trusted Directory")).alias("global_trusted_directory"),
         F.count_if(approved & (src == "Reputation")).alias("global_reputation"),
         F.count_if(local_only & (g == HOST_INITIALISATION_GROUP)).alias("local_initialization"),
+        F.count_if(local_only & (g == HOST_INITIALISATION_GROUP) & F.col("_covered")).alias("local_policy"),
         F.count_if(local_only & (g.isNull() | (g != HOST_INITIALISATION_GROUP))).alias("local_rule"),
         F.count_if(F.col("local_state").isNull() | ~local).alias("unapproved"))
 
 
+def host_inventory_counts(t: Catalog) -> DataFrame:
+    return inventory(t).select("host_id", *INVENTORY_COUNTERS)
+
+
 def host_unapproved_events(t: Catalog, as_of: dt.datetime, weeks: int = 4) -> DataFrame:
     """Distinct recent unapproved-file events per host for files that ran
     without reputation or approved-publisher cover, on local paths."""
@@ -111,11 +120,19 @@ def host_agent_status(t: Catalog) -> DataFrame:
                                h.ab_cache_size).alias("sync"))
 
 
-def host_approval_metrics(t: Catalog, as_of: dt.datetime, weeks: int = 4) -> DataFrame:
-    """Per live host: inventory counters, recent unapproved events and approval fractions."""
+def host_agent_versions(t: Catalog) -> DataFrame:
+    """Live hosts per agent version and platform, how many are in sync, and their mean sync percentage."""
+    live = t.hosts.filter(F.col("deleted") == 0).select("host_id")
+    return (host_agent_status(t).join(live, "host_id", "left_semi").groupBy("version", "platform")
+            .agg(F.count(F.lit(1)).alias("hosts"), F.count_if(F.col("sync") == 100).alias("synced_hosts"),
+                 F.avg("sync").alias("avg_sync")))
+
+
+def host_coverage(t: Catalog, as_of: dt.datetime, weeks: int) -> DataFrame:
+    """Per live host: all inventory counters, recent unapproved events and approval fractions."""
     hosts = t.hosts.filter(F.col("deleted") == 0).select("host_id", "hostname", "host_group_id")
     policies = t.host_groups.select("host_group_id", F.col("name").alias("policy"))
-    inv = host_inventory_counts(t)
+    inv = inventory(t)
     ue = host_unapproved_events(t, as_of, weeks)
     x = (hosts.join(inv, "host_id", "inner").join(policies, "host_group_id", "left")
          .join(ue, "host_id", "left"))
@@ -125,12 +142,31 @@ def host_approval_metrics(t: Catalog, as_of: dt.datetime, weeks: int = 4) -> Dat
         "global_reputation",
         (F.col("global_approved") - F.col("global_trusted_directory")
          - F.col("global_reputation")).alias("global_other"),
-        "local_initialization", "local_rule", "unapproved",
+        "local_initialization", "local_policy", "local_rule", "unapproved",
         F.coalesce("unapproved_events", F.lit(0)).cast("long").alias("unapproved_events"),
         ((F.col("global_approved") + F.col("local_initialization") + F.col("local_rule"))
          / files).alias("pct_whitelist"),
         (F.col("global_approved") / files).alias("pct_global"),
-    ).orderBy(F.col("pct_global").asc(), F.col("host_id").asc())
+    )
+
+
+def host_approval_metrics(t: Catalog, as_of: dt.datetime, weeks: int = 4) -> DataFrame:
+    """Per live host: inventory counters, recent unapproved events and approval fractions."""
+    return host_coverage(t, as_of, weeks).drop("local_policy").orderBy("pct_global", "host_id")
+
+
+def host_approval_details(t: Catalog, as_of: dt.datetime, weeks: int = 4) -> DataFrame:
+    """The approval metrics with agent state, policy status and the files that a policy would cover."""
+    status = host_agent_status(t).withColumnRenamed("last_poll_date", "last_polled")
+    config = with_code_label(t.hosts, t, "policy_status", policy_status_code(), "config_status").select("host_id", "config_status")
+    return (host_coverage(t, as_of, weeks).join(status, "host_id", "left").join(config, "host_id", "left")
+            .join(host_initialization(t), "host_id", "left")
+            .select("host_id", "hostname", "connected", "version", "last_polled", "initialized", "platform", "policy",
+                    "sync", "config_status", "global_approved", "global_trusted_directory", "global_reputation",
+                    "global_other", "local_initialization",
+                    (F.col("local_initialization") - F.col("local_policy")).alias("local_unvalidated"), "local_policy",
+                    "local_rule", "unapproved", "files", "unapproved_events", "pct_whitelist", "pct_global")
+            .orderBy("pct_global", "host_id"))
 
 
 def host_risk_overview(t: Catalog, as_of: dt.datetime, weeks: int = 2) -> DataFrame:
@@ -194,6 +230,10 @@ def host_agent_status_job(spark: SparkSession, source: str) -> DataFrame:
     return host_agent_status(Catalog(spark, source))
 
 
+def host_agent_versions_job(spark: SparkSession, source: str) -> DataFrame:
+    return host_agent_versions(Catalog(spark, source))
+
+
 def host_risk_overview_job(spark: SparkSession, source: str) -> DataFrame:
     t, as_of = _cat(spark, source)
     return host_risk_overview(t, as_of)
@@ -310,3 +350,34 @@ s AS (""" + HOST_AGENT_STATUS_SQL + r""")
 SELECT m.host_id, m.pct_global, coalesce(b.blocks, 0) AS blocks, m.unapproved_events, s.sync
 FROM m LEFT JOIN b ON b.host_id = m.host_id LEFT JOIN s ON s.host_id = m.host_id
 """
+
+HOST_AGENT_VERSIONS_SQL = r"""
+SELECT s.version, s.platform, count(*) AS hosts, count(*) FILTER (WHERE s.sync = 100) AS synced_hosts,
+       avg(s.sync) AS avg_sync
+FROM (""" + HOST_AGENT_STATUS_SQL + r""") s JOIN hostmain h ON h.host_id = s.host_id AND h.deleted = 0
+GROUP BY s.version, s.platform
+"""
+
+HOST_APPROVAL_DETAILS_SQL = r"""
+WITH m AS (""" + HOST_APPROVAL_METRICS_SQL.replace("ORDER BY pct_global, h.host_id", "") + r"""),
+p AS (
+  SELECT i.host_id, count(*) AS n FROM antibody_instances i
+  JOIN antibody_instance_groups g ON g.antibody_instance_group_id = i.antibody_instance_group_id AND g.type = 0
+  JOIN antibodies a ON a.antibody_id = i.antibody_id AND a.simple_state <> 'Approved'
+  WHERE i.local_state IN (1, 4, 7, 8, 11, 12)
+    AND (a.trusted_publisher_state = 'Approved' OR a.threat = 0 OR (a.pc_trust > 0.5 AND NOT isnan(a.pc_trust)))
+  GROUP BY i.host_id
+)
+SELECT m.host_id, m.hostname, s.connected, s.version, s.last_poll_date AS last_polled, i.initialized, s.platform,
+       m.policy, s.sync, l.label AS config_status, m.global_approved, m.global_trusted_directory, m.global_reputation,
+       m.global_other, m.local_initialization, m.local_initialization - coalesce(p.n, 0) AS local_unvalidated,
+       coalesce(p.n, 0) AS local_policy, m.local_rule, m.unapproved, m.files, m.unapproved_events, m.pct_whitelist,
+       m.pct_global
+FROM m JOIN (""" + HOST_AGENT_STATUS_SQL + r""") s ON s.host_id = m.host_id
+JOIN hostmain h ON h.host_id = m.host_id
+LEFT JOIN code_labels l ON l.kind = 'policy_status'
+  AND l.code = CAST(h.synch_flags AS VARCHAR) || ':' || CAST(h.debug_flags AS VARCHAR) || ':'
+               || CAST(h.host_group_id AS VARCHAR)
+LEFT JOIN (""" + HOST_INITIALIZATION_SQL + r""") i ON i.host_id = m.host_id
+LEFT JOIN p ON p.host_id = m.host_id
+"""

@@ -26,7 +26,6 @@ NAME_REFERENCES = {
     "antibody_instance_groups": ["filename_id"],
     "agent_events": ["filename_id", "process_filename_id"],
 }
-ID_BYTES = 8
 
 
 def referenced_ids(t: Catalog, references: dict[str, list[str]], key: str) -> DataFrame:
@@ -58,47 +57,33 @@ def truncated_fraction(part: str, whole: str) -> F.Column:
     return (micro.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(9,6)")
 
 
-def _dictionary_counts(t: Catalog, name: str, dictionary: DataFrame, orphans: DataFrame,
-                       text: str) -> DataFrame:
-    size = F.lit(ID_BYTES) + F.coalesce(F.octet_length(text), F.lit(0))
+def _dictionary_counts(name: str, dictionary: DataFrame, orphans: DataFrame) -> DataFrame:
     none = F.lit(None).cast("long")
-    whole = dictionary.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("used_bytes")) \
-        .select("rows", "used_bytes", none.alias("orphans"), none.alias("orphan_bytes"))
-    orph = orphans.agg(F.count(F.lit(1)).alias("orphans"), F.sum(size).alias("orphan_bytes")) \
-        .select(none.alias("rows"), none.alias("used_bytes"), "orphans", "orphan_bytes")
-    both = whole.unionByName(orph).withColumn("dictionary", F.lit(name))
-    return both.groupBy("dictionary").agg(*[F.max(c).alias(c) for c in
-                                            ("rows", "used_bytes", "orphans", "orphan_bytes")])
+    whole = dictionary.agg(F.count(F.lit(1)).alias("rows")).select("rows", none.alias("orphans"))
+    unused = orphans.agg(F.count(F.lit(1)).alias("orphans")).select(none.alias("rows"), "orphans")
+    return whole.unionByName(unused).agg(F.max("rows").alias("rows"), F.max("orphans").alias("orphans")) \
+        .select(F.lit(name).alias("dictionary"), "rows", "orphans")
 
 
 def orphan_counts(t: Catalog) -> DataFrame:
-    parts = [
-        _dictionary_counts(t, "pathnames", t.pathnames, orphan_pathnames(t), "pathname"),
-        _dictionary_counts(t, "filenames", t.filenames, orphan_filenames(t), "filename"),
-    ]
-    x = parts[0].unionByName(parts[1])
-    return x.select("dictionary", "rows", "orphans",
-                    truncated_fraction("orphans", "rows").alias("orphan_fraction"))
+    both = _dictionary_counts("pathnames", t.pathnames, orphan_pathnames(t)).unionByName(
+        _dictionary_counts("filenames", t.filenames, orphan_filenames(t)))
+    return both.select("dictionary", "rows", "orphans", truncated_fraction("orphans", "rows").alias("orphan_fraction"))
 
 
 def orphan_space(t: Catalog) -> DataFrame:
-    """Per dictionary: rows, stored bytes (id plus UTF-8 text), orphan count and
-    fraction, and the space orphans hold: by fraction (used * fraction,
-    truncated) and as measured on the orphan rows themselves."""
-    parts = [
-        _dictionary_counts(t, "pathnames", t.pathnames, orphan_pathnames(t), "pathname"),
-        _dictionary_counts(t, "filenames", t.filenames, orphan_filenames(t), "filename"),
-    ]
-    x = parts[0].unionByName(parts[1])
-    x = x.withColumn("orphan_fraction", truncated_fraction("orphans", "rows"))
-    used_kb = (F.col("used_bytes").cast("decimal(20,0)") / F.lit(1024)).cast("decimal(20,2)")
-    by_fraction = F.floor(F.col("used_bytes") * F.col("orphan_fraction") / F.lit(1024)).cast("long")
-    return x.select(
-        "dictionary", "rows", used_kb.alias("used_kb"), "orphans", "orphan_fraction",
-        by_fraction.alias("orphan_kb"),
-        (F.floor(F.col("used_bytes") / F.lit(1024)).cast("long") - by_fraction).alias("remaining_kb"),
-        (F.coalesce(F.col("orphan_bytes"), F.lit(0)).cast("decimal(20,0)") / F.lit(1024))
-        .cast("decimal(20,2)").alias("orphan_kb_measured"))
+    """Per dictionary: rows, orphans, and the space used by it that falls to orphans.
+
+    The space is the latest that the server's performance series records; NULL without one.
+    """
+    latest = t.table("performance_series").orderBy(F.col("date_created").desc()).limit(1)
+    space = latest.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dictionary"), F.col(f"{name}_total_kb").alias("total_kb"),
+                 F.col(f"{name}_used_kb").alias("used_kb")) for name in ("pathnames", "filenames")])))
+    x = (orphan_counts(t).join(space, "dictionary", "left")
+         .withColumn("orphan_kb", (F.col("used_kb") * F.col("orphan_fraction")).cast("long")))
+    return x.select("dictionary", "rows", "total_kb", "used_kb", (F.col("total_kb") - F.col("used_kb")).alias("unused_kb"),
+                    "orphans", "orphan_fraction", "orphan_kb", (F.col("used_kb") - F.col("orphan_kb")).alias("non_orphan_kb"))
 
 
 def dictionary_orphan_report(t: Catalog) -> dict[str, DataFrame]:
@@ -163,26 +148,12 @@ FROM c
 """
 
 ORPHAN_SPACE_SQL = r"""
-WITH d AS (
-  SELECT 'pathnames' AS dictionary, count(*) AS rows, sum(8 + coalesce(strlen(pathname), 0)) AS used_bytes
-  FROM pathnames
-  UNION ALL
-  SELECT 'filenames', count(*), sum(8 + coalesce(strlen(filename), 0)) FROM filenames
-),
-o AS (
-  SELECT 'pathnames' AS dictionary, count(*) AS orphans, sum(8 + coalesce(strlen(pathname), 0)) AS ob
-  FROM (""" + ORPHAN_PATHNAMES_SQL + r""")
-  UNION ALL
-  SELECT 'filenames', count(*), sum(8 + coalesce(strlen(filename), 0)) FROM (""" + ORPHAN_FILENAMES_SQL + r""")
-),
-x AS (
-  SELECT d.dictionary, d.rows, d.used_bytes, o.orphans, o.ob,
-         CASE WHEN d.rows > 0 THEN CAST((o.orphans * 1000000 // d.rows) / 1000000.0 AS DECIMAL(9, 6)) END AS f
-  FROM d JOIN o USING (dictionary)
-)
-SELECT dictionary, rows, CAST(round(used_bytes / 1024.0, 2) AS DECIMAL(20, 2)) AS used_kb, orphans,
-       f AS orphan_fraction, CAST(floor(used_bytes * f / 1024) AS BIGINT) AS orphan_kb,
-       CAST(used_bytes // 1024 - floor(used_bytes * f / 1024) AS BIGINT) AS remaining_kb,
-       CAST(round(coalesce(ob, 0) / 1024.0, 2) AS DECIMAL(20, 2)) AS orphan_kb_measured
-FROM x
+WITH c AS (""" + ORPHAN_COUNTS_SQL + r"""),
+p AS (SELECT * FROM performance_series ORDER BY date_created DESC LIMIT 1),
+s AS (SELECT 'pathnames' AS dictionary, pathnames_total_kb AS total_kb, pathnames_used_kb AS used_kb FROM p
+      UNION ALL SELECT 'filenames', filenames_total_kb, filenames_used_kb FROM p),
+k AS (SELECT *, CAST(trunc(used_kb * orphan_fraction) AS BIGINT) AS orphan_kb FROM c LEFT JOIN s USING (dictionary))
+SELECT dictionary, rows, total_kb, used_kb, total_kb - used_kb AS unused_kb, orphans, orphan_fraction, orphan_kb,
+       used_kb - orphan_kb AS non_orphan_kb
+FROM k
 """

@@ -1,21 +1,23 @@
-"""Dry run of the server's daily retention job: what each prune step would delete.
+"""The server's daily retention job: what each prune step would delete, and the pruned tables.
 
-Nothing is deleted. Each step labels rows KEEP or DELETE against a cutoff
-derived from the server settings and counts them. Settings are read once as
-literals, so every cutoff is a constant that reaches the Parquet scan.
+Each step labels rows KEEP or DELETE against a cutoff derived from the server
+settings. The scopes count them; :func:`retention_prune` writes them apart and
+leaves its input as it is. Settings are read once as literals, so every cutoff
+is a constant that reaches the Parquet scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import bit_set
-from fleetlens.plans import events as E
 from fleetlens.plans.clock import reporting_time, ts
 from fleetlens.plans.fleet import as_rows
+from fleetlens.session import work_dir
 from fleetlens.sources.catalog import Catalog
 from fleetlens.sources.settings import read_settings, settings_frame, source_versions
 
@@ -78,21 +80,13 @@ def keep_delete(df: DataFrame, delete: Column) -> DataFrame:
     return df.groupBy(action.alias("action")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def deleted_instances(t: Catalog) -> DataFrame:
-    """Instance rows the agents report as deleted (local state 0 or NULL).
-
-    No deletion time is recorded with them, so their creation time is the age
-    the instance retention rule is applied to.
-    """
-    i = t.instances
-    return (i.filter(F.col("local_state").isNull() | (F.col("local_state") == 0))
-            .select(F.col("date_created").alias("date_deleted"), "pathname_id", "filename_id"))
+def is_old_deleted_instance(t: Catalog, as_of: dt.datetime) -> Column:
+    period = retention_rules(read_settings(t))[0][1]
+    return F.col("date_deleted") < ts(cutoff(as_of, period))
 
 
 def deleted_instance_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
-    period = retention_rules(read_settings(t))[0][1]
-    c = cutoff(as_of, period)
-    return keep_delete(deleted_instances(t), F.col("date_deleted") < ts(c))
+    return keep_delete(t.table("antibody_instances_deleted"), is_old_deleted_instance(t, as_of))
 
 
 def date_bounds_of(df: DataFrame, col: str, table: str) -> DataFrame:
@@ -119,13 +113,15 @@ def daily_histogram(t: Catalog) -> DataFrame:
             .orderBy(F.col("table").asc(), F.col("day").asc_nulls_first()))
 
 
-def instance_group_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
+def is_old_group(t: Catalog, as_of: dt.datetime) -> Column:
     period = read_settings(t)["purge_file_instance_group_period"]
     c = cutoff(as_of, -1 if period is None else period)
-    g = t.groups
-    delete = ((F.col("antibody_instance_group_id") != 0) & F.col("date_zero_file_count").isNotNull()
-              & ((F.col("type") <= 1) | (F.col("date_zero_file_count") < ts(c))))
-    return keep_delete(g, delete)
+    return ((F.col("antibody_instance_group_id") != 0) & F.col("date_zero_file_count").isNotNull()
+            & ((F.col("type") <= 1) | (F.col("date_zero_file_count") < ts(c))))
+
+
+def instance_group_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
+    return keep_delete(t.groups, is_old_group(t, as_of))
 
 
 def _file_cutoff(t: Catalog, as_of: dt.datetime) -> dt.datetime:
@@ -196,54 +192,55 @@ def file_purge_daily(t: Catalog, as_of: dt.datetime) -> DataFrame:
     ).orderBy(F.col("date").asc_nulls_first())
 
 
-def event_age_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
+def is_old_event(t: Catalog, as_of: dt.datetime) -> Column:
     period = read_settings(t)["purge_event_log_period"]
-    if period is None:
-        return keep_delete(t.events, F.lit(None).cast("boolean"))
-    return keep_delete(t.events, F.col("date_created") < ts(cutoff(as_of, period)))
+    return F.lit(False) if period is None else F.col("date_created") < ts(cutoff(as_of, period))
 
 
-def event_size_scope(t: Catalog) -> DataFrame:
+def event_age_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
+    return keep_delete(t.events, is_old_event(t, as_of))
+
+
+def is_surplus_event(t: Catalog, n: int, last_id: int | None) -> Column:
+    """Whether an event is beyond the size the log is cut back to, of ``n`` rows up to ``last_id``."""
     s = read_settings(t)
     threshold, pct = s["purge_event_threshold"], s["purge_event_target"]
-    ev = t.events.select("event_id")
-    stats = ev.agg(F.count(F.lit(1)).alias("n"), F.min("event_id").alias("lo"),
-                   F.max("event_id").alias("hi")).first()
-    n, lo, hi = stats.n, stats.lo, stats.hi
-    active = bool(threshold) and pct is not None and 0 < pct <= 100 and n > threshold
-    if active:
-        new_size = trunc_div(threshold * (100 - pct), 100)
-        delete = F.col("event_id") < F.lit(hi - new_size)
-    else:
-        delete = F.lit(False)
-    return keep_delete(ev, delete).select(
+    if not threshold or pct is None or not 0 < pct <= 100 or n <= threshold:
+        return F.lit(False)
+    return F.col("event_id") < F.lit(last_id - trunc_div(threshold * (100 - pct), 100))
+
+
+def event_log_size(t: Catalog) -> tuple[int, int | None, int | None]:
+    """Rows, smallest and largest id of the event log."""
+    return tuple(t.events.agg(F.count(F.lit(1)), F.min("event_id"), F.max("event_id")).first())
+
+
+def event_size_scope(t: Catalog) -> DataFrame:
+    n, lo, hi = event_log_size(t)
+    return keep_delete(t.events.select("event_id"), is_surplus_event(t, n, hi)).select(
         "action", "rows", F.lit(n).cast("long").alias("total_rows"),
         F.lit(lo).cast("long").alias("min_event_id"), F.lit(hi).cast("long").alias("max_event_id"))
 
 
-def event_dependent_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
-    """Rows tied to events, labelled by the event-log cutoff.
-
-    Rule-event rows are events attributed to a rule (non-NULL rule_id); alert
-    rows are enforcement events. A row is DELETE when its event_id is below
-    the smallest event_id received after the cutoff; with no such event,
-    everything is KEEP.
-    """
+def is_old_dependent(t: Catalog, as_of: dt.datetime) -> Column:
+    """Whether a row hangs on an event before the first one received after the event cutoff."""
     period = read_settings(t)["purge_event_log_period"]
-    ev = t.events.select("event_id", "date_created", "rule_id", "subtype")
-    first_kept = None
-    if period is not None:
-        first_kept = (ev.filter(F.col("date_created") > ts(cutoff(as_of, period)))
-                      .agg(F.min("event_id")).first()[0])
-    delete = F.lit(False) if first_kept is None else F.col("event_id") < F.lit(first_kept)
-    rule_rows = ev.filter(F.col("rule_id").isNotNull())
-    alert_rows = E.classify_enforcement(ev, t)
-    return (keep_delete(rule_rows, delete).select(F.lit("event_rule_events").alias("table"), "*")
-            .unionByName(keep_delete(alert_rows, delete)
-                         .select(F.lit("alert_event_data").alias("table"), "*")))
+    if period is None:
+        return F.lit(False)
+    first_kept = (t.events.filter(F.col("date_created") > ts(cutoff(as_of, period)))
+                  .agg(F.min("event_id")).first()[0])
+    return F.lit(False) if first_kept is None else F.col("event_id") < F.lit(first_kept)
 
 
-def stale_tracked_hosts(t: Catalog, as_of: dt.datetime) -> DataFrame:
+def event_dependent_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
+    """Keep/delete counts of the rows that hang on events, per table."""
+    action = F.when(is_old_dependent(t, as_of), F.lit("DELETE")).otherwise(F.lit("KEEP"))
+    return (t.table("event_dependents").groupBy("table_name", action.alias("action"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def stale_hosts(t: Catalog, as_of: dt.datetime) -> DataFrame:
+    """Hosts whose tracking ended longer ago than retention allows."""
     s = read_settings(t)
     hd, hx = s["tracking_delete_retention_hours"], s["tracking_disabled_delete_retention_hours"]
     h = t.hosts.join(t.host_groups.select("host_group_id", "date_tracking_disabled"),
@@ -257,11 +254,54 @@ def stale_tracked_hosts(t: Catalog, as_of: dt.datetime) -> DataFrame:
                        & (F.col("delete_date").isNull() | (F.col("delete_date") < c)))
         cond = cond | (bit_set("upgrade_state", UNINSTALLED_BIT)
                        & (F.col("uninstall_date").isNull() | (F.col("uninstall_date") < c)))
-    stale = h.filter(cond).select("host_id")
-    holding = stale.join(t.instances.select("host_id"), "host_id", "left_semi")
+    return h.filter(cond).select("host_id")
+
+
+def stale_tracked_hosts(t: Catalog, as_of: dt.datetime) -> DataFrame:
+    holding = stale_hosts(t, as_of).join(t.instances.select("host_id"), "host_id", "left_semi")
     return holding.agg(F.count(F.lit(1)).alias("hosts"))
 
 
+def retention_prune(t: Catalog, as_of: dt.datetime, out: str) -> DataFrame:
+    """Applies all retention rules and returns the rows removed from and kept of each table.
+
+    Each table is read and written once: its new version to ``out/<table>/action=KEEP``, what is removed to
+    ``out/<table>/action=DELETE``, both with all columns. The input stays as it is, and every rule looks at it as it
+    was before the run. A run into the same ``out`` replaces what a stopped one has left. Raises if a table's
+    two outputs don't add up to the input.
+    """
+    n, _, last_id = event_log_size(t)
+    rules = {
+        "agent_events": is_old_event(t, as_of) | is_surplus_event(t, n, last_id),
+        "event_dependents": is_old_dependent(t, as_of),
+        "antibody_instances_deleted": is_old_deleted_instance(t, as_of),
+        "antibody_instance_groups": is_old_group(t, as_of),
+        "antibodies": ("antibody_id", purgeable_files(t, as_of)),
+        "antibody_instances": ("host_id", stale_hosts(t, as_of)),
+    }
+    counts = []
+    for name, rule in rules.items():
+        rows = t.table(name)
+        if isinstance(rule, tuple):
+            key, listed = rule
+            rows = rows.join(listed.select(key).distinct().select(key, F.lit(True).alias("_listed")), key, "left").select(rows["*"], "_listed")
+            rule = F.col("_listed")
+        action = F.when(rule, F.lit("DELETE")).otherwise(F.lit("KEEP"))
+        (rows.withColumn("action", action).drop("_listed")
+         .write.mode("overwrite").partitionBy("action").parquet(f"{out}/{name}"))
+        before = t.table(name).count()
+        written = {}
+        if before:
+            written = {r["action"]: r["count"] for r in
+                       t.spark.read.parquet(f"{out}/{name}").groupBy("action").count().collect()}
+        removed, kept = written.get("DELETE", 0), written.get("KEEP", 0)
+        if removed + kept != before:
+            raise RuntimeError(f"{name}: {removed} removed and {kept} kept rows of {before}")
+        counts.append((name, before, removed, kept))
+    return t.spark.createDataFrame(
+        counts, "table_name string, rows_before bigint, rows_removed bigint, rows_kept bigint")
+
+
 def retention_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:
     return {
         "server_settings": settings_frame(t),
@@ -339,6 +379,10 @@ def stale_tracked_hosts_job(spark: SparkSession, source: str) -> DataFrame:
     return stale_tracked_hosts(*_cat(spark, source))
 
 
+def retention_prune_job(spark: SparkSession, source: str) -> DataFrame:
+    return retention_prune(*_cat(spark, source), work_dir(spark, f"retention-prune-{uuid.uuid4().hex}"))
+
+
 def retention_dry_run_job(spark: SparkSession, source: str) -> DataFrame:
     return as_rows(retention_report(*_cat(spark, source)))
 
@@ -495,29 +539,53 @@ DELETED_INSTANCE_SCOPE_SQL = r"""
 WITH cfg AS (""" + SETTINGS_SQL + r"""),
 p AS (SELECT CASE WHEN purge_file_instance_period >= 0 THEN purge_file_instance_period
                   WHEN purge_event_log_period >= 0 THEN purge_event_log_period ELSE -1 END AS s FROM cfg)
-SELECT CASE WHEN i.date_created < {as_of} - to_seconds(p.s) THEN 'DELETE' ELSE 'KEEP' END AS action,
+SELECT CASE WHEN i.date_deleted < {as_of} - to_seconds(p.s) THEN 'DELETE' ELSE 'KEEP' END AS action,
        count(*) AS rows
-FROM antibody_instances i, p WHERE i.local_state IS NULL OR i.local_state = 0 GROUP BY 1
+FROM antibody_instances_deleted i, p GROUP BY 1
 """
 
 EVENT_DEPENDENT_SCOPE_SQL = r"""
 WITH cfg AS (""" + SETTINGS_SQL + r"""),
-k AS (
-  SELECT event_subtype_id FROM event_subtypes
-  WHERE locale_id = 1033
-    AND (starts_with(lower(loc_text), 'execution block') OR starts_with(lower(loc_text), 'execution prompt')
-         OR starts_with(lower(loc_text), 'write block') OR starts_with(lower(loc_text), 'write prompt')
-         OR starts_with(lower(loc_text), 'process termination') OR contains(lower(loc_text), '(banned '))
-    AND NOT contains(lower(loc_text), 'allow')
-),
 f AS (SELECT min(e.event_id) AS first_kept FROM agent_events e, cfg
-      WHERE e.date_created > {as_of} - to_seconds(cfg.purge_event_log_period)),
-rows AS (
-  SELECT 'event_rule_events' AS "table", event_id FROM agent_events WHERE rule_id IS NOT NULL
-  UNION ALL
-  SELECT 'alert_event_data', e.event_id FROM agent_events e JOIN k ON k.event_subtype_id = e.subtype
+      WHERE e.date_created > {as_of} - to_seconds(cfg.purge_event_log_period))
+SELECT d.table_name, CASE WHEN d.event_id < f.first_kept THEN 'DELETE' ELSE 'KEEP' END AS action, count(*) AS rows
+FROM event_dependents d, f GROUP BY 1, 2
+"""
+
+RETENTION_PRUNE_SQL = r"""
+WITH cfg AS (""" + SETTINGS_SQL + r"""),
+events AS (
+  SELECT count(*) FILTER (WHERE coalesce(date_created < {as_of} - to_seconds(cfg.purge_event_log_period), false)
+    OR (coalesce(cfg.purge_event_threshold, 0) <> 0 AND cfg.purge_event_target > 0 AND cfg.purge_event_target <= 100
+        AND (SELECT count(*) FROM agent_events) > cfg.purge_event_threshold
+        AND event_id < (SELECT max(event_id) FROM agent_events)
+                       - trunc(cfg.purge_event_threshold * (100 - cfg.purge_event_target) / 100))) AS n
+  FROM agent_events, cfg
+),
+stale AS (
+  SELECT h.host_id FROM hostmain h LEFT JOIN host_groups g ON g.host_group_id = h.host_group_id, cfg
+  WHERE (cfg.tracking_disabled_delete_retention_hours >= 0
+         AND g.date_tracking_disabled < {as_of} - to_hours(cfg.tracking_disabled_delete_retention_hours))
+     OR (cfg.tracking_delete_retention_hours >= 0 AND h.deleted = 1
+         AND (h.delete_date IS NULL OR h.delete_date < {as_of} - to_hours(cfg.tracking_delete_retention_hours)))
+     OR (cfg.tracking_delete_retention_hours >= 0 AND (h.upgrade_state & 8) <> 0
+         AND (h.uninstall_date IS NULL
+              OR h.uninstall_date < {as_of} - to_hours(cfg.tracking_delete_retention_hours)))
+),
+r AS (
+  SELECT 'agent_events' AS table_name, (SELECT count(*) FROM agent_events) AS rows_before, n AS rows_removed FROM events
+  UNION ALL SELECT 'event_dependents', (SELECT count(*) FROM event_dependents),
+    (SELECT coalesce(sum(rows), 0) FROM (""" + EVENT_DEPENDENT_SCOPE_SQL + r""") WHERE action = 'DELETE')
+  UNION ALL SELECT 'antibody_instances_deleted', (SELECT count(*) FROM antibody_instances_deleted),
+    (SELECT coalesce(sum(rows), 0) FROM (""" + DELETED_INSTANCE_SCOPE_SQL + r""") WHERE action = 'DELETE')
+  UNION ALL SELECT 'antibody_instance_groups', (SELECT count(*) FROM antibody_instance_groups),
+    (SELECT coalesce(sum(rows), 0) FROM (""" + INSTANCE_GROUP_SCOPE_SQL + r""") WHERE action = 'DELETE')
+  UNION ALL SELECT 'antibodies', (SELECT count(*) FROM antibodies),
+    (SELECT files FROM (""" + FILE_PURGE_SCOPE_SQL + r""") WHERE measure = 'purgeable')
+  UNION ALL SELECT 'antibody_instances', (SELECT count(*) FROM antibody_instances),
+    (SELECT count(*) FROM antibody_instances WHERE host_id IN (SELECT host_id FROM stale))
 )
-SELECT rows."table", CASE WHEN rows.event_id < f.first_kept THEN 'DELETE' ELSE 'KEEP' END AS action,
-       count(*) AS rows
-FROM rows, f GROUP BY 1, 2
+SELECT table_name, rows_before, CAST(rows_removed AS BIGINT) AS rows_removed,
+       CAST(rows_before - rows_removed AS BIGINT) AS rows_kept
+FROM r
 """

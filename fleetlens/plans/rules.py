@@ -93,9 +93,9 @@ WHERE m.enabled = 1 AND m.hidden = 0 AND m.deleted = 0 AND m.rule_type = 17 AND
 CUSTOM_RULE_RANK_SQL = r"""
 SELECT DISTINCT m.rule_id, c.rule_id AS child_rule_id,
   -(CAST(coalesce(m.priority_bucket, c.priority_bucket) AS BIGINT) * 100000000
-    + CASE WHEN m.master_rule_id IN (0, -1) THEN coalesce(c.group_priority, 0)
+    + CASE WHEN c.master_rule_id IN (0, -1) THEN coalesce(c.group_priority, 0)
            ELSE coalesce(m.group_priority, 0) END * 100000
-    + CASE WHEN m.master_rule_id IN (0, -1) THEN 0 ELSE coalesce(m.priority, 0) END
+    + CASE WHEN c.master_rule_id IN (0, -1) THEN 0 ELSE coalesce(m.priority, 0) END
     + coalesce(c.priority, 0)) AS rank
 FROM custom_rules m JOIN custom_rules c ON c.master_rule_id = m.rule_id
 WHERE m.enabled = 1 AND m.hidden = 0 AND m.deleted = 0 AND m.rule_type = 17 AND m.platform_id = 1

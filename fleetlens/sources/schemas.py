@@ -91,6 +91,20 @@ TASK_EXECUTIONS = _schema(
     ("duration_ms", L),
 )
 
+ANTIBODY_INSTANCES_DELETED = _schema(
+    ("host_id", L), ("antibody_id", L), ("pathname_id", L), ("filename_id", L), ("date_deleted", TS),
+)
+
+EVENT_DEPENDENTS = _schema(("event_id", L), ("table_name", S))
+
+PERFORMANCE_SERIES = _schema(
+    ("date_created", TS), ("file_rate_m", D), ("projected_file_rate_m", D), ("backlog_rate_m", D),
+    ("projected_backlog_rate_m", D), ("ab_backlog_m", D), ("ab_rows_m", D), ("sql_latency_ms", D),
+    ("pathnames_total_kb", L), ("pathnames_used_kb", L), ("filenames_total_kb", L), ("filenames_used_kb", L),
+)
+
+CODE_LABELS = _schema(("kind", S), ("code", S), ("label", S))
+
 SCHEMAS: dict[str, StructType] = {
     "agent_events": AGENT_EVENTS,
     "antibody_instances": ANTIBODY_INSTANCES,
@@ -104,6 +118,10 @@ SCHEMAS: dict[str, StructType] = {
     "event_subtypes": EVENT_SUBTYPES,
     "shepherd_configs": SHEPHERD_CONFIGS,
     "task_executions": TASK_EXECUTIONS,
+    "antibody_instances_deleted": ANTIBODY_INSTANCES_DELETED,
+    "event_dependents": EVENT_DEPENDENTS,
+    "performance_series": PERFORMANCE_SERIES,
+    "code_labels": CODE_LABELS,
 }
 
 EVENT_COLUMNS = [f.name for f in AGENT_EVENTS.fields]

@@ -12,7 +12,8 @@ from fleetlens.session import build_session
 
 TABLES = ["agent_events", "antibody_instances", "antibody_instance_groups", "antibodies",
           "pathnames", "filenames", "hostmain", "host_groups", "custom_rules", "event_subtypes",
-          "shepherd_configs", "task_executions"]
+          "shepherd_configs", "task_executions", "antibody_instances_deleted", "event_dependents",
+          "performance_series", "code_labels"]
 
 
 def data_dir(scale: str) -> str:

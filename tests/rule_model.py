@@ -96,7 +96,7 @@ def compile_rules(rules: list[dict]) -> list[dict]:
                 continue
             seen.add(key)
             bucket = m["priority_bucket"] if m["priority_bucket"] is not None else c["priority_bucket"]
-            top = m["master_rule_id"] in (0, -1)
+            top = c["master_rule_id"] in (0, -1)
             gp = (c["group_priority"] if top else m["group_priority"]) or 0
             mp = 0 if top else (m["priority"] or 0)
             rank = None if bucket is None else -(bucket * 100000000 + gp * 100000 + mp + (c["priority"] or 0))
