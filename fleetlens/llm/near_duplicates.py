@@ -10,10 +10,11 @@ reaches a threshold; a group is what links connect.
 3. In each bucket all nodes are first held against its smallest node only. The minima
    estimate the similarity; pairs that are not far below the threshold are confirmed on
    their full sets. This joins large groups at a cost that grows with their size, not its square.
-4. What is left are pairs in a shared bucket whose nodes are not yet connected. Shingles that
-   only one of these nodes has can't be shared, which bounds the similarity of every pair and rules
-   out most copies with many changes of their own. The rest are estimated and confirmed in
-   the same way, so no link between groups is lost.
+4. What is left are pairs in a shared bucket whose nodes are not yet connected. Nodes that
+   such buckets chain together are described by how their sets differ from one of them, the
+   pivot. Two nodes can only be linked without both being linked to the pivot if they differ
+   from it in the same places, in so many of them that they share one of their rarest
+   differences (see :func:`_pairs_apart`). Those pairs are confirmed; no link is lost.
 5. Components of the confirmed links by alternating large-star and small-star.
 """
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
@@ -78,16 +79,47 @@ def _sketches(width: int):
     return run
 
 
-def _listed(width: int):
+def _differences(width: int):
+    """From (node, component, pivot, text, pivot_text), a row for each shingle that only one of both texts has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(words, width).view(np.int64) for words in words_of(batch.column(1).to_pylist())]
-            if sets:
-                ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets))], names=["id", "shingle"])
+            texts = (words_of(batch.column(i).to_pylist()) for i in (3, 4))
+            for row, (own, pivot) in enumerate(zip(*texts)):
+                own, pivot = shingles(own, width), shingles(pivot, width)
+                apart = np.setxor1d(own, pivot, assume_unique=True).view(np.int64)
+                same = [*(batch.column(i)[row].as_py() for i in range(3)), len(own), len(pivot), len(apart)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(apart), x)) for x in same), pa.array(apart)],
+                                                 names=["node", "component", "pivot", "n", "n_pivot", "size", "shingle"])
     return run
 
 
+DIFFERENCE = "node bigint, component bigint, pivot bigint, n bigint, n_pivot bigint, size bigint, shingle bigint"
+
+
+def _pairs_apart(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked although not both are linked to their pivot.
+
+    With x and y the numbers of shingles of two nodes and c = (100 - percent) / (100 + percent), they are linked if
+    their sets differ in at most c * (x + y) shingles. Sets that differ from the pivot in dx and dy shingles, s of
+    them the same, differ from each other in dx + dy - 2 * s. So a link needs s >= (dx + dy - c * (x + y)) / 2, which is
+    above 0 unless both are linked to the pivot. Sorted from rare to common, the first difference that two linked
+    nodes share has at least s - 1 others behind it in both lists; ``left`` counts these and itself.
+    """
+    c = (100 - percent) / (100 + percent)
+    linked = F.col("size") * (100 + percent) <= (F.col("n") + F.col("n_pivot")) * (100 - percent)
+    least = F.when(linked, (F.col("size") + c * (F.col("n_pivot") - F.col("n"))) / 2).otherwise(
+        (F.col("size") - c * (F.col("n") + F.col("n_pivot"))) / (1 + c))
+    owners = differences.groupBy("pivot", "shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    order = Window.partitionBy("node").orderBy(F.col("owners").desc(), "shingle")
+    listed = (differences.join(owners, ["pivot", "shingle"]).withColumn("left", F.row_number().over(order))
+              .withColumn("linked", linked).where(F.col("left") >= least - 1e-6))
+    possible = F.expr(f"""l.pivot = r.pivot AND l.shingle = r.shingle AND l.component < r.component
+        AND NOT (l.linked AND r.linked)
+        AND (l.size + r.size - 2 * least(l.left, r.left)) * {100 + percent} <= (l.n + r.n) * {100 - percent}""")
+    return (listed.alias("l").join(listed.alias("r"), possible)
+            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+
+
 def _share_equal(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal minima; only their low bytes are kept, which agree by chance once in 256."""
     if not len(a):
@@ -151,26 +183,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     links = confirmed(nearest)
     groups = components(links)
 
-    placed = (shared.drop("hub").join(groups, "node", "left")
+    placed = (shared.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low < high").select("bucket"))
-    open_members = stored(placed.join(mixed_buckets, "bucket"), "open")
-    listed = (candidate_texts.join(open_members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-              .mapInArrow(_listed(width), "id bigint, shingle bigint"))
-    common = (listed.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("id").alias("id"))
-              .groupBy("id").agg(F.count_if(F.col("owners") == 1).alias("private")))
-    known = (sketches.select(F.col("id").alias("node"), "n_shingles").distinct()
-             .join(common.withColumnRenamed("id", "node"), "node", "left")
-             .withColumn("common", F.col("n_shingles") - F.coalesce("private", F.lit(0))).drop("private"))
-    sized = stored(open_members.join(known, "node").where(F.col("common") * 100 >= F.col("n_shingles") * percent), "sized")
-    left, right = sized.alias("l"), sized.alias("r")
-    possible = F.expr(f"l.bucket = r.bucket AND l.component < r.component AND "
-                      f"least(l.common, r.common) * {100 + percent} >= (l.n_shingles + r.n_shingles) * {percent}")
-    apart = left.join(right, possible).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    more = confirmed(estimated(apart))
-    if not more.isEmpty():
-        groups = components(groups.toDF("a", "b").union(more))
+    chained = placed.where("node <> hub").join(mixed_buckets, "bucket").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    pivots = components(chained).toDF("node", "pivot")
+    members = (pivots.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "pivot")
+               .join(candidate_texts.withColumnRenamed("id", "node"), "node")
+               .join(candidate_texts.toDF("pivot", "pivot_text"), "pivot")
+               .select("node", "component", "pivot", "text", "pivot_text"))
+    differences = stored(members.mapInArrow(_differences(width), DIFFERENCE), "differences")
+    to_pivot = (differences.where(F.col("size") * (100 + percent) <= (F.col("n") + F.col("n_pivot")) * (100 - percent))
+                .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
+    groups = components(groups.toDF("a", "b").union(to_pivot).union(confirmed(_pairs_apart(differences, percent))))
 
     named = classes.join(groups, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
