@@ -19,9 +19,9 @@ from fleetlens.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a classifier trained on the labelled ones does not find toxic."""
+    """Documents that a classifier does not find toxic; it learns from the labelled documents in ``folder``."""
     labels = learning_rows(spark.read.parquet(f"{folder}/labels.parquet"))
-    return without_toxic(docs, train(docs, labels))
+    return without_toxic(docs, train(spark.read.parquet(f"{folder}/documents.parquet"), labels))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import exact_duplicates, mixing, near_duplicates, packing, secret_scan, shards, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,6 +163,31 @@ def test_classifier_finds_held_out_documents():
     assert 0 <= model.score(np.array([], dtype=np.int32)) <= 1
 
 
+@pytest.mark.parametrize("labelled", [(), (0,), (1,), (0, 1)])
+def test_new_documents_are_judged_by_the_labelled_ones(spark, tmp_path, labelled):
+    # Made-up texts; one word marks the toxic ones.
+    def text(i, toxic):
+        return " ".join([*(f"w{(i * 7 + k * k) % 50}" for k in range(20)), "vile" if toxic else "nice"])
+
+    schema = "doc_id bigint, text string, lang string"
+    spark.createDataFrame([(i, text(i, i % 2), "en") for i in range(200)], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(200) if i % 2 in labelled], "doc_id bigint, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    new = spark.createDataFrame([(i, text(i, i >= 1020), "en") for i in range(1000, 1040)], schema)
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, new, str(tmp_path)).collect()}
+    assert kept == set(range(1000, 1020 if len(labelled) == 2 else 1040))
+
+
+def test_few_toxic_examples_leave_clean_documents_alone(spark):
+    # Made-up texts; one word marks the toxic ones, none of which is among every fourth row.
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join([*(f"w{k}" for k in rng.integers(0, 50, 30)), "vile" if i in range(0, 36, 4) else "nice"]), "en",
+             int(i in range(0, 36, 4))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    kept = toxicity.without_toxic(docs, toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic")))
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if not r[3]}
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     for result in (near_duplicates.near_duplicates(none), exact_duplicates.exact_duplicates(none), mixing.mixed_sources(none),
