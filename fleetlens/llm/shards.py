@@ -1,15 +1,16 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents are linked when they agree in a link column, such as a hash of the text. Linked documents
-start in random shards. In every round, each group names the shard that holds most of it; the others
-move there as far as that shard has room. Room is shared out by a hash of the group, so groups move
-whole. In the end the unlinked documents, and what a shard holds beyond its share, fill the
-remaining places, so all counts are even.
+start in random shards. In every round, each group names the shard that holds most of it and moves
+there as far as that shard has room; the groups it refuses move to shards with room left. Room is
+shared out by a hash of the group, so groups move whole. In the end the unlinked documents, and what
+a shard holds beyond its share, fill the remaining places, so all counts are even.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +29,27 @@ def _grouped(rows: DataFrame, link: str, most: int) -> DataFrame:
 
 
 def _moved(rows: DataFrame, link: str, shards: int, even: float, turn: int) -> DataFrame:
-    """One round: documents move to the shard that holds most of their group, within its quota."""
+    """One round: groups move to the shard that holds most of them, within its quota, or else to one with room."""
     votes = rows.where(F.col(link).isNotNull()).groupBy(link, "shard").count()
     wanted = votes.groupBy(F.col(link).alias("value")).agg(
         F.max_by("shard", F.struct("count", F.xxhash64(link, "shard"))).alias("wanted"))
     rows = rows.join(wanted, F.col(link) == F.col("value"), "left").drop("value")
-    target = F.coalesce("wanted", "shard")
-    # One row per shard: who stays, and who asks to come.
-    asked = (rows.groupBy(target.alias("to")).agg(F.count_if(target == F.col("shard")).alias("stay"),
-                                                  F.count_if(target != F.col("shard")).alias("come")))
-    share = {r["to"]: max(0.0, min(1.0, (even - r["stay"]) / max(r["come"], 1))) for r in asked.collect()}
-    quota = F.get(F.array(*[F.lit(share.get(i, 1.0)) for i in range(shards)]), F.col("wanted"))
-    drawn = F.pmod(F.xxhash64(link, F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    return rows.withColumn("shard", F.when(drawn < quota, F.col("wanted")).otherwise(F.col("shard"))).drop("wanted")
+    free = F.col("wanted").isNotNull()
+    rows = rows.withColumn("free", free).withColumn("wanted", F.coalesce("wanted", "shard"))
+    # One row per shard: the documents that stay anyway, and those whose groups ask for it.
+    asked = {r["wanted"]: (r["stay"], r["come"]) for r in rows.groupBy("wanted").agg(
+        F.count_if(~F.col("free")).alias("stay"), F.count_if("free").alias("come")).collect()}
+    both = [asked.get(i, (0, 0)) for i in range(shards)]
+    share = [max(0.0, min(1.0, (even - stay) / max(come, 1))) for stay, come in both]
+    room = list(accumulate(max(0.0, even - stay - come) for stay, come in both))
+
+    def drawn(seed: int) -> Column:
+        return F.pmod(F.xxhash64(link, F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+
+    # Refused groups are dealt out in proportion to the room that the others leave.
+    other = F.size(F.filter(F.array(*[F.lit(x) for x in room[:-1]]), lambda x: x <= drawn(-1 - turn) * room[-1]))
+    taken = ~F.col("free") | (drawn(turn) < F.get(F.array(*[F.lit(x) for x in share]), F.col("wanted"))) | F.lit(room[-1] == 0)
+    return rows.withColumn("shard", F.when(taken, F.col("wanted")).otherwise(other)).drop("wanted", "free")
 
 
 def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS, rounds: int = ROUNDS,

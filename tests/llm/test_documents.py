@@ -137,6 +137,12 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (small.groupby(small["doc_id"] // 5)["shard"].nunique() == 1).mean() > 0.95
 
 
+def test_refused_groups_move_on_whole(spark):
+    fours = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2668, -1).otherwise(F.floor(F.col("id") / 4)).alias("same"))
+    got = shards.balanced_shards(fours, ["same"]).select("doc.doc_id", "shard").where("doc_id >= 2668").toPandas()
+    assert (got.groupby(got["doc_id"] // 4)["shard"].nunique() > 1).mean() < 0.02
+
+
 def test_secrets_are_scanned_once(spark, docs, tmp_path):
     # Made-up credentials.
     texts = ["password = hunter22", "token:ab secret=token:abcdefgh", "AKIA" + "A1" * 10 + " " + "0f" * 12, None, "ſecret=abcdefgh"]
