@@ -1,15 +1,17 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents are linked when they agree in a link column, such as a hash of the text. Linked documents
-start in random shards. In every round, each group names the shard that holds most of it and moves
-there as far as that shard has room; the groups it refuses move to shards with room left. Room is
-shared out by a hash of the group, so groups move whole. In the end the unlinked documents, and what
-a shard holds beyond its share, fill the remaining places, so all counts are even.
+Documents are linked when they agree in a link column, such as a hash of the text. Large groups are
+placed first, whole wherever they fit. The other linked documents start in random shards. In every
+round, each group names the shard that holds most of it and moves there as far as that shard has
+room; the groups it refuses move to shards with room left. Room is shared out by a hash of the
+group, so groups move whole. In the end the unlinked documents, and what a shard holds beyond its
+share, fill the remaining places, so all counts are even.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,24 +20,60 @@ from pyspark.sql import functions as F
 from fleetlens.operators.numbering import numbered, stored
 
 SHARDS, ROUNDS = 40, 5
+#: Groups of more than one in so many of a shard's documents are large.
+LARGE = 64
 
 
-def _grouped(rows: DataFrame, link: str, most: int) -> DataFrame:
-    """Replaces ``link`` by a group of about ``most`` documents at most; null where nothing is linked."""
-    counts = rows.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("value")).count().where("count > 1")
-    piece = F.pmod(F.xxhash64("row"), F.ceil(F.col("count") / most))
-    return (rows.join(counts, F.col(link) == F.col("value"), "left")
-            .withColumn(link, F.when(F.col("count") > 1, F.xxhash64("value", piece))).drop("value", "count"))
+def planned(groups: Sequence[tuple[int, int]], room: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """Each group's shards with how many documents go to each; takes the places from ``room``.
+
+    ``groups`` are names and sizes. The largest goes first, to the fullest shard that can hold it. One that fits
+    nowhere fills the emptiest shard, and its rest waits its turn.
+    """
+    waiting, plan = [(-size, name) for name, size in groups], {name: [] for name, _ in groups}
+    heapify(waiting)
+    while waiting:
+        size, name = heappop(waiting)
+        fits = [(free, i) for i, free in enumerate(room) if free >= -size]
+        free, shard = min(fits) if fits else max((free, -i) for i, free in enumerate(room))
+        taken, shard = min(-size, free), abs(shard)
+        plan[name].append((shard, taken))
+        room[shard] -= taken
+        if taken < -size:
+            heappush(waiting, (size + taken, name))
+    return plan
+
+
+def _placed(rows: DataFrame, link: str, room: list[int]) -> DataFrame:
+    """Gives the documents of large groups their ``shard`` and clears ``link`` where it links nothing."""
+    counts = stored(rows.where(F.col(link).isNotNull() & F.col("shard").isNull()).groupBy(F.col(link).alias("value")).count()
+                    .where("count > 1"), "groups")
+    large = sorted(tuple(r) for r in counts.where(F.col("count") > sum(room) // (LARGE * len(room))).collect())
+    plan, starts = planned(large, room), [0, *accumulate(size for _, size in large)]
+    shards = rows.sparkSession.createDataFrame(
+        [(name, start, list(accumulate(n for _, n in plan[name])), [i for i, _ in plan[name]])
+         for (name, _), start in zip(large, starts)], "value bigint, start bigint, ends array<bigint>, shards array<int>")
+    free = F.col("shard").isNull()
+    known = rows.join(F.broadcast(shards.select("value")), free & (F.col(link) == F.col("value")), "left")
+    # The large groups one after another: a document's place in its group tells its shard.
+    lined = numbered(known.where("value IS NOT NULL"), [F.col("value"), F.col("row")], "line").join(F.broadcast(shards), "value")
+    place = F.col("line") - F.col("start")
+    lined = lined.withColumn("shard", F.get("shards", F.size(F.filter("ends", lambda end: end <= place))))
+    others = known.where("value IS NULL").drop("value").join(counts.select("value"), F.col(link) == F.col("value"), "left")
+    return lined.select(*rows.columns).union(others.withColumn(link, F.col("value")).select(*rows.columns))
 
 
 def _moved(rows: DataFrame, link: str, shards: int, even: float, turn: int) -> DataFrame:
-    """One round: groups move to the shard that holds most of them, within its quota, or else to one with room."""
+    """One round: groups move to the shard that holds most of them, within its quota, or else to one with room.
+
+    Those of large groups stay, but count for their other links.
+    """
     votes = rows.where(F.col(link).isNotNull()).groupBy(link, "shard").count()
     wanted = votes.groupBy(F.col(link).alias("value")).agg(
         F.max_by("shard", F.struct("count", F.xxhash64(link, "shard"))).alias("wanted"))
-    rows = rows.join(wanted, F.col(link) == F.col("value"), "left").drop("value")
-    free = F.col("wanted").isNotNull()
-    rows = rows.withColumn("free", free).withColumn("wanted", F.coalesce("wanted", "shard"))
+    free = ~F.col("placed") & F.col(link).isNotNull()
+    rows = (rows.where(free).join(wanted, F.col(link) == F.col("value")).drop("value").withColumn("free", F.lit(True))
+            .union(rows.where(~free).withColumn("wanted", F.col("shard")).withColumn("free", F.lit(False))))
     # One row per shard: the documents that stay anyway, and those whose groups ask for it.
     asked = {r["wanted"]: (r["stay"], r["come"]) for r in rows.groupBy("wanted").agg(
         F.count_if(~F.col("free")).alias("stay"), F.count_if("free").alias("come")).collect()}
@@ -58,26 +96,28 @@ def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS,
 
     Shards are numbered from 0 and their counts differ by one at most; slots count from 0 in each.
     ``links`` are columns of which equal values link documents; null links nothing. Groups larger than
-    a quarter of a shard are split first. Repeated rows and rows without an id are placed like any other.
+    a shard, or than the room that larger ones leave, are split into as few pieces as they need. Repeated rows
+    and rows without an id are placed like any other.
     """
     named = [f"link_{i}" for i in range(len(links))]
     values = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(f"`{c}`")).alias(name) for name, c in zip(named, links)]
     rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in links]).alias("doc"), *values,
-                              F.monotonically_increasing_id().alias("row")), "unsharded")
+                              F.monotonically_increasing_id().alias("row"), F.lit(None).cast("int").alias("shard")), "unsharded")
     total = rows.count()
+    ends = [-(-total * (i + 1) // shards) for i in range(shards)]
+    places = [b - a for a, b in zip([0, *ends], ends)]
+    room = list(places)
     for link in named:
-        rows = _grouped(rows, link, max(2, total // (4 * shards)))
-    group = F.coalesce(*named, F.lit(None).cast("long"))
-    rows = stored(rows.withColumn("group", group), "grouped")
-    linked = rows.where("group IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
+        rows = stored(_placed(rows, link, room), "grouped")
+    rows = rows.withColumn("group", F.coalesce(*named, F.lit(None).cast("long")))
+    linked = rows.where("group IS NOT NULL").withColumn("placed", F.col("shard").isNotNull()).withColumn(
+        "shard", F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
     for turn in range(rounds):
         for link in named:
             linked = _moved(linked, link, shards, total / shards, turn)
         linked = stored(linked, "moved")
 
     # Whole numbers per shard: its places, its linked documents, and the places left.
-    ends = [-(-total * (i + 1) // shards) for i in range(shards)]
-    places = [b - a for a, b in zip([0, *ends], ends)]
     counts = dict(linked.groupBy("shard").count().collect())
     held = [counts.get(i, 0) for i in range(shards)]
     free = [max(0, a - b) for a, b in zip(places, held)]
@@ -86,7 +126,8 @@ def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS,
     def of_shard(values: Sequence[int]) -> Column:
         return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col("shard"))
 
-    lined = numbered(linked.select("doc", "row", "group", "shard"), [F.col("shard"), F.col("group"), F.col("row")], "line")
+    lined = numbered(linked.select("doc", "row", "group", "shard", "placed"),
+                     [F.col("shard"), F.desc("placed"), F.col("group"), F.col("row")], "line")
     lined = lined.withColumn("slot", F.col("line") - of_shard(starts))
     stay = F.col("slot") < of_shard(places)
     others = rows.where("group IS NULL").select("doc", "row", "group").union(lined.where(~stay).select("doc", "row", "group"))

@@ -143,6 +143,16 @@ def test_refused_groups_move_on_whole(spark):
     assert (got.groupby(got["doc_id"] // 4)["shard"].nunique() > 1).mean() < 0.02
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = [250, 100, 80, 50, 30, 3, 3]  # of 1,000 rows in 10 shards
+    of = [g for g, n in enumerate(sizes) for _ in range(n)]
+    rows = spark.createDataFrame([(i, of[i] if i < len(of) else None) for i in range(1000)], "doc_id bigint, same int").repartition(4)
+    got = shards.balanced_shards(rows, ["same"], shards=10).select("doc.doc_id", "shard").toPandas()
+    assert sorted(got["doc_id"]) == list(range(1000)) and (got["shard"].value_counts() == 100).all()
+    spread = got[got["doc_id"] < len(of)].groupby(lambda i: of[got["doc_id"][i]])["shard"].nunique()
+    assert list(spread) == [3, 1, 1, 1, 1, 1, 1]
+
+
 def test_secrets_are_scanned_once(spark, docs, tmp_path):
     # Made-up credentials.
     texts = ["password = hunter22", "token:ab secret=token:abcdefgh", "AKIA" + "A1" * 10 + " " + "0f" * 12, None, "ſecret=abcdefgh"]
