@@ -20,8 +20,6 @@ from pyspark.sql import Window
 from fleetlens.operators.numbering import stored
 
 SCALE, NEIGHBOURS = 256, 5
-#: Scaled components beyond this count as this, so that products fit 64 bits.
-LARGEST = 1 << 26
 BLOCK, LEAF = 4096, 32
 #: Pivots come from a sample of at most this many vectors; they only decide which vectors share a block.
 PIVOT_SAMPLE, PIVOTS = 2_000, 64
@@ -72,12 +70,11 @@ class Tree:
 
     def __init__(self, rows: bytes, ids: bytes, points: bytes, nodes: bytes, radii: bytes):
         self.rows, self.ids = np.frombuffer(rows, dtype=np.int64), np.frombuffer(ids, dtype=np.int64)
-        self.points = np.frombuffer(points, dtype=np.int32).reshape(len(self.ids), -1)
+        self.points = np.frombuffer(points, dtype=np.int64).reshape(len(self.ids), -1)
         self.nodes, self.radii = np.frombuffer(nodes, dtype=np.int64).reshape(-1, 5), np.frombuffer(radii)
-        # Doubles hold products exactly up to 2 ** 53.
-        small = float(np.abs(self.points).max(initial=0)) ** 2 * max(self.points.shape[1], 1) < 1 << 50
-        self.exact = self.points.astype(np.float64 if small else np.int64)
-        self.centres = self.points[self.nodes[:, 0]].astype(np.float64)
+        self.doubles = self.points.astype(np.float64)
+        self.sizes = np.linalg.norm(self.doubles, axis=1)
+        self.centres = self.doubles[self.nodes[:, 0]]
         self.norms = np.linalg.norm(self.centres, axis=1)
 
 
@@ -95,8 +92,9 @@ class Search:
 
     def _bounds(self, data: Tree, node: int, others: np.ndarray) -> np.ndarray:
         q, r = self.queries, self.queries.radii[node]
+        rounding = 1e-9 * (data.norms[others] + data.radii[others]) * (q.norms[node] + r) + 1
         return (data.centres[others] @ q.centres[node] + r * data.norms[others]
-                + data.radii[others] * (q.norms[node] + r)) * (1 + 1e-9) + 1
+                + data.radii[others] * (q.norms[node] + r)) + rounding
 
     def _pair(self, data: Tree, node: int, others: np.ndarray) -> None:
         _, start, end, child, stop = self.queries.nodes[node]
@@ -135,9 +133,21 @@ class Search:
                 self._take(data, start, end, np.concatenate(parts))
             at = stop
 
+    def _products(self, data: Tree, start: int, end: int, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Exact products of the queries from start to end with some points; ``own`` marks those that don't count."""
+        most = np.outer(self.queries.sizes[start:end], data.sizes[points])
+        if most.max(initial=0) < 1 << 52:  # doubles hold these exactly
+            return (self.queries.doubles[start:end] @ data.doubles[points].T).astype(np.int64)
+        for i, j in np.argwhere((most >= 1 << 62) & ~own):
+            score = sum(a * b for a, b in zip(self.queries.points[start + i].tolist(), data.points[points[j]].tolist()))
+            if abs(score) >= 1 << 63:
+                raise OverflowError(f"the score of vectors {self.queries.ids[start + i]} and {data.ids[points[j]]} exceeds 64 bits")
+        return self.queries.points[start:end] @ data.points[points].T
+
     def _take(self, data: Tree, start: int, end: int, points: np.ndarray) -> None:
-        scores = (self.queries.exact[start:end] @ data.exact[points].T).astype(np.int64)
-        scores[self.queries.rows[start:end, None] == data.rows[points]] = np.iinfo(np.int64).min
+        own = self.queries.rows[start:end, None] == data.rows[points]
+        scores = self._products(data, start, end, points, own)
+        scores[own] = np.iinfo(np.int64).min
         for i, row in enumerate(scores, start):
             good = np.flatnonzero((row >= self.scores[i, -1]) & (row > np.iinfo(np.int64).min))
             if len(good):
@@ -167,9 +177,11 @@ def _pivots(sample: np.ndarray) -> np.ndarray:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Scaled whole components; shorter vectors are filled up with 0."""
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(vectors), width), dtype=np.int32)
+    out = np.zeros((len(vectors), width), dtype=np.int64)
     values = np.floor(SCALE * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
-    out[np.arange(width) < sizes[:, None]] = np.clip(values, -LARGEST, LARGEST)
+    if np.abs(values).max(initial=0) >= 1 << 63:
+        raise OverflowError("a scaled component exceeds 64 bits")
+    out[np.arange(width) < sizes[:, None]] = values
     return out
 
 
@@ -211,6 +223,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, id_col: str
     The score is the inner product of floor(256 * component); ties go to the smaller id. A query's own
     row is no candidate. Rows without an id and vectors that are null or hold null or non-finite components take no part. Rows that
     repeat an id are queries and candidates of their own. Shorter vectors count as filled up with 0.
+    A scaled component or a score that exceeds 64 bits raises an error.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),

@@ -7,6 +7,7 @@ import gzip
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from fleetlens.llm import nearest, url_filter, warc
 
@@ -71,6 +72,17 @@ def test_search_matches_all_products(spark):
     assert set(map(tuple, got.collect())) == expected
 
 
+def test_large_components_keep_their_scores(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3e5, 0.0]), (2, [4e5, 1.0]), (3, [-1e12, 5e11]), (4, [2e12, -9e11])]
+    large = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    scores = {i: 256 * 256 * int(v[0] + 2 * v[1]) for i, v in rows[1:]}
+    best = sorted(scores, key=scores.get, reverse=True)
+    got = nearest.nearest(large, "vec_id = 0").orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, scores[i]) for i in best]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        nearest.nearest(large, "vec_id = 4").collect()
+
+
 def test_few_vectors_give_few_neighbours(spark):
     two = spark.createDataFrame([(0, [1.0]), (1, [2.0, 3.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in nearest.nearest(two, "vec_id = 0").collect()] == [(0, 1, 1, 256 * 512)]
