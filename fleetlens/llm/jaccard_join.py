@@ -109,13 +109,15 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     first = linkable.groupBy("node").agg(F.min("id").alias("id"))
 
     tokens = (linkable.join(first, ["node", "id"]).dropDuplicates(["node"])
-              .select("node", "due", F.explode("sample").alias("token")))
+              .select("node", "due", F.size("sample").alias("n"), F.explode("sample").alias("token")))
     repeated = tokens.groupBy("token").agg(F.count("*").alias("owners")).where("owners > 1")
-    likely = (tokens.join(repeated, "token").groupBy("node").agg(F.count("*").alias("shared"), F.first("due").alias("due"))
-              .where("shared >= due").select("node"))
+    likely = (tokens.join(repeated, "token").groupBy("node", "due", "n").agg(F.count("*").alias("shared"))
+              .where("shared >= due").select("node", F.expr("unhex(lpad(hex(n - shared), 8, '0'))").alias("own")))
     likely = stored(likely.join(first, "node"), "likely")
     whole = texts.join(likely.select("id").distinct(), "id", "left_semi").select("text").mapInArrow(_whole(width), ITEMS)
-    sets = stored(whole.join(likely, "node", "left_semi").dropDuplicates(["node"]), "items")
+    # From here on a node's name begins with the number of shingles that only it has, so the smallest node of a
+    # bucket is the one most like the others. It links most of what can be linked at once.
+    sets = stored(whole.join(likely, "node").dropDuplicates(["node"]).select(F.concat("own", "node").alias("node"), "items"), "items")
 
     members = stored(_buckets(sets, percent), "signatures")
     hubs = members.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
@@ -139,7 +141,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                      F.concat(F.array_except("items", "pivot_items"), F.array_except("pivot_items", "items")).alias("items")))
     one_id = linkable.groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("id", "a")
     same_id = linkable.join(one_id, "id").select("a", F.col("node").alias("b"))
-    groups = components(groups.toDF("a", "b").union(links_apart(stored(apart, "apart"), percent)).union(same_id))
+    links = groups.toDF("a", "b").union(links_apart(stored(apart, "apart"), percent))
+    groups = components(links.select(F.expr("substring(a, 5)").alias("a"), F.expr("substring(b, 5)").alias("b")).union(same_id))
 
     named = first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

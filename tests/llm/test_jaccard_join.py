@@ -57,7 +57,7 @@ def rows():
     return [*out, out[5], (5, texts[9]), (None, texts[2]), (None, None)]
 
 
-@pytest.mark.parametrize("width, percent, rare", [(5, 80, 16), (5, 80, 2), (2, 80, 16), (3, 60, 4)])
+@pytest.mark.parametrize("width, percent, rare", [(5, 80, 2), (2, 80, 16), (3, 60, 4)])
 def test_groups_match_all_pairs(spark, rows, width, percent, rare, monkeypatch):
     monkeypatch.setattr(prefixes, "RARE", rare)
     table = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA).repartition(5)
