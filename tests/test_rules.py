@@ -42,6 +42,8 @@ def test_macro_examples(spark):
     ("a[b", "a[b", False),
     ("50%(x).+", "50 percent(x).+", True),
     ("%", "line one\r\nline two", True),
+    ("a[x^-]b", "a^b", True),
+    ("a[x^-]b", "a-b", True),
 ])
 def test_like_regex(spark, pattern, subject, expected):
     df = spark.createDataFrame([(pattern, subject)], "p string, s string")
@@ -50,6 +52,13 @@ def test_like_regex(spark, pattern, subject, expected):
     assert M.like(pattern, subject) is expected
 
 
+@pytest.mark.parametrize("pattern,subject,expected", [
+    ("a[9-0]b", "a5b", False), ("a[9-0x]b", "axb", True), ("a[A-_]b", "a-b", False), ("a[^9-0]b", "a5b", True), ("a[9-0^]b", "a^b", True)])
+def test_ranges_in_reverse_order_hold_nothing(spark, pattern, subject, expected):
+    df = spark.createDataFrame([(pattern, subject)], "p string, s string")
+    assert df.select(F.regexp_like(F.lower("s"), like_to_regex(F.lower("p"))).alias("m")).first().m is expected
+
+
 def test_rank_example(spark):
     rows = [
         (1, 5, "m", None, 17, None, 1, 0, 0, 1, None, "a", "b", "u", None, None, "Allow", None, 1, 2, 3, None),
@@ -117,21 +126,23 @@ def test_first_matching_rule_matches_model(spark, scale):
         assert (r.rule_id, r.child_rule_id, r.rule_name) == expected[r.event_id], r.event_id
 
 
-def test_join_fallback_equals_literal(spark, sf001):
-    t = Catalog(spark, sf001)
-    cand = U.unapproved_candidates(t, AS_OF - dt.timedelta(days=7), AS_OF)
-    literal = {(r.event_id, r.rule_id, r.child_rule_id) for r in
-               U.with_rule_match(cand, t).select("event_id", "rule_id", "child_rule_id").collect()}
-    saved = R.MAX_LITERAL_ALTERNATIVES
-    R.MAX_LITERAL_ALTERNATIVES = 1
-    try:
-        t2 = Catalog(spark, sf001)
-        joined = {(r.event_id, r.rule_id, r.child_rule_id) for r in
-                  U.with_rule_match(U.unapproved_candidates(t2, AS_OF - dt.timedelta(days=7), AS_OF), t2)
-                  .select("event_id", "rule_id", "child_rule_id").collect()}
-    finally:
-        R.MAX_LITERAL_ALTERNATIVES = saved
-    assert literal == joined
+def test_thousands_of_rules_match_like_the_model(spark):
+    # Made-up rules of every shape: whole folders, extensions, classes, wildcards only, users and policies.
+    shapes = ["c:\\data\\app{n}\\*", "*\\tool{n}.exe", "*.x{n}", "d:\\[a-c]{n}\\*.dll", "*{n}?\\*", "<windows>\\w{n}\\*.sys", "/opt/app{n}/*"]
+    masters = [(m, -1, f"m{m}", None, 17, None, 1, 0, 0, 1, [None, "P1"][m % 2], "*", "*", None, None, None, "Allow", None, m % 3, 1, 1, None)
+               for m in range(1, 9)]
+    children = [(100 + n, 1 + n % 8, f"c{n}", None, 17, None, 1, 0, 0, 1, None, shapes[n % 7].format(n=n // 7), ["*", "*\\setup.exe", "="][n % 3],
+                 [None, "CORP\\a|CORP\\b"][n % 2], None, None, "Allow", None, None, 1, n % 50, None) for n in range(3000)]
+    table = spark.createDataFrame(masters + children, CUSTOM_RULES)
+    files = ["C:\\Data\\App7\\x.txt", "e:\\y\\TOOL12.exe", "e:\\y\\z.x30", "d:\\b4\\q.dll", "q\\a5b\\c", "c:\\windows\\w9\\a.sys", "/opt/app11/run", "e:\\none.txt", ""]
+    subjects = [(2 * i + k, f, ["c:\\t\\setup.exe", "x"][i % 5 == 4], user, ["P1", None][i % 4 == 3])
+                for i, f in enumerate(files) for k, user in enumerate(["corp\\A", "NT AUTHORITY\\SYSTEM"])]
+    df = spark.createDataFrame(subjects, "id long, f string, p string, u string, g string")
+    got = R.match_first_rule(df, R.indexed_rules(R.compile_rules(table)), F.col("f"), F.col("p"), F.col("u"), F.col("g")).collect()
+    alternatives = M.compile_rules([r.asDict() for r in table.collect()])
+    expected = {i: M.first_match(alternatives, f, p, u, g) for i, f, p, u, g in subjects}
+    assert {r.id: (r.rule_id, r.child_rule_id, r.rule_name) for r in got} == expected
+    assert len(got) == len(subjects) and len(set(expected.values())) > 4
 
 
 def _rules(folder):
