@@ -22,9 +22,9 @@ def reporting_time(spark: SparkSession) -> dt.datetime:
     return dt.datetime.fromisoformat(value) if value else DEFAULT_AS_OF
 
 
-def ts(value: dt.datetime):
-    """A zone-free timestamp_ntz literal."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def ts(value: dt.datetime | None):
+    """A zone-free timestamp_ntz literal; NULL for None, so that comparisons with it select nothing."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 AS_OF_SQL = f"TIMESTAMP '{DEFAULT_AS_OF}'"

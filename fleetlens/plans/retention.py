@@ -64,7 +64,11 @@ def trunc_div(a: int, b: int) -> int:
 
 
 def cutoff(as_of: dt.datetime, period_seconds: int | None) -> dt.datetime | None:
-    return None if period_seconds is None else as_of - dt.timedelta(seconds=period_seconds)
+    """The oldest time to keep; None without a period, or if it reaches back beyond the calendar."""
+    try:
+        return None if period_seconds is None else as_of - dt.timedelta(seconds=period_seconds)
+    except OverflowError:
+        return None
 
 
 def retention_cutoffs(t: Catalog, as_of: dt.datetime) -> DataFrame:
@@ -124,9 +128,8 @@ def instance_group_scope(t: Catalog, as_of: dt.datetime) -> DataFrame:
     return keep_delete(t.groups, is_old_group(t, as_of))
 
 
-def _file_cutoff(t: Catalog, as_of: dt.datetime) -> dt.datetime:
-    days = read_settings(t)["purge_antibodies_period_days"]
-    return as_of - dt.timedelta(days=days or 0)
+def _file_cutoff(t: Catalog, as_of: dt.datetime) -> dt.datetime | None:
+    return cutoff(as_of, _seconds(read_settings(t)["purge_antibodies_period_days"], "days"))
 
 
 def _referenced_files(t: Catalog) -> DataFrame:
@@ -247,9 +250,9 @@ def stale_hosts(t: Catalog, as_of: dt.datetime) -> DataFrame:
                      "host_group_id", "left")
     cond = F.lit(False)
     if hx is not None and hx >= 0:
-        cond = cond | (F.col("date_tracking_disabled") < ts(as_of - dt.timedelta(hours=hx)))
+        cond = cond | (F.col("date_tracking_disabled") < ts(cutoff(as_of, _seconds(hx, "hours"))))
     if hd is not None and hd >= 0:
-        c = ts(as_of - dt.timedelta(hours=hd))
+        c = ts(cutoff(as_of, _seconds(hd, "hours")))
         cond = cond | ((F.col("deleted") == 1)
                        & (F.col("delete_date").isNull() | (F.col("delete_date") < c)))
         cond = cond | (bit_set("upgrade_state", UNINSTALLED_BIT)
