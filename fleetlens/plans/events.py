@@ -308,28 +308,30 @@ def events_near_errors(t: Catalog, as_of: dt.datetime, columns: list[str], days:
     """Error, restart, cache-check and execution-block events strictly within
     ``radius_days`` of an agent database error on the same host.
 
-    The interval test runs as a semi-join on (host, day bucket): each error is
-    expanded to the day buckets its interval touches, so a busy host is split
-    by day instead of compared pairwise, and an event near several errors is
-    kept once.
+    Errors are summed up by host and day: an event is near every error of its
+    own day, and of days less than ``radius_days`` away. On the day that is exactly as far
+    back only the last error can be near, on the one as far ahead only the first. So
+    events need one equality join with one row per host and day, however many errors there are.
     """
-    errors = (t.events.select("host_id", "time", "subtype")
-              .filter(F.col("time") > days_before(as_of, days)))
+    oldest = days_before(as_of, days)
+    errors = t.events.select("host_id", "time", "subtype").filter(F.col("time") > oldest)
     errors = enrich.events_with_subtypes(errors, t, F.col("subtype_text") == DATABASE_ERROR)
-    errors = errors.filter(F.col("host_id").isNotNull()).select(
-        F.col("host_id").alias("e_host"), F.col("time").alias("e_time"))
-    span = list(range(-radius_days, radius_days + 1))
-    errors = errors.withColumn("e_day", F.explode(F.array(*[
-        _day_number("e_time") + F.lit(d) for d in span]))).distinct()
-    ev = t.events.select(*columns)
+    daily = (errors.groupBy("host_id", _day_number(F.col("time")).alias("_error_day"))
+             .agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    away = F.explode(F.sequence(F.lit(-radius_days), F.lit(radius_days)))
+    near = (daily.withColumn("_away", away).withColumn("_day", F.col("_error_day") + F.col("_away"))
+            .groupBy("host_id", "_day").agg(
+                F.bool_or(F.abs("_away") < radius_days).alias("_surely"),
+                F.max(F.when(F.col("_away") == radius_days, F.col("last"))).alias("_before"),
+                F.min(F.when(F.col("_away") == -radius_days, F.col("first"))).alias("_after")))
+    radius = F.expr(f"INTERVAL {int(radius_days)} DAYS")
+    ev = t.events.select(*columns).filter(F.col("time") > oldest - radius)
     text = F.col("subtype_text")
     ev = enrich.events_with_subtypes(
         ev, t, text.isin(*ERROR_CONTEXT_SUBTYPES) | text.startswith(ERROR_CONTEXT_PREFIX))
-    ev = ev.withColumn("_day", _day_number("time"))
-    radius = F.expr(f"INTERVAL {int(radius_days)} DAYS")
-    cond = ((ev["host_id"] == errors["e_host"]) & (ev["_day"] == errors["e_day"])
-            & (ev["time"] > errors["e_time"] - radius) & (ev["time"] < errors["e_time"] + radius))
-    return ev.join(errors, cond, "left_semi").drop("_day")
+    is_near = (F.col("_surely") | (F.col("time") < F.col("_before") + radius) | (F.col("time") > F.col("_after") - radius))
+    return (ev.withColumn("_day", _day_number(F.col("time"))).join(near, ["host_id", "_day"]).filter(is_near)
+            .drop("_day", "_surely", "_before", "_after"))
 
 
 def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
