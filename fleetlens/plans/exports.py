@@ -12,7 +12,7 @@ import logging
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import chunks
@@ -38,7 +38,7 @@ HEADERS = {
         "unapproved": "#Unapproved", "unapproved_events": "#Unapprove Events",
         "pct_whitelist": "%Whitelist", "pct_global": "%Global"},
     "host_approval_details": {
-        "host_id": "Computer ID", "hostname": "Computer Name", "connected": "Connected", "version": "Agent Version",
+        "host_id": "Computer ID", "hostname": "Computer Name", "connected": "Connected", "version": "Agemt Version",  # spelt so in the report tool
         "last_polled": "Last Polled", "initialized": "Initialized", "platform": "Platform", "policy": "Policy",
         "sync": "%Sync", "config_status": "ConfigStatus", "global_approved": "#Global Approval",
         "global_trusted_directory": "#Global TD", "global_reputation": "#Global Rep", "global_other": "#Global Oth",
@@ -50,8 +50,8 @@ HEADERS = {
     "custom_rule_approval_events": {
         "event_id": "EventId", "time": "TimeStamp", "computer": "ComputerName", "policy": "Policy",
         "username": "UserName", "subtype": "Subtype", "rule_name": "RuleName",
-        "file_path": "FileNameFull", "file_hash": "FileHash", "publisher": "Publisher",
-        "company": "Company", "product": "Product", "executed": "Executed",
+        "file_path": "FileNameFull", "executed": "Executed", "publisher": "Publisher",
+        "company": "Company", "product": "Product", "file_hash": "FileHash",
         "command_line": "CommandLine"},
 }
 
@@ -60,14 +60,11 @@ def csv_report(df: DataFrame, path: str, headers: dict[str, str] | None = None,
                single_file: bool = True) -> int:
     """Writes a report as CSV and returns the number of rows written.
 
-    The report is computed once: it is persisted for the write and the count.
+    The rows are counted while they are written, so the report is computed once and kept nowhere.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_csv(kept, path, headers, single_file=single_file)
-        return kept.count()
-    finally:
-        kept.unpersist()
+    written = Observation()
+    export_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), path, headers, single_file=single_file)
+    return written.get["rows"]
 
 
 def csv_export(df: DataFrame, path: str) -> DataFrame:
@@ -82,7 +79,8 @@ def chunked_export(df: DataFrame, time_col: str, start: dt.datetime, end: dt.dat
     rows = chunks.assign_windows(df, time_col, start, end, windows)
     write_chunked(rows.drop("chunk_start", "chunk_end"), path)
     spark = df.sparkSession
-    written = (spark.read.options(multiLine="true", header="true", escape='"').csv(path)
+    schema = ", ".join(f"`{c}` string" for c in rows.columns if c not in ("chunk_start", "chunk_end"))
+    written = (spark.read.options(multiLine="true", header="true", escape='"').schema(schema).csv(path)
                .groupBy("chunk").count())
     plan = spark.createDataFrame(
         [(w[0], w[1], chunks.chunk_label(w[0], w[1])) for w in windows],
@@ -106,12 +104,8 @@ def _reports(t: Catalog, as_of: dt.datetime, out: str) -> list[tuple[str, object
         parts = RT.retention_report(t, as_of)
         total = 0
         for name, df in parts.items():
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                export_fixed_width(kept, f"{out}/retention_dry_run/{name}")
-                total += kept.count()
-            finally:
-                kept.unpersist()
+            lines = export_fixed_width(df, f"{out}/retention_dry_run/{name}")
+            total += lines.count() - 2  # the header takes two lines
         return total
 
     return [
@@ -157,45 +151,50 @@ def _out(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def written_reports(reports: dict[str, DataFrame], path: str, single_file: bool = False) -> None:
-    """Writes each report as CSV, with its display headers, to its own folder under ``path``."""
-    for name, df in reports.items():
-        export_csv(df, f"{path}/{name}", HEADERS.get(name), single_file=single_file)
+EXPORTS_KEY = "spark.fleetlens.exports"
+
+
+def written_reports(spark: SparkSession, reports: dict[str, DataFrame], single_file: bool = False) -> dict[str, DataFrame]:
+    """Writes each report as CSV, with its display headers, and returns the rows written.
+
+    Each gets its own folder, named for the report, under the folder of the session setting
+    ``spark.fleetlens.exports``, or else under a new folder of the work directory. Reports are
+    computed once and kept for the caller, who may ``unpersist`` them.
+    """
+    folder = spark.conf.get(EXPORTS_KEY, None) or work_dir(spark, f"export-{uuid.uuid4().hex}")
+    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in reports.items()}
+    for name, df in kept.items():
+        export_csv(df, f"{folder}/{name}", HEADERS.get(name), single_file=single_file)
+    return kept
 
 
 def host_approval_metrics_job(spark: SparkSession, source: str) -> DataFrame:
     """Writes the report as one CSV file and returns its rows."""
     df = H.host_approval_metrics(Catalog(spark, source), reporting_time(spark))
-    written_reports({"host_approval_metrics": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
-    return df
+    return written_reports(spark, {"host_approval_metrics": df}, single_file=True)["host_approval_metrics"]
 
 
 def host_approval_details_job(spark: SparkSession, source: str) -> DataFrame:
     """Writes the report as one CSV file and returns its rows."""
     df = H.host_approval_details(Catalog(spark, source), reporting_time(spark))
-    written_reports({"host_approval_details": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
-    return df
+    return written_reports(spark, {"host_approval_details": df}, single_file=True)["host_approval_details"]
 
 
 def block_summary_details_job(spark: SparkSession, source: str) -> DataFrame:
     """Writes the report as one CSV file and returns its rows."""
     df = E.block_summary_details(Catalog(spark, source), reporting_time(spark))
-    written_reports({"block_summary_details": df.repartition(1)}, work_dir(spark, f"export-{uuid.uuid4().hex}"), single_file=True)
-    return df
+    return written_reports(spark, {"block_summary_details": df}, single_file=True)["block_summary_details"]
 
 
 def custom_rule_approval_events_job(spark: SparkSession, source: str) -> DataFrame:
     """Writes the report as CSV and returns its rows."""
     df = E.custom_rule_approval_events(Catalog(spark, source), reporting_time(spark))
-    written_reports({"custom_rule_approval_events": df}, work_dir(spark, f"export-{uuid.uuid4().hex}"))
-    return df
+    return written_reports(spark, {"custom_rule_approval_events": df})["custom_rule_approval_events"]
 
 
 def database_error_context_job(spark: SparkSession, source: str) -> DataFrame:
-    """Writes the error list and the events around the errors as CSV, and returns the latter."""
-    parts = E.database_error_report(Catalog(spark, source), reporting_time(spark))
-    written_reports(parts, work_dir(spark, f"export-{uuid.uuid4().hex}"))
-    return parts["context"]
+    """Writes the error list (``errors``) and the events around the errors (``context``) as CSV, and returns the latter."""
+    return written_reports(spark, E.database_error_report(Catalog(spark, source), reporting_time(spark)))["context"]
 
 
 def csv_export_job(spark: SparkSession, source: str) -> DataFrame:

@@ -41,6 +41,16 @@ READ_OPTIONS = {
 }
 
 
+def _without_exponent(text: Column) -> Column:
+    """A printed number with its decimal point where the exponent puts it, digit by digit."""
+    sign, whole, rest, power = (F.regexp_extract(text, r"^(-?)(\d+)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    rest, power = F.rtrim(rest, F.lit("0")), power.cast("int")
+    moved = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, rest))
+             .when(power >= F.length(rest), F.concat(whole, F.rpad(rest, power, "0")))
+             .otherwise(F.concat(whole, rest.substr(F.lit(1), power), F.lit("."), rest.substr(power + 1, F.length(rest)))))
+    return F.when(text.contains("E"), F.concat(sign, moved)).otherwise(text)
+
+
 def printed(c: Column, dtype: T.DataType) -> Column:
     """The report tool's text for a value of ``dtype`` (NULL stays NULL)."""
     if isinstance(dtype, T.BooleanType):
@@ -52,19 +62,23 @@ def printed(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BinaryType):
         return F.when(c.isNotNull(), F.concat(F.lit("0x"), F.upper(F.hex(c))))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        s = c.cast("string")
-        plain = F.regexp_replace(F.regexp_replace(F.format_string("%.20f", c), "0+$", ""), r"\.$", "")
-        return F.when(s.contains("E"), plain).otherwise(s)
+        return _without_exponent(c.cast("string"))
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
     return c.cast("string")
 
 
 def as_text(df: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
-    """Every column rendered to text, optionally renamed to display headers."""
+    """Every column rendered to text. Display headers rename columns and set their order."""
     headers = headers or {}
-    return df.select(*[printed(F.col(f"`{f.name}`"), f.dataType).alias(headers.get(f.name, f.name))
-                       for f in df.schema.fields])
+    place = {name: i for i, name in enumerate(headers)}
+    fields = sorted(df.schema.fields, key=lambda f: place.get(f.name, len(place)))
+    return df.select(*[printed(F.col(f"`{f.name}`"), f.dataType).alias(headers.get(f.name, f.name)) for f in fields])
+
+
+def _options(columns: list[str]) -> dict[str, str]:
+    """A lone column writes an empty value as ``""``, since readers skip blank lines."""
+    return {**CSV_OPTIONS, "emptyValue": '""', "nullValue": '""'} if len(columns) == 1 else CSV_OPTIONS
 
 
 def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
@@ -77,7 +91,7 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
     out = as_text(df, headers)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_options(out.columns)).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -87,7 +101,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def write_chunked(df: DataFrame, path: str, chunk_col: str = "chunk") -> None:
-    """One CSV output per distinct ``chunk_col`` value (empty chunks write nothing)."""
+    """One CSV output per distinct ``chunk_col`` value (empty chunks write nothing).
+
+    Rows are rebalanced, so a small chunk is one file and a large one several of even size.
+    """
     text = df.select(*[printed(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
                        for f in df.schema.fields if f.name != chunk_col], F.col(chunk_col))
-    text.write.mode("overwrite").partitionBy(chunk_col).options(**CSV_OPTIONS).csv(path)
+    (text.hint("rebalance", chunk_col).write.mode("overwrite").partitionBy(chunk_col)
+     .options(**_options(text.columns[:-1])).csv(path))

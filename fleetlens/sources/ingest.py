@@ -40,11 +40,11 @@ def validity(ev: DataFrame, subtypes: DataFrame) -> DataFrame:
 
 
 def event_log_ingest(spark: SparkSession, raw_path: str, subtypes: DataFrame, out_path: str,
-                     fmt: str = "parquet", files_per_day: int = 16) -> tuple[DataFrame, DataFrame]:
+                     fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Writes ``out_path/events`` (by received day) and ``out_path/quarantine``.
 
-    Each day is spread over ``files_per_day`` writer tasks (by event_id hash),
-    so no single task writes a whole day. Returns (clean table, quarantined
+    Rows are rebalanced by day, so a small day is one file and a large one is
+    written by several tasks. Returns (clean table, quarantined
     rows) as read back from the outputs.
     """
     raw = validity(read_raw_events(spark, raw_path, fmt), subtypes)
@@ -52,9 +52,9 @@ def event_log_ingest(spark: SparkSession, raw_path: str, subtypes: DataFrame, ou
         .write.mode("overwrite").parquet(f"{out_path}/quarantine")
     clean = earliest(raw.filter(F.col("_valid")).select(*EVENT_COLUMNS))
     (clean.withColumn(RECEIVED_DAY, F.to_date("date_created"))
-     .repartition(RECEIVED_DAY, F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+     .hint("rebalance", RECEIVED_DAY)
      .write.mode("overwrite").partitionBy(RECEIVED_DAY).parquet(f"{out_path}/events"))
-    table = spark.read.parquet(f"{out_path}/events").select(*EVENT_COLUMNS)
+    table = spark.read.schema(AGENT_EVENTS).parquet(f"{out_path}/events")
     quarantine = spark.read.schema(AGENT_EVENTS).parquet(f"{out_path}/quarantine")
     return table, quarantine
 
