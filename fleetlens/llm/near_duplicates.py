@@ -13,8 +13,8 @@ reaches a threshold; a group is what links connect.
 4. What is left are pairs in a shared bucket whose nodes are not yet connected. Nodes that
    such buckets chain together are described by how their sets differ from one of them, the
    pivot. Two nodes can only be linked without both being linked to the pivot if they differ
-   from it in the same places, in so many of them that they share one of their rarest
-   differences (see :func:`_pairs_apart`). Those pairs are confirmed; no link is lost.
+   from it in the same places (see :func:`fleetlens.llm.prefixes.links_apart`). Such pairs are
+   confirmed on their differences alone, so every text is read once here; no link is lost.
 5. Components of the confirmed links by alternating large-star and small-star.
 """
 
@@ -26,10 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
+from fleetlens.llm.prefixes import links_apart
 from fleetlens.llm.text import mixed, shingles, words_of
 from fleetlens.operators.numbering import stored
 
@@ -80,44 +81,19 @@ def _sketches(width: int):
 
 
 def _differences(width: int):
-    """From (node, component, pivot, text, pivot_text), a row for each shingle that only one of both texts has."""
+    """From (node, component, pivot, text, pivot_text), the sizes of both sets and the shingles that only one of them has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (words_of(batch.column(i).to_pylist()) for i in (3, 4))
-            for row, (own, pivot) in enumerate(zip(*texts)):
-                own, pivot = shingles(own, width), shingles(pivot, width)
-                apart = np.setxor1d(own, pivot, assume_unique=True).view(np.int64)
-                same = [*(batch.column(i)[row].as_py() for i in range(3)), len(own), len(pivot), len(apart)]
-                yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(apart), x)) for x in same), pa.array(apart)],
-                                                 names=["node", "component", "pivot", "n", "n_pivot", "size", "shingle"])
+            texts = zip(*(words_of(batch.column(i).to_pylist()) for i in (3, 4)))
+            sets = [(shingles(own, width), shingles(pivot, width)) for own, pivot in texts]
+            apart = [np.setxor1d(own, pivot, assume_unique=True).view(np.int64) for own, pivot in sets]
+            sizes = (pa.array([len(pair[i]) for pair in sets], pa.int64()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *sizes, pa.array(apart, pa.list_(pa.int64()))],
+                                             names=["node", "component", "pivot", "n", "n_pivot", "items"])
     return run
 
 
-DIFFERENCE = "node bigint, component bigint, pivot bigint, n bigint, n_pivot bigint, size bigint, shingle bigint"
-
-
-def _pairs_apart(differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that may be linked although not both are linked to their pivot.
-
-    With x and y the numbers of shingles of two nodes and c = (100 - percent) / (100 + percent), they are linked if
-    their sets differ in at most c * (x + y) shingles. Sets that differ from the pivot in dx and dy shingles, s of
-    them the same, differ from each other in dx + dy - 2 * s. So a link needs s >= (dx + dy - c * (x + y)) / 2, which is
-    above 0 unless both are linked to the pivot. Sorted from rare to common, the first difference that two linked
-    nodes share has at least s - 1 others behind it in both lists; ``left`` counts these and itself.
-    """
-    c = (100 - percent) / (100 + percent)
-    linked = F.col("size") * (100 + percent) <= (F.col("n") + F.col("n_pivot")) * (100 - percent)
-    least = F.when(linked, (F.col("size") + c * (F.col("n_pivot") - F.col("n"))) / 2).otherwise(
-        (F.col("size") - c * (F.col("n") + F.col("n_pivot"))) / (1 + c))
-    owners = differences.groupBy("pivot", "shingle").agg(F.count("*").alias("owners")).where("owners > 1")
-    order = Window.partitionBy("node").orderBy(F.col("owners").desc(), "shingle")
-    listed = (differences.join(owners, ["pivot", "shingle"]).withColumn("left", F.row_number().over(order))
-              .withColumn("linked", linked).where(F.col("left") >= least - 1e-6))
-    possible = F.expr(f"""l.pivot = r.pivot AND l.shingle = r.shingle AND l.component < r.component
-        AND NOT (l.linked AND r.linked)
-        AND (l.size + r.size - 2 * least(l.left, r.left)) * {100 + percent} <= (l.n + r.n) * {100 - percent}""")
-    return (listed.alias("l").join(listed.alias("r"), possible)
-            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+DIFFERENCES = "node bigint, component bigint, pivot bigint, n bigint, n_pivot bigint, items array<bigint>"
 
 
 def _share_equal(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -193,10 +169,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                .join(candidate_texts.withColumnRenamed("id", "node"), "node")
                .join(candidate_texts.toDF("pivot", "pivot_text"), "pivot")
                .select("node", "component", "pivot", "text", "pivot_text"))
-    differences = stored(members.mapInArrow(_differences(width), DIFFERENCE), "differences")
-    to_pivot = (differences.where(F.col("size") * (100 + percent) <= (F.col("n") + F.col("n_pivot")) * (100 - percent))
-                .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
-    groups = components(groups.toDF("a", "b").union(to_pivot).union(confirmed(_pairs_apart(differences, percent))))
+    apart = stored(members.mapInArrow(_differences(width), DIFFERENCES).dropDuplicates(["node"]), "apart")
+    groups = components(groups.toDF("a", "b").union(links_apart(apart, percent)))
 
     named = classes.join(groups, "node", "left").select("set_hash", F.coalesce("component", "node").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))

@@ -72,3 +72,21 @@ def test_no_documents(spark):
     assert jaccard_join.jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     with pytest.raises(ValueError):
         jaccard_join.jaccard_groups(spark.createDataFrame([], SCHEMA), percent=50)
+
+
+def test_compared_pairs_grow_with_the_documents(spark):
+    """Made-up texts that share a template but stay below the threshold: the last step gets few pairs to compare."""
+    compared = []
+    for copies in (250, 1000):
+        rng = np.random.default_rng(copies)
+        rows = []
+        for node in range(1, copies + 1):  # a template of 100 shingles; runs of five are replaced, 12 to 15 in all
+            gone = {int(i + k) for i in rng.choice(np.arange(0, 100, 5), 3, replace=False) for k in range(5)}
+            own = rng.integers(1000, 1 << 60, len(gone))
+            rows.append((node, node, 0, 100, 100, [*gone, *map(int, own)]))
+        apart = spark.createDataFrame(rows, "node long, component long, pivot long, n long, n_pivot long, items array<long>")
+        links = prefixes.links_apart(apart, 80)
+        assert links.count() == sum(
+            9 * len(set(a) ^ set(b)) <= 200 for i, (*_, a) in enumerate(rows) for *_, b in rows[:i])
+        compared.append(prefixes.pairs_apart(prefixes.described(apart, 80), 80).count())
+    assert compared[1] <= 5 * max(compared[0], copies)
