@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import work_dir
 
+#: Removes a job's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _IN_PARTITION = (1 << 33) - 1  # monotonically_increasing_id: the low 33 bits count a partition's rows
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
-    This cuts the lineage: a lost executor costs no recomputation of ``df``.
+    This cuts the lineage: a lost executor costs no recomputation of ``df``. Nothing else reads the
+    shuffle files behind it, so they go once the table is written.
     """
-    path = work_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, order: list[Column], name: str = "line_no", first: int = 0) -> DataFrame:
