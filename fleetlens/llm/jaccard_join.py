@@ -79,16 +79,21 @@ def _buckets(sets: DataFrame, percent: int) -> DataFrame:
         return f"if({n} < {PART}, 0, length(conv({n} div {PART}, 10, 2)))"
 
     n = "size(items)"
-    cut = (sets.withColumn("level", F.explode(F.expr(f"array_distinct(array({level(n)}, {level(f'({n} * {percent} + 99) div 100')}))")))
-           .select("node", "level", F.explode("items").alias("token"))
-           .withColumn("part", F.expr("token & (shiftleft(1L, level) - 1)")))
-    owners = cut.groupBy("level", "token").agg(F.count("*").alias("owners")).where("owners > 1")
-    parts = (cut.join(owners, ["level", "token"], "left").groupBy("node", "level", "part")
+    levels = sets.withColumn("level", F.explode(F.expr(
+        f"array_distinct(array({level(n)}, {level(f'({n} * {percent} + 99) div 100')}))")))
+    # A part and a token of a level go by one number each, which keeps the shuffled rows short.
+    names = (levels.select("node", "level", F.explode(F.expr("sequence(0L, shiftleft(1L, level) - 1)")).alias("part"))
+             .select("node", F.xxhash64("node", "level", "part").alias("part")))
+    cut = (levels.select("node", "level", F.explode("items").alias("token"))
+           .select(F.xxhash64("node", "level", F.expr("token & (shiftleft(1L, level) - 1)")).alias("part"),
+                   F.xxhash64("level", "token").alias("token")))
+    owners = cut.groupBy("token").agg(F.count("*").alias("owners")).where("owners > 1")
+    parts = (cut.join(owners, "token", "left").groupBy("part")
              .agg(F.count("*").alias("size"),
                   F.sort_array(F.collect_list(F.when(F.col("owners").isNotNull(), F.struct("owners", "token")))).alias("tokens")))
     needed = f"cast(size * {100 - percent} div 100 + 1 - (size - size(tokens)) AS int)"
-    return (with_signatures(parts.select("node", "level", "tokens", F.expr(needed).alias("needed")).where("needed > 0"))
-            .select("node", F.xxhash64("level", "signature").alias("signature")).distinct())
+    return (with_signatures(parts.select("part", "tokens", F.expr(needed).alias("needed")).where("needed > 0"))
+            .join(names, "part").select("node", "signature").distinct())
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -108,12 +113,16 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     first = linkable.groupBy("node").agg(F.min("id").alias("id"))
 
-    tokens = (linkable.join(first, ["node", "id"]).dropDuplicates(["node"])
-              .select("node", "due", F.size("sample").alias("n"), F.explode("sample").alias("token")))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("owners")).where("owners > 1")
-    likely = (tokens.join(repeated, "token").groupBy("node", "due", "n").agg(F.count("*").alias("shared"))
-              .where("shared >= due").select("node", F.expr("unhex(lpad(hex(n - shared), 8, '0'))").alias("own")))
-    likely = stored(likely.join(first, "node"), "likely")
+    # Copies are taken out by their keys, so that the samples themselves need no shuffle.
+    copies = linkable.select("id", "node").join(first.withColumnRenamed("id", "first"), "node").where("id > first")
+    tokens = (linkable.join(copies, ["id", "node"], "left_anti")
+              .select(F.xxhash64("node").alias("key"), F.explode("sample").alias("token")))
+    repeated = tokens.groupBy("token").agg(F.count("*").alias("owners")).where("owners > 1").select("token")
+    shared = tokens.join(repeated, "token").groupBy("key").agg(F.count("*").alias("shared"))
+    sizes = linkable.groupBy("node").agg(F.min("id").alias("id"), F.first("due").alias("due"), F.first("n_shingles").alias("n"))
+    own = f"unhex(lpad(hex(greatest(0, due + n * {100 - percent} div 100 - shared)), 8, '0'))"
+    likely = stored(sizes.withColumn("key", F.xxhash64("node")).join(shared, "key").where("shared >= due")
+                    .select("node", "id", F.expr(own).alias("own")), "likely")
     whole = texts.join(likely.select("id").distinct(), "id", "left_semi").select("text").mapInArrow(_whole(width), ITEMS)
     # From here on a node's name begins with the number of shingles that only it has, so the smallest node of a
     # bucket is the one most like the others. It links most of what can be linked at once.
