@@ -51,7 +51,7 @@ def compiled_custom_rules(t: Catalog) -> DataFrame:
         F.lit("Windows").alias("platform"), "exec_action", "write_action", "form",
         "path_pattern", "process_pattern", "user", "user_pattern", "policy", "last_modified",
         "description", "rank", "position", "path_regex", "process_regex", "user_regex",
-    ).orderBy(*R._precedence())
+    ).orderBy(*R.PRECEDENCE)
 
 
 def active_custom_rules_job(spark: SparkSession, source: str) -> DataFrame:
