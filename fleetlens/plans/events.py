@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.labels import LOCALLY_APPROVED_STATES, file_flags_code
 from fleetlens.functions.text import fold, full_path, host_separator, is_logon_script_path, strip_controls
 from fleetlens.operators import enrich
-from fleetlens.operators.topk import top_rows
+from fleetlens.operators.topk import time_levels, top_rows
 from fleetlens.plans.clock import reporting_time, ts
 from fleetlens.sources.catalog import Catalog
 
@@ -81,7 +81,7 @@ def custom_rule_approval_events(t: Catalog, as_of: dt.datetime, weeks: int = 2,
         F.col("param3").alias("command_line"))
     order = [F.col("time").desc(), F.col("event_id").asc()] + [
         F.col(c).asc() for c in out.columns if c not in ("time", "event_id")]
-    return top_rows(out, order, limit, bucket=F.to_date("time"), descending=True,
+    return top_rows(out, order, limit, levels=time_levels("time"), descending=True,
                     count_on=base)
 
 
@@ -104,7 +104,7 @@ def custom_rule_approval_details(t: Catalog, as_of: dt.datetime, weeks: int = 2,
                    F.col("param3").alias("command_line"))
     order = [F.col("time").desc(), F.col("event_id").asc()] + [
         F.col(c).asc() for c in out.columns if c not in ("time", "event_id")]
-    return top_rows(out, order, limit, bucket=F.to_date("time"), descending=True, count_on=base)
+    return top_rows(out, order, limit, levels=time_levels("time"), descending=True, count_on=base)
 
 
 # ------------------------------------------------------------- enforcement
@@ -349,7 +349,7 @@ def database_error_context(t: Catalog, as_of: dt.datetime, days: int = 7, radius
                                  empty_name_is_missing=False)).alias("file_path"))
     order = [F.col("computer").asc(), F.col("time").asc(), F.col("event_id").asc()] + [
         F.col(c).asc() for c in ("subtype", "param1", "param2", "file_path")]
-    return top_rows(out, order, limit, bucket=F.col("computer"))
+    return top_rows(out, order, limit, levels=[F.col("computer"), *time_levels("time")])
 
 
 def database_error_details(t: Catalog, as_of: dt.datetime, days: int = 7, radius_days: int = 1,
@@ -373,7 +373,7 @@ def database_error_details(t: Catalog, as_of: dt.datetime, days: int = 7, radius
     x = x.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in cols])
     order = [F.col("computer").asc(), F.col("time").asc(), F.col("event_id").asc()] + [
         F.col(c).asc() for c in cols if c not in ("computer", "time", "event_id")]
-    return top_rows(x, order, limit, bucket=F.col("computer"))
+    return top_rows(x, order, limit, levels=[F.col("computer"), *time_levels("time")])
 
 
 def database_error_report(t: Catalog, as_of: dt.datetime) -> dict[str, DataFrame]:

@@ -46,7 +46,11 @@ def fixed_width_lines(df: DataFrame, order: list[Column] | None = None) -> DataF
 
 
 def export_fixed_width(df: DataFrame, path: str, order: list[Column] | None = None) -> DataFrame:
-    """Writes the table as text to the folder ``path`` (replacing it); returns its lines."""
+    """Writes the table as text to the folder ``path`` (replacing it); returns its lines.
+
+    Tasks write ranges of lines in parallel: the part files, read in the order of their names, give the
+    table. A small table has one part.
+    """
     lines = fixed_width_lines(df, order)
-    lines.orderBy("line_no").select("text").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy("line_no").select("text").write.mode("overwrite").text(path)
     return lines
