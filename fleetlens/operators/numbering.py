@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.session import work_dir
@@ -36,21 +36,41 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by range and stored, each row with its partition and its place there."""
+    return stored((df.orderBy(*order) if order else df)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit(_IN_PARTITION))),
+                  "numbered")
+
+
+def _starts(sizes: dict[int, int], first: int) -> Column:
+    """What all partitions before a row's own add up to."""
+    starts, running = [], first
+    for part in range(max(sizes, default=0) + 1):
+        starts.append(running)
+        running += sizes.get(part, 0)
+    return F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.col("_part"))
+
+
 def numbered(df: DataFrame, order: list[Column], name: str = "line_no", first: int = 0) -> DataFrame:
     """``df`` with ``name`` = ``first``, ``first`` + 1, ... in ``order``, without a gap.
 
     Rows are sorted by range, so no task gets more than its share as long as the
     order tells rows apart. The driver sees one count per partition.
     """
-    placed = stored((df.orderBy(*order) if order else df)
-                    .withColumn("_part", F.spark_partition_id())
-                    .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit(_IN_PARTITION))),
-                    "numbered")
-    counts = {r["_part"]: r["n"] for r in
-              placed.groupBy("_part").agg((F.max("_place") + 1).alias("n")).collect()}
-    offsets, running = [], first
-    for part in range(max(counts, default=0) + 1):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    starts = F.from_json(F.lit(str(offsets)), "array<bigint>")
-    return placed.withColumn(name, F.get(starts, F.col("_part")) + F.col("_place")).drop("_part", "_place")
+    placed = _in_order(df, order)
+    counts = dict(placed.groupBy("_part").agg(F.max("_place") + 1).collect())
+    return placed.withColumn(name, _starts(counts, first) + F.col("_place")).drop("_part", "_place")
+
+
+def running_total(df: DataFrame, order: list[Column], size: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = the sum of ``size`` over all rows before it in ``order``.
+
+    Works by ranges like :func:`numbered`. ``size`` holds whole numbers without nulls.
+    """
+    placed = _in_order(df, order)
+    sums = dict(placed.groupBy("_part").agg(F.sum(size)).collect())
+    earlier = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.withColumn(name, _starts(sums, 0) + F.coalesce(F.sum(size).over(earlier), F.lit(0)))
+            .drop("_part", "_place"))
