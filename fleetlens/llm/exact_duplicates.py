@@ -84,7 +84,8 @@ def build_index(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id
                 .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
                 .select("key", F.sha2("body", 256).alias("text_sha256"), "points", "copies", "id"))
     entries = stored(distinct.groupBy("key", "text_sha256")
-                     .agg(F.sum("copies").alias("group_size"), F.max_by("id", "points").alias("keep_id")), "entries")
+                     .agg(F.sum("copies").alias("group_size"), F.max_by("id", F.struct(F.col("id").isNotNull(), "points")).alias("keep_id")),
+                     "entries")
     depths, bits = _directory(entries, capacity)
     path = work_dir(docs.sparkSession, f"text-index-{uuid.uuid4().hex}")
     (entries.withColumn("cell", _prefix(bits)).join(depths, "cell")
@@ -110,7 +111,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "d
     A null text counts as empty, and all empty texts are equal. Rows without an id are
     counted but give way to rows with one; where no row of a group has an id, ``keep_id`` is
     null and all of them are kept. Rows that repeat both id and text are kept together.
-    Other columns are ignored.
+    Texts count whole, however long. An empty table gives no rows. Other columns are ignored.
     """
     return look_up(docs, build_index(docs, capacity, id_col, text_col), id_col, text_col)
 

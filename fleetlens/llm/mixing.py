@@ -56,8 +56,11 @@ def copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST
     kept = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns])
     rows = docs.select(kept.alias("doc"), F.col(source_col).alias("source"),
                        word_count(text_col).alias("size"), F.monotonically_increasing_id().alias("row"))
+    # Spark has no hash of maps; their JSON stands in for them.
+    content = [F.to_json(F.struct(f"doc.`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"doc.`{f.name}`")
+               for f in rows.schema["doc"].dataType]
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.col(f"doc.`{id_col}`"),
-             F.xxhash64("doc"), F.col("row")]  # the last tells only equal rows apart
+             F.xxhash64(*content), F.col("row")]  # the last tells only equal rows apart
     lined = numbered(rows, order, "line").drop("row")
     sources = source_targets(lined.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("line").alias("first"))
                              .withColumn("size", F.col("source_size")), weights, most)

@@ -1,11 +1,10 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents are linked when they agree in a link column, such as a hash of the text. Large groups are
-placed first, whole wherever they fit. The other linked documents start in random shards. In every
-round, each group names the shard that holds most of it and moves there as far as that shard has
-room; the groups it refuses move to shards with room left. Room is shared out by a hash of the
-group, so groups move whole. In the end the unlinked documents, and what a shard holds beyond its
-share, fill the remaining places, so all counts are even.
+Documents are linked when they agree in a link column, such as a hash of the text. They start in random
+shards. In every round, each group names the shard that holds most of it. A shard takes the groups that name it, the
+largest first, as long as they fit whole; the groups it refuses try their luck in shards with room left. Only groups
+larger than a shard are split, before the first round. In the end the unlinked documents, and the groups that found no
+room, fill the remaining places, so all counts are even.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.numbering import numbered, stored
+from fleetlens.operators.numbering import numbered, running_total, stored
 
 SHARDS, ROUNDS = 40, 5
-#: Groups of more than one in so many of a shard's documents are large.
-LARGE = 64
 
 
 def planned(groups: Sequence[tuple[int, int]], room: list[int]) -> dict[int, list[tuple[int, int]]]:
@@ -44,11 +41,14 @@ def planned(groups: Sequence[tuple[int, int]], room: list[int]) -> dict[int, lis
     return plan
 
 
-def _placed(rows: DataFrame, link: str, room: list[int]) -> DataFrame:
-    """Gives the documents of large groups their ``shard`` and clears ``link`` where it links nothing."""
+def _placed(rows: DataFrame, link: str, most: int, room: list[int]) -> DataFrame:
+    """Gives the documents of groups larger than a shard their ``shard`` and clears ``link`` where it links nothing.
+
+    There are fewer such groups than shards.
+    """
     counts = stored(rows.where(F.col(link).isNotNull() & F.col("shard").isNull()).groupBy(F.col(link).alias("value")).count()
                     .where("count > 1"), "groups")
-    large = sorted(tuple(r) for r in counts.where(F.col("count") > sum(room) // (LARGE * len(room))).collect())
+    large = sorted(tuple(r) for r in counts.where(F.col("count") > most).collect())
     plan, starts = planned(large, room), [0, *accumulate(size for _, size in large)]
     shards = rows.sparkSession.createDataFrame(
         [(name, start, list(accumulate(n for _, n in plan[name])), [i for i, _ in plan[name]])
@@ -63,31 +63,40 @@ def _placed(rows: DataFrame, link: str, room: list[int]) -> DataFrame:
     return lined.select(*rows.columns).union(others.withColumn(link, F.col("value")).select(*rows.columns))
 
 
-def _moved(rows: DataFrame, link: str, shards: int, even: float, turn: int) -> DataFrame:
-    """One round: groups move to the shard that holds most of them, within its quota, or else to one with room.
+def _per_shard(counts: DataFrame, shards: int) -> list[int]:
+    """The second column of ``counts`` by the shard in its first; 0 for shards without a row."""
+    found = dict(counts.collect())
+    return [found.get(i) or 0 for i in range(shards)]
+
+
+def _of(values: Sequence[int], shard: str) -> Column:
+    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col(shard))
 
-    Those of large groups stay, but count for their other links.
+
+def _moved(rows: DataFrame, link: str, places: Sequence[int], turn: int, last: bool) -> DataFrame:
+    """One round: groups move to the shard that holds most of them if they fit, or else to one with room.
+
+    In the ``last`` round those that don't fit get no shard. Split groups stay, but count for their other links.
     """
-    votes = rows.where(F.col(link).isNotNull()).groupBy(link, "shard").count()
-    wanted = votes.groupBy(F.col(link).alias("value")).agg(
-        F.max_by("shard", F.struct("count", F.xxhash64(link, "shard"))).alias("wanted"))
     free = ~F.col("placed") & F.col(link).isNotNull()
-    rows = (rows.where(free).join(wanted, F.col(link) == F.col("value")).drop("value").withColumn("free", F.lit(True))
-            .union(rows.where(~free).withColumn("wanted", F.col("shard")).withColumn("free", F.lit(False))))
-    # One row per shard: the documents that stay anyway, and those whose groups ask for it.
-    asked = {r["wanted"]: (r["stay"], r["come"]) for r in rows.groupBy("wanted").agg(
-        F.count_if(~F.col("free")).alias("stay"), F.count_if("free").alias("come")).collect()}
-    both = [asked.get(i, (0, 0)) for i in range(shards)]
-    share = [max(0.0, min(1.0, (even - stay) / max(come, 1))) for stay, come in both]
-    room = list(accumulate(max(0.0, even - stay - come) for stay, come in both))
-
-    def drawn(seed: int) -> Column:
-        return F.pmod(F.xxhash64(link, F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-
+    votes = (rows.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("value"), "shard")
+             .agg(F.count("*").alias("votes"), F.count_if(free).alias("moving")))
+    groups = votes.groupBy("value").agg(F.max_by("shard", F.struct("votes", F.xxhash64("value", "shard"))).alias("wanted"),
+                                        F.sum("moving").alias("size")).where("size > 0")
+    groups = running_total(groups, [F.col("wanted"), F.desc("size"), F.xxhash64("value")], "size", "before")
+    # One row per shard each: what stays there anyway, where its applicants start, and what it takes of them.
+    room = [max(0, a - b) for a, b in zip(places, _per_shard(rows.where(~free).groupBy("shard").count(), len(places)))]
+    starts = _per_shard(groups.groupBy("wanted").agg(F.min("before")), len(places))
+    fits = F.col("before") - _of(starts, "wanted") + F.col("size") <= _of(room, "wanted")
+    taken = _per_shard(groups.where(fits).groupBy("wanted").agg(F.sum("size")), len(places))
+    left = list(accumulate(a - b for a, b in zip(room, taken)))
     # Refused groups are dealt out in proportion to the room that the others leave.
-    other = F.size(F.filter(F.array(*[F.lit(x) for x in room[:-1]]), lambda x: x <= drawn(-1 - turn) * room[-1]))
-    taken = ~F.col("free") | (drawn(turn) < F.get(F.array(*[F.lit(x) for x in share]), F.col("wanted"))) | F.lit(room[-1] == 0)
-    return rows.withColumn("shard", F.when(taken, F.col("wanted")).otherwise(other)).drop("wanted", "free")
+    drawn = F.pmod(F.xxhash64("value", F.lit(turn)), F.lit(max(1, left[-1])))
+    other = F.lit(None) if last else F.least(F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in left]), lambda x: x <= drawn)),
+                                             F.lit(len(places) - 1))
+    goal = groups.select("value", F.when(fits, F.col("wanted")).otherwise(other.cast("int")).alias("goal"))
+    moving = rows.where(free).join(goal, F.col(link) == F.col("value")).withColumn("shard", F.col("goal"))
+    return moving.select(*rows.columns).union(rows.where(~free))
 
 
 def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS, rounds: int = ROUNDS,
@@ -96,8 +105,8 @@ def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS,
 
     Shards are numbered from 0 and their counts differ by one at most; slots count from 0 in each.
     ``links`` are columns of which equal values link documents; null links nothing. Groups larger than
-    a shard, or than the room that larger ones leave, are split into as few pieces as they need. Repeated rows
-    and rows without an id are placed like any other.
+    a shard are split into as few pieces as they need; a group that finds no room in any round may be split too. Repeated
+    rows and rows without an id are placed like any other. An empty table gives no rows. Texts play no part here.
     """
     named = [f"link_{i}" for i in range(len(links))]
     values = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(f"`{c}`")).alias(name) for name, c in zip(named, links)]
@@ -108,33 +117,32 @@ def balanced_shards(docs: DataFrame, links: Sequence[str], shards: int = SHARDS,
     places = [b - a for a, b in zip([0, *ends], ends)]
     room = list(places)
     for link in named:
-        rows = stored(_placed(rows, link, room), "grouped")
+        rows = stored(_placed(rows, link, max(places), room), "grouped")
     rows = rows.withColumn("group", F.coalesce(*named, F.lit(None).cast("long")))
     linked = rows.where("group IS NOT NULL").withColumn("placed", F.col("shard").isNotNull()).withColumn(
         "shard", F.coalesce("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
     for turn in range(rounds):
         for link in named:
-            linked = _moved(linked, link, shards, total / shards, turn)
+            linked = _moved(linked, link, places, turn, turn == rounds - 1 and link == named[-1])
         linked = stored(linked, "moved")
 
     # Whole numbers per shard: its places, its linked documents, and the places left.
-    counts = dict(linked.groupBy("shard").count().collect())
-    held = [counts.get(i, 0) for i in range(shards)]
+    homeless, linked = linked.where("shard IS NULL"), linked.where("shard IS NOT NULL")
+    held = _per_shard(linked.groupBy("shard").count(), shards)
     free = [max(0, a - b) for a, b in zip(places, held)]
     starts, gaps = ([sum(x[:i]) for i in range(shards + 1)] for x in (held, free))
 
-    def of_shard(values: Sequence[int]) -> Column:
-        return F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col("shard"))
-
     lined = numbered(linked.select("doc", "row", "group", "shard", "placed"),
                      [F.col("shard"), F.desc("placed"), F.col("group"), F.col("row")], "line")
-    lined = lined.withColumn("slot", F.col("line") - of_shard(starts))
-    stay = F.col("slot") < of_shard(places)
-    others = rows.where("group IS NULL").select("doc", "row", "group").union(lined.where(~stay).select("doc", "row", "group"))
+    lined = lined.withColumn("slot", F.col("line") - _of(starts, "shard"))
+    stay = F.col("slot") < _of(places, "shard")
+    others = rows.where("group IS NULL").select("doc", "row", "group")
+    for more in (homeless, lined.where(~stay)):
+        others = others.union(more.select("doc", "row", "group"))
     filled = numbered(others, [F.col("group"), F.col("row")], "line").withColumn(
         "shard", F.size(F.filter(F.array(*[F.lit(g).cast("long") for g in gaps[1:]]), lambda g: g <= F.col("line"))))
     return lined.where(stay).select("doc", "shard", "slot").union(filled.select(
-        "doc", "shard", F.col("line") - of_shard(gaps) + of_shard([a - b for a, b in zip(places, free)])))
+        "doc", "shard", F.col("line") - _of(gaps, "shard") + _of([a - b for a, b in zip(places, free)], "shard")))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 PAGE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
               ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
-#: Blocks of 64 bits, at most 1 MB in all; a key sets BITS of them in one block. Longer lists let more keys pass to the join.
-MOST_BLOCKS, BITS = 1 << 17, 4
+#: A key sets so many bits in one block of 64.
+BITS = 4
+#: Bytes that the filter may take on every executor. It needs two to four a rule, so this suits 4 to 8 million rules; more of
+#: them let more unlisted keys pass to the join, which stays exact.
+FILTER_BYTES = 16 << 20
 
 URL_VERDICTS_SQL = r"""
 WITH rules(rule_host, rule_path, verdict) AS (
@@ -57,10 +60,10 @@ def _place(blocks: int, host: str = "rule_host", path: str = "rule_path") -> tup
     return F.shiftrightunsigned(key, 32) % blocks, bits
 
 
-def bloom_filter(rules: DataFrame) -> tuple[Column, int]:
+def bloom_filter(rules: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Column, int]:
     """The filter over (rule_host, rule_path) as an array of blocks, and their number."""
-    blocks = 64
-    while blocks < MOST_BLOCKS and blocks * 4 < rules.count():
+    blocks, listed = 64, rules.count()
+    while blocks * 16 <= filter_bytes and blocks * 4 < listed:
         blocks *= 2
     block, bits = _place(blocks)
     words = dict(rules.groupBy(block.alias("block")).agg(F.bit_or(bits)).collect())
@@ -68,11 +71,12 @@ def bloom_filter(rules: DataFrame) -> tuple[Column, int]:
 
 
 def url_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow", keep: Sequence[str] = ("page_id",),
-                 url_col: str = "url") -> DataFrame:
+                 url_col: str = "url", filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """(``keep``, host, path, rule, verdict) for every row of ``pages``.
 
     ``rules`` has rule_host, rule_path and verdict. Rows with a null are left out; of rules
     that repeat host and path, ``block`` wins. Where no rule fits, ``rule`` is null and the verdict ``default``.
+    Either table may be empty.
     """
     rules = (rules.dropna(subset=["rule_host", "rule_path", "verdict"])
              .groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict")))
@@ -83,7 +87,7 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow", kee
                           F.length("rule_path").alias("length")).distinct()
     shapes = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit(n).alias("length"))
                        for d, n in sorted(map(tuple, shapes.collect()))] or [F.lit(None).cast("struct<depth:int,length:int>")])
-    words, blocks = bloom_filter(rules)
+    words, blocks = bloom_filter(rules, filter_bytes)
     block, bits = _place(blocks)
     possible = (rows.select("host", "path").distinct().withColumn("shape", F.explode(shapes))
                 .where(F.length("path") >= F.col("shape.length"))

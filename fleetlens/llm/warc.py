@@ -28,8 +28,8 @@ from fleetlens.operators.numbering import numbered
 from fleetlens.session import work_dir
 
 FILE_BYTES = 64 << 20
-#: Payload bytes that make a shard, and the most shards.
-SHARD_BYTES, MOST_SHARDS = 32 << 20, 10_000
+#: Payload bytes that make a shard, which is one task; raise it for archives of many terabytes to have fewer tasks.
+SHARD_BYTES = 32 << 20
 DATE = "2024-01-31T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -94,6 +94,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, s
                   id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
     """Writes ``pages`` to the new folder ``folder`` and returns the manifest (file, records, bytes).
 
+    Every ``shard_bytes`` of payload make a shard, and its files roll at ``file_bytes``.
     A null payload is empty; a null URL is left out. Of rows that repeat id and payload, the later revisit the first.
     Rows without an id come last among equal payloads. Other columns are ignored. Without rows there are no files.
     """
@@ -107,7 +108,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, s
 
     lined = numbered(rows.select("key", "id", F.octet_length("payload").alias("size")), [F.col("key")], "line")
     total, size = lined.agg(F.count("*"), F.sum("size")).first()
-    shards = max(1, min(MOST_SHARDS, total, (size or 0) // shard_bytes))
+    shards = max(1, min(total, (size or 0) // shard_bytes))
     step = -(-total // shards) or 1
     starts = lined.where(F.col("line") % step == 0).select("key")
     bounds = sorted(r["key"] for r in starts.collect())
@@ -198,7 +199,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     if part:
                         yield _batch(part, names)
 
-    return files.repartition(min(MOST_SHARDS, files.count()) or 1, "file").mapInArrow(read, RECORD)
+    return files.repartition(files.count() or 1, "file").mapInArrow(read, RECORD)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

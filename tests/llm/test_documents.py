@@ -126,6 +126,19 @@ def test_batches_hold_every_row_within_the_budget(docs, rows):
     assert list(batches.index) == list(range(len(batches)))
 
 
+def test_rows_with_an_id_stay_before_those_without(spark):
+    rows = spark.createDataFrame([(None, "a  b   c"), (7, "a b c"), (5, "a bc"), (None, "alone")], "doc_id int, text string")
+    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates.exact_duplicates(rows).collect()}
+    assert got == {(None, 7, 3, False), (7, 7, 3, True), (5, 7, 3, False), (None, None, 1, True)}
+
+
+def test_mix_takes_rows_with_maps(docs):
+    more = docs.withColumn("tags", F.create_map(F.lit("size"), F.col("size")))
+    size = F.when(F.col("copies") > 0, F.col("size") * F.col("copies"))
+    assert mixing.copies(more).agg(F.sum(size)).first() == mixing.copies(docs).agg(F.sum(size)).first()
+    assert mixing.mixed_sources(more).columns == more.columns
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1000, -1).when(
         F.col("id") < 2000, F.floor(F.col("id") / 5)).alias("same"))

@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from fleetlens.llm import nearest, url_filter, warc
 
 
@@ -87,3 +89,19 @@ def test_few_vectors_give_few_neighbours(spark):
     two = spark.createDataFrame([(0, [1.0]), (1, [2.0, 3.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in nearest.nearest(two, "vec_id = 0").collect()] == [(0, 1, 1, 256 * 512)]
     assert nearest.nearest(two.where("vec_id > 5"), "true").count() == 0
+
+
+def test_filter_grows_with_its_list(spark):
+    rules = spark.range(600_000).select(F.concat(F.lit("h"), "id").alias("rule_host"), F.lit("/").alias("rule_path"))
+    words, blocks = url_filter.bloom_filter(rules)
+    block, bits = url_filter._place(blocks)
+    passes = F.get(words, block.cast("int")).bitwiseAND(bits) == bits
+    assert rules.where(~passes).isEmpty()
+    assert rules.withColumn("rule_path", F.lit("/other")).where(passes).count() < 0.03 * 600_000
+
+
+def test_without_pages_or_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x"), (2, None)], "page_id int, url string")
+    rules = spark.createDataFrame([("org", "/", "block")], "rule_host string, rule_path string, verdict string")
+    assert url_filter.url_verdicts(pages.limit(0), rules).isEmpty()
+    assert {r.verdict for r in url_filter.url_verdicts(pages, rules.limit(0)).collect()} == {"allow"}
