@@ -1,10 +1,14 @@
 """Exact search for the largest inner products by two cover trees, one of queries and one of data.
 
 Vectors are sorted into blocks around a few far-apart pivots, and every block becomes a cover tree: a
-node's points lie within its radius of its centre, and its children halve that radius. A search
+node's points lie within its radius of its centre, and its children halve that radius, unless that
+took more than an eighth as many children as points. A search
 goes down both trees at once. The product of no pair below two nodes exceeds a bound made of their
 centres and radii; node pairs whose bound is under the worst kth score of the query node are dropped.
-Query blocks meet data blocks in parallel, and a last step merges each query's best finds.
+
+Blocks are held against each other by centre and radius first, without their vectors. Every query block
+then searches the data block that lies best for it. Its worst kth score there rules out most other blocks;
+only pairs that are left fetch their vectors. A last step merges each query's best finds.
 """
 
 from __future__ import annotations
@@ -24,8 +28,11 @@ BLOCK, LEAF = 4096, 32
 #: Pivots come from a sample of at most this many vectors; they only decide which vectors share a block.
 PIVOT_SAMPLE, PIVOTS = 2_000, 64
 
-TREE = "rows binary, ids binary, points binary, nodes binary, radii binary"
+BALL = ["block", "centre", "size", "radius"]
+PARTS = ["rows", "ids", "points", "nodes", "radii"]
+TREE = "block bigint, centre array<double>, size double, radius double, " + ", ".join(f"{c} binary" for c in PARTS)
 FOUND = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
+BEGUN = f"block bigint, data_block bigint, least bigint, worst binary, found array<struct<{FOUND.replace(' ', ':').replace(',:', ',')}>>"
 
 
 def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,10 +86,11 @@ class Tree:
 
 
 class Search:
-    """The best ``k`` finds so far for the queries of one tree."""
+    """The best ``k`` finds so far for the queries of one tree; those under a query's ``floor`` don't count."""
 
-    def __init__(self, queries: Tree, k: int):
+    def __init__(self, queries: Tree, k: int, floor: np.ndarray | None = None):
         self.queries, self.k = queries, k
+        self.floor = np.full(len(queries.ids), np.iinfo(np.int64).min) if floor is None else floor
         self.scores = np.full((len(queries.ids), k), np.iinfo(np.int64).min)
         self.ids = np.full(self.scores.shape, np.iinfo(np.int64).max)
 
@@ -90,6 +98,10 @@ class Search:
         """Takes in all points of another tree."""
         self._pair(data, 0, np.array([0]))
 
+    def worst(self, start: int = 0, end: int | None = None) -> np.ndarray:
+        """What a find must reach to matter, for the queries from start to end."""
+        return np.maximum(self.scores[start:end, -1], self.floor[start:end])
+
     def _bounds(self, data: Tree, node: int, others: np.ndarray) -> np.ndarray:
         q, r = self.queries, self.queries.radii[node]
         rounding = 1e-9 * (data.norms[others] + data.radii[others]) * (q.norms[node] + r) + 1
@@ -99,7 +111,7 @@ class Search:
     def _pair(self, data: Tree, node: int, others: np.ndarray) -> None:
         _, start, end, child, stop = self.queries.nodes[node]
         bounds = self._bounds(data, node, others)
-        others = others[bounds >= self.scores[start:end, -1].min()]
+        others = others[bounds >= self.worst(start, end).min()]
         inner = data.nodes[others, 3] > 0
         if inner.any():
             below = [np.arange(*data.nodes[o, 3:]) for o in others[inner]]
@@ -118,7 +130,7 @@ class Search:
         bounds = self._bounds(data, node, leaves)
         by = np.argsort(-bounds)
         leaves, bounds, at = leaves[by], bounds[by], 0
-        while at < len(leaves) and bounds[at] >= self.scores[start:end, -1].min():
+        while at < len(leaves) and bounds[at] >= self.worst(start, end).min():
             size, stop = 0, at
             while stop < len(leaves) and size < 32 * LEAF:
                 size += data.nodes[leaves[stop], 2] - data.nodes[leaves[stop], 1]
@@ -149,7 +161,7 @@ class Search:
         scores = self._products(data, start, end, points, own)
         scores[own] = np.iinfo(np.int64).min
         for i, row in enumerate(scores, start):
-            good = np.flatnonzero((row >= self.scores[i, -1]) & (row > np.iinfo(np.int64).min))
+            good = np.flatnonzero((row >= max(self.scores[i, -1], self.floor[i])) & (row > np.iinfo(np.int64).min))
             if len(good):
                 score = np.concatenate([self.scores[i], row[good]])
                 ids = np.concatenate([self.ids[i], data.ids[points[good]]])
@@ -185,18 +197,21 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _blocks(vectors: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
-    """Trees over blocks of up to BLOCK vectors that are near each other."""
+def _blocks(vectors: DataFrame, pivots: np.ndarray, width: int, most: int) -> DataFrame:
+    """Trees over blocks of up to ``most`` vectors that share their nearest two pivots, as far as possible."""
     def cell(rows: pa.Array) -> pa.Array:
         points = _matrix(rows, width).astype(np.float64)
-        return pa.array(((pivots ** 2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1).astype(np.int32))
+        near = np.argsort((pivots ** 2).sum(axis=1) - 2 * points @ pivots.T, axis=1)
+        return pa.array((near[:, 0] * PIVOTS + near[:, min(1, len(pivots) - 1)]).astype(np.int32))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                held.append(batch.slice(start, BLOCK))
-                if sum(map(len, held)) >= BLOCK:
+            start = 0
+            while start < len(batch):
+                held.append(batch.slice(start, most - sum(map(len, held))))
+                start += len(held[-1])
+                if sum(map(len, held)) == most:
                     yield tree(held)
                     held = []
         if held:
@@ -207,22 +222,36 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
         points = _matrix(table["vector"].combine_chunks(), width)
         order, nodes, radii = cover_tree(points)
         rows, ids = (table[c].to_numpy()[order] for c in ("row", "id"))
-        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in
-                                           (rows, ids, points[order], nodes, radii)],
-                                          names=["rows", "ids", "points", "nodes", "radii"])
+        centre = points.mean(axis=0)
+        ball = [int(rows[0])], [centre], [np.linalg.norm(centre)], [np.linalg.norm(points - centre, axis=1).max()]
+        return pa.RecordBatch.from_arrays([*map(pa.array, ball), *(pa.array([x.tobytes()], pa.binary()) for x in
+                                                                   (rows, ids, points[order], nodes, radii))],
+                                          names=[*BALL, *PARTS])
 
     placed = vectors.withColumn("cell", F.arrow_udf(cell, "int")("vector"))
     return stored(placed.repartitionByRange("cell", F.xxhash64("row")).sortWithinPartitions("cell")
                   .select("row", "id", "vector").mapInArrow(build, TREE), "trees")
 
 
+def _bounded(queries: DataFrame, data: DataFrame) -> DataFrame:
+    """(block, data_block, near, bound) for every pair of blocks: the product of their centres and a bound for all their vectors."""
+    near = F.aggregate(F.zip_with("centre", "data_centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    reach = F.col("size") + F.col("radius")
+    bound = (F.col("near") + F.col("radius") * F.col("data_size") + F.col("data_radius") * reach
+             + 1e-9 * (F.col("data_size") + F.col("data_radius")) * reach + 1)
+    return (queries.select(BALL).crossJoin(data.select([f"data_{c}" for c in BALL]))
+            .select("block", "data_block", near.alias("near"), "size", "radius", "data_size", "data_radius")
+            .select("block", "data_block", "near", bound.alias("bound")))
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, id_col: str = "vec_id",
-            vector_col: str = "embedding") -> DataFrame:
+            vector_col: str = "embedding", block: int = BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best rows for every row where ``is_query`` holds.
 
     The score is the inner product of floor(256 * component); ties go to the smaller id. A query's own
     row is no candidate. Rows without an id and vectors that are null or hold null or non-finite components take no part. Rows that
     repeat an id are queries and candidates of their own. Shorter vectors count as filled up with 0.
+    An empty table, or one without queries, gives no rows. ``block`` is the most vectors that one tree holds.
     A scaled component or a score that exceeds 64 bits raises an error.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -232,24 +261,44 @@ def nearest(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, id_col: str
     width = max(1, rows.agg(F.max(F.size("vector"))).first()[0] or 0)
     sample = rows.orderBy(F.xxhash64("id"), "row").limit(PIVOT_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     pivots = _pivots(_matrix(sample, width).astype(np.float64)) if len(sample) else np.zeros((1, width))
-    queries, data = _blocks(rows.where("asks"), pivots, width), _blocks(rows, pivots, width)
+    queries, data = (_blocks(part, pivots, width, block) for part in (rows.where("asks"), rows))
+    data = data.toDF(*[f"data_{c}" for c in data.columns])
+    both = [*PARTS, *(f"data_{c}" for c in PARTS)]
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query_block, data_block, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                search = Search(Tree(*parts[:5]), k)
+                search.visit(Tree(*parts[5:]))
+                worst, found = search.worst(), search.found().to_struct_array()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([query_block]), pa.array([data_block]), pa.array([int(worst.min())]), pa.array([worst.tobytes()]),
+                     pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)],
+                    names=["block", "data_block", "least", "worst", "found"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches: dict[bytes, Search] = {}
+        searches: dict[int, Search] = {}
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] not in searches:
+            for query_block, worst, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                if query_block not in searches:
                     if len(searches) == 64:
                         yield from (s.found() for s in searches.values())
                         searches.clear()
-                    searches[row[0]] = Search(Tree(*row[:5]), k)
-                searches[row[0]].visit(Tree(*row[5:]))
+                    searches[query_block] = Search(Tree(*parts[:5]), k, np.frombuffer(worst, dtype=np.int64))
+                searches[query_block].visit(Tree(*parts[5:]))
         yield from (s.found() for s in searches.values())
 
     # The stated queries against all rows, in blocks.
-    pairs = queries.crossJoin(data.toDF(*[f"data_{c}" for c in data.columns]))
+    pairs = stored(_bounded(queries, data), "pairs")
+    first = pairs.groupBy("block").agg(F.max_by("data_block", F.struct("near", "data_block")).alias("data_block"))
+    begun = stored(first.join(queries, "block").join(data, "data_block").select("block", "data_block", *both)
+                   .mapInArrow(begin, BEGUN), "begun")
+    left = (pairs.join(begun.select("block", F.col("data_block").alias("seen"), "least", "worst"), "block")
+            .where((F.col("data_block") != F.col("seen")) & (F.col("bound") >= F.col("least"))).drop("near", "bound"))
+    found = (left.join(queries, "block").join(data, "data_block").select("block", "worst", *both).mapInArrow(search, FOUND)
+             .union(begun.select(F.inline("found"))))
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(search, FOUND).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -58,13 +58,15 @@ def test_an_empty_archive_has_no_records(spark, tmp_path):
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_search_matches_all_products(spark):
+@pytest.mark.parametrize("block", [64, nearest.BLOCK])
+def test_search_matches_all_products(spark, block):
     rng = np.random.default_rng(2)
     points = np.concatenate([rng.normal(c, 0.1, (300, 6)) for c in rng.normal(0, 1, (5, 6))])
     points[:200] = points[0]  # many equal vectors
     rows = [(i, [float(x) for x in np.float32(p)]) for i, p in enumerate(points)]
     odd = [(5000, None), (5050, [None] * 6), (5100, [float("nan")] * 6), (5150, [float("inf")] * 6), (None, [1.0] * 6)]
-    got = nearest.nearest(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>").repartition(3), "vec_id % 50 = 0")
+    got = nearest.nearest(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>").repartition(3),
+                          "vec_id % 50 = 0", block=block)
     whole = np.floor(256 * np.float32(points).astype(np.float64)).astype(np.int64)
     expected = set()
     for q in range(0, len(points), 50):
