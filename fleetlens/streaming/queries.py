@@ -23,7 +23,7 @@ from fleetlens.plans import events as E
 from fleetlens.plans import unapproved as U
 from fleetlens.sources.catalog import Catalog
 from fleetlens.sources.schemas import AGENT_EVENTS
-from fleetlens.streaming.keyed import IncrementalCounts, KeyedTable, latest_version
+from fleetlens.streaming.keyed import IncrementalCounts, KeyedTable, Versions
 
 HOST_ACTIVITY_SCHEMA = ("host_id bigint, last_event_time timestamp_ntz, last_received timestamp_ntz, "
                         "events bigint")
@@ -75,7 +75,8 @@ def enforcement_counts_stream(t: Catalog, source: str, state: str,
     """
     cols = ["event_id", "time", "date_created", "host_id", "subtype"]
     table = _keyed(t.spark, f"{state}/events", cols)
-    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: enforcement_counts_groups(t, ev))
+    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: enforcement_counts_groups(t, ev),
+                               ENFORCEMENT_COUNTS_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         relevant = E.classify_enforcement(batch.select(*cols), t).select(*cols)
@@ -83,7 +84,7 @@ def enforcement_counts_stream(t: Catalog, source: str, state: str,
         counts.update(table, fresh, batch_id)
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    return counts.current(ENFORCEMENT_COUNTS_SCHEMA)
+    return counts.current()
 
 
 def enforcement_counts_groups(t: Catalog, events: DataFrame) -> DataFrame:
@@ -136,14 +137,7 @@ def host_activity_upsert(t: Catalog, source: str, state: str,
         StructField("pair", StringType()), StructField("host_id", LongType()),
         StructField("event_id", LongType()), StructField("date_created", TimestampNTZType())]),
         key="pair", order="date_created")
-    hosts_path = f"{state}/hosts"
-
-    def previous(batch_id: int) -> DataFrame:
-        v = latest_version(spark, hosts_path)
-        if v is None or batch_id == 0:
-            return spark.createDataFrame([], HOST_ACTIVITY_SCHEMA)
-        return spark.read.schema(HOST_ACTIVITY_SCHEMA).parquet(
-            f"{hosts_path}/version={min(v, batch_id - 1)}")
+    hosts = Versions(spark, f"{state}/hosts", HOST_ACTIVITY_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.filter(F.col("host_id").isNotNull())
@@ -152,19 +146,16 @@ def host_activity_upsert(t: Catalog, source: str, state: str,
                          "event_id", "date_created")
         fresh = pairs.merge(keyed, batch_id)
         new_pairs = fresh.filter("is_new").groupBy("host_id").agg(F.count(F.lit(1)).alias("n"))
-        merged = (previous(batch_id).join(maxima, "host_id", "full").join(new_pairs, "host_id", "left")
+        merged = (hosts.read(before=batch_id).join(maxima, "host_id", "full").join(new_pairs, "host_id", "left")
                   .select("host_id",
                           F.greatest("last_event_time", "t").alias("last_event_time"),
                           F.greatest("last_received", "r").alias("last_received"),
                           (F.coalesce("events", F.lit(0)) + F.coalesce("n", F.lit(0)))
                           .cast("long").alias("events")))
-        merged.write.mode("overwrite").parquet(f"{hosts_path}/version={batch_id}")
+        hosts.write(merged, batch_id)
 
     run_stream(event_stream(spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    latest = latest_version(spark, hosts_path)
-    if latest is None:
-        return spark.createDataFrame([], HOST_ACTIVITY_SCHEMA)
-    return spark.read.schema(HOST_ACTIVITY_SCHEMA).parquet(f"{hosts_path}/version={latest}")
+    return hosts.read()
 
 
 def agent_error_counts(t: Catalog, events: DataFrame) -> DataFrame:
@@ -191,7 +182,8 @@ def agent_error_watch_stream(t: Catalog, source: str, state: str,
     """Hourly counts of agent database errors and restarts per host, maintained incrementally."""
     cols = ["event_id", "time", "date_created", "host_id", "subtype"]
     table = _keyed(t.spark, f"{state}/errors", cols)
-    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: agent_error_groups(t, ev))
+    counts = IncrementalCounts(t.spark, f"{state}/counts", lambda ev: agent_error_groups(t, ev),
+                               AGENT_ERROR_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ev = enrich.events_with_subtypes(
@@ -200,7 +192,7 @@ def agent_error_watch_stream(t: Catalog, source: str, state: str,
         counts.update(table, fresh, batch_id)
 
     run_stream(event_stream(t.spark, source, files_per_trigger), on_batch, f"{state}/checkpoint")
-    return counts.current(AGENT_ERROR_SCHEMA)
+    return counts.current()
 
 
 # Reference SQL (DuckDB): what each stream holds once every event has arrived.

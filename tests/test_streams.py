@@ -6,13 +6,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import events as E
 from fleetlens.sources import ingest
 from fleetlens.sources.catalog import Catalog
 from fleetlens.streaming import queries as S
-from fleetlens.streaming.keyed import earliest
+from fleetlens.sources.schemas import AGENT_EVENTS
+from fleetlens.streaming.keyed import IncrementalCounts, KeyedTable, earliest
 from tests.compare import assert_same
 
 
@@ -84,6 +86,39 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     assert sorted(tuple(r) for r in table.view().collect()) == before
 
 
+def test_finished_batches_share_a_partition(spark, sf001):
+    events = Catalog(spark, sf001).events.filter(F.col("host_id") < 20)
+    root = _scratch() + "/t"
+    table = KeyedTable(spark, root, AGENT_EVENTS, compact_after=2)
+    piece = F.pmod(F.xxhash64("event_id", "date_created"), F.lit(6))
+    for i in range(6):
+        written = table.merge(events.filter(piece == i), i)
+        assert written.count() == written.select("event_id").distinct().count() > 0
+    assert len([d for d in os.listdir(root) if d.startswith("batch=")]) <= 4
+    assert_same([tuple(r) for r in table.view().collect()], [tuple(r) for r in earliest(events).collect()], "view")
+
+
+def test_stop_between_table_and_counts(spark, sf001, monkeypatch):
+    t = Catalog(spark, sf001)
+    source, state = _arrival_files(spark, sf001, pieces=6), _scratch()
+    update = IncrementalCounts.update
+
+    def stop(self, table, fresh, batch_id):
+        if batch_id == 2:
+            raise RuntimeError("stopped by the test")
+        update(self, table, fresh, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(IncrementalCounts, "update", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            S.agent_error_watch_stream(t, source, state, files_per_trigger=1)
+    got = S.agent_error_watch_stream(t, source, state, files_per_trigger=1)
+    ev = earliest(t.events.select("event_id", "time", "date_created", "host_id", "subtype"))
+    assert_same([tuple(r) for r in got.collect()], [tuple(r) for r in S.agent_error_counts(t, ev).collect()], "errors")
+    # Each run leaves the last two versions that it wrote.
+    assert {d for d in os.listdir(f"{state}/counts") if d.startswith("version=")} == {f"version={i}" for i in (0, 1, 4, 5)}
+
+
 def test_host_activity_upsert_matches_batch(spark, sf001):
     t = Catalog(spark, sf001)
     source = _arrival_files(spark, sf001, pieces=3)
@@ -102,9 +137,6 @@ def test_new_unapproved_stream_once_per_event(spark, sf001):
     assert got.count() > 0
 
 
-
-
-
 def test_agent_error_stream_matches_batch(spark, sf001):
     t = Catalog(spark, sf001)
     got = S.agent_error_watch_stream(t, _arrival_files(spark, sf001, pieces=3), _scratch(),
