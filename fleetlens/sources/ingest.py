@@ -54,7 +54,7 @@ def event_log_ingest(spark: SparkSession, raw_path: str, subtypes: DataFrame, ou
     (clean.withColumn(RECEIVED_DAY, F.to_date("date_created"))
      .hint("rebalance", RECEIVED_DAY)
      .write.mode("overwrite").partitionBy(RECEIVED_DAY).parquet(f"{out_path}/events"))
-    table = spark.read.schema(AGENT_EVENTS).parquet(f"{out_path}/events")
+    table = spark.read.schema(AGENT_EVENTS).parquet(f"{out_path}/events").select(*EVENT_COLUMNS)
     quarantine = spark.read.schema(AGENT_EVENTS).parquet(f"{out_path}/quarantine")
     return table, quarantine
 
