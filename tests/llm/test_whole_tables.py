@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import mixing, secret_scan, shards, toxicity
@@ -80,3 +81,19 @@ def test_secrets_shards_and_mix_of_odd_documents(spark, tmp_path):
         assert mixed[i].source_size == sum(len(WORD.findall(t or "")) for _, t, _, s in rows if s == source)
     for shard in range(40):
         assert sorted(r.slot for r in dealt.values() if r.shard == shard) == list(range(10))
+
+
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    # Made-up texts; each toxic one has one of 300 words that mark them.
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, f"w{rng.integers(50)} {'vile' if i % 2 else 'nice'}{i % 600} w{rng.integers(50)}", "en", i % 2)
+                                  for i in range(9600)], "doc_id bigint, text string, lang string, toxic int").repartition(6)
+    counted, start = [], toxicity._start
+    monkeypatch.setattr(toxicity, "_start", lambda seen, documents, seed: counted.append((seen, documents)) or start(seen, documents, seed))
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    (seen, documents), = counted
+    learned = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) != 0)
+    assert documents.sum() == learned.count()
+    assert seen[:, next(toxicity.word_buckets(["nice0"]))[0]].tolist() == [learned.where("text LIKE '% nice0 %'").count(), 0]
+    kept = {r.toxic: r["count"] for r in toxicity.without_toxic(docs, model).groupBy("toxic").count().collect()}
+    assert kept[0] > 4700 and kept.get(1, 0) < 100
