@@ -33,6 +33,7 @@ from fleetlens.llm.components import components
 from fleetlens.llm.prefixes import links_apart
 from fleetlens.llm.text import mixed, shingles, words_of
 from fleetlens.operators.numbering import stored
+from fleetlens.session import with_small_batches
 
 BANDS, ROWS = 40, 6
 #: Pairs whose estimate lies further below the threshold are not confirmed: five standard errors.
@@ -125,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     stays by itself: its component is null and it is kept. Rows that repeat an id are one
     document for the links and stay as many rows. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = with_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(texts.mapInArrow(_sketches(width), SKETCH), "sketches")
     classes = (sketches.where("n_shingles > 0 AND id IS NOT NULL")
                .groupBy("set_hash").agg(F.min("id").alias("node")))
