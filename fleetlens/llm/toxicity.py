@@ -8,7 +8,6 @@ threshold that served its own held-back labelled rows best.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.text import PUNCTUATION, words_of
 from fleetlens.operators.numbering import stored
+from fleetlens.session import with_small_batches
 
 WIDTHS = (1, 2, 3)
 FILTERS, DIMENSIONS, VOCABULARY = 8, 8, 1 << 20
@@ -280,21 +280,36 @@ def _moves(before: np.ndarray, after: np.ndarray, documents: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["row", "documents", *_MOVES])
 
 
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """(part, labels, texts) of rows (part, toxic, words) that follow each other, however they are cut into batches.
+
+    A part of far more than its share of rows comes in several pieces.
+    """
+    part, labels, texts = None, [], []
+    for batch in batches:
+        for own, label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _word_lists(batch.column(2))):
+            if texts and (own != part or len(texts) == 2 * PART):
+                yield part, np.array(labels, dtype=np.float32), texts
+                labels, texts = [], []
+            part = own
+            labels.append(label)
+            texts.append(text)
+    if texts:
+        yield part, np.array(labels, dtype=np.float32), texts
+
+
 def _pass_over(shared, share: float, epoch: int):
     """Trains on each part of the documents by itself, from the common state on; rows are (part, toxic, words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, before = shared.value
         part, after, documents = None, before, 0
-        for batch in batches:
-            parts, toxic = (batch.column(i).to_numpy() for i in (0, 1))
-            texts = [index[words] for words in _word_lists(batch.column(2))]
-            for start, end in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)] if len(parts) else []):
-                if parts[start] != part:
-                    if documents:
-                        yield _moves(before, after, documents)
-                    part, after, documents = parts[start], before.copy(), 0
-                _learn(after, texts[start:end], toxic[start:end].astype(np.float32), share, np.random.default_rng([epoch, part]))
-                documents += end - start
+        for own, toxic, texts in _by_part(batches):
+            if own != part:
+                if documents:
+                    yield _moves(before, after, documents)
+                part, after, documents = own, before.copy(), 0
+            _learn(after, [index[words] for words in texts], toxic, share, np.random.default_rng([epoch, part]))
+            documents += len(texts)
         if documents:
             yield _moves(before, after, documents)
     return run
@@ -342,7 +357,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     parts = 1 + n // PART
     order = F.xxhash64("doc_id")
     # Words travel as numbers, which take far less room than the texts; each task holds its part of the labels.
-    rows = stored(docs.select("doc_id", "lang", "text").mapInArrow(_buckets, "doc_id bigint, lang string, words binary")
+    rows = stored(with_small_batches(docs).select("doc_id", "lang", "text").mapInArrow(_buckets, "doc_id bigint, lang string, words binary")
                   .join(labels.hint("shuffle_hash"), "doc_id")
                   .withColumn("part", F.pmod(order, F.lit(parts)).cast("int"))
                   .withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0)
@@ -366,7 +381,7 @@ def with_scores(docs: DataFrame, model: Model, text_col: str = "text", name: str
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(words) for words in word_buckets(texts)], dtype="float64")
 
-    return docs.withColumn(name, F.pandas_udf(score, "double")(text_col))
+    return with_small_batches(docs).withColumn(name, F.pandas_udf(score, "double")(text_col))
 
 
 def threshold_of(model: Model, lang: str = "lang"):
